@@ -1,4 +1,592 @@
-"""Reference SQL (DuckDB dialect) stating what some jobs return, over the raw input
-tables registered as views under their names. Tests compare the jobs with it."""
+"""Reference SQL (DuckDB dialect) stating what the jobs return, over the raw input
+tables registered as views under their names. Tests compare the jobs with it.
 
-REFERENCE_SQL: dict[str, str] = {}
+The SQL is written independently of the Spark plans: stable ids are issued by a
+recursive walk over each slug family in load order, the way a sequential loader
+would, rather than by the ranking the Spark job uses.
+"""
+
+from __future__ import annotations
+
+
+def _loader_slug(x: str) -> str:
+    return (f"case when {x} is null then null else coalesce(nullif(trim(regexp_replace("
+            f"lower(replace(replace({x}, '++', '-plus-plus'), '#', '-sharp')), "
+            f"'[^a-z0-9]+', '-', 'g'), '-'), ''), 'unnamed') end")
+
+
+def _sql_slug(x: str) -> str:
+    return (f"lower(trim(regexp_replace(regexp_replace(replace(replace({x}, '++', '-plus-plus'), "
+            f"'#', '-sharp'), '[^a-zA-Z0-9]+', '-', 'g'), '-+', '-', 'g'), '-'))")
+
+
+def _fold(x: str) -> str:
+    return f"lower(trim({x}))"
+
+
+def _items(field: str, doc: str = "payload") -> str:
+    """String items of a JSON list field (empty list when missing or not a list)."""
+    return (f"list_transform(list_filter(case when json_type({doc}, '$.{field}') = 'ARRAY' "
+            f"then json_extract({doc}, '$.{field}[*]') else [] end, "
+            f"lambda e: json_type(e) = 'VARCHAR'), lambda e: e->>'$')")
+
+
+# Release order, unique records, kept records (lowest position per id).
+CATALOG_KEPT_CTE = """
+versions as (
+    select version, file_name, released_at,
+           row_number() over (order by released_at, version) as version_rank,
+           lead(released_at) over (order by released_at, version) as next_released_at,
+           lag(version) over (order by released_at, version) as prev_version
+    from catalog_manifests
+),
+uniq as (
+    select distinct on (r.version, r.record_pos) r.*
+    from catalog_records r join versions v on r.version = v.version and r.file_name = v.file_name
+),
+kept as (
+    select k.*, v.version_rank, v.released_at,
+           k.type.id as type_id, k.type.name as type_name,
+           k.category.id as category_id, k.category.name as category_name,
+           k.subcategory.id as subcategory_id, k.subcategory.name as subcategory_name,
+           'lightcast_' || k.version || '_' || strftime(v.released_at at time zone 'UTC', '%Y%m%d%H%M%S')
+               as import_batch_id
+    from (select u.*, row_number() over (partition by version, id order by record_pos) as rn
+          from uniq u where id is not null and name is not null) k
+    join versions v using (version)
+    where rn = 1
+)"""
+
+# Stable ids: each family of slugs walked in load order with the ids taken so far.
+STABLE_IDS_CTE = CATALOG_KEPT_CTE + f""",
+firsts as (
+    select id as source_id,
+           arg_min(name, version_rank * 1000000000000 + record_pos) as name,
+           min(version_rank * 1000000000000 + record_pos) as ord
+    from kept group by id
+),
+fam as (
+    select source_id, slug, regexp_replace(slug, '(-[0-9]+)+$', '') as family,
+           row_number() over (partition by regexp_replace(slug, '(-[0-9]+)+$', '') order by ord) as i
+    from (select source_id, ord, {_loader_slug('name')} as slug from firsts)
+),
+alloc as (
+    select family, i, source_id, slug as skill_id, [slug] as taken from fam where i = 1
+    union all
+    select f.family, f.i, f.source_id, c.skill_id, list_append(a.taken, c.skill_id)
+    from alloc a
+    join fam f on f.family = a.family and f.i = a.i + 1
+    cross join lateral (
+        select list_filter(list_transform(range(1, len(a.taken) + 2),
+                   lambda k: case when k = 1 then f.slug else f.slug || '-' || k end),
+               lambda c: not list_contains(a.taken, c))[1] as skill_id
+    ) c
+),
+ids as (select source_id, skill_id from alloc),
+history as (
+    select k.*, k.id as source_id, ids.skill_id from kept k join ids on ids.source_id = k.id
+),
+snapshot as (
+    select * from history where version_rank = (select max(version_rank) from versions)
+)"""
+
+ASSIGN_STABLE_IDS = f"""
+with recursive {STABLE_IDS_CTE}
+select h.version, h.source_id, h.skill_id,
+       h.version_rank = min(h.version_rank) over (partition by h.source_id) as is_new
+from history h
+"""
+
+CATALOG_SKILLS = f"""
+with recursive {STABLE_IDS_CTE}
+select skill_id, name, description,
+       case when type_name = 'Common Skill' then 'soft' else 'hard' end as skill_type,
+       'published' as lifecycle_state, released_at as created_at, released_at as updated_at,
+       'lightcast' as source
+from snapshot
+"""
+
+CATALOG_SYNONYMS = f"""
+with recursive {STABLE_IDS_CTE}
+select skill_id, lower(trim(name)) as synonym, true as is_preferred, 'lightcast' as source
+from snapshot
+"""
+
+CATALOG_SKILL_SOURCES = f"""
+with recursive {STABLE_IDS_CTE}
+select skill_id, 'lightcast' as source, source_id, info_url as source_uri,
+       released_at as imported_at
+from snapshot
+"""
+
+CATALOG_CAPABILITIES = f"""
+with {CATALOG_KEPT_CTE},
+snap as (select * from kept where version_rank = (select max(version_rank) from versions))
+select {_sql_slug('subcategory_name')} as capability_id, subcategory_id,
+       subcategory_name as name, null::varchar as description, category_name as group_name,
+       'published' as lifecycle_state, min(released_at) as created_at,
+       max(released_at) as updated_at, 'lightcast' as source
+from snap where subcategory_id is not null
+group by subcategory_id, subcategory_name, category_name
+"""
+
+CATALOG_CAPABILITY_SKILLS = f"""
+with recursive {STABLE_IDS_CTE}
+select {_sql_slug('subcategory_name')} as capability_id, skill_id, 1.00::decimal(3,2) as weight,
+       'lightcast' as source
+from snapshot where subcategory_id is not null
+"""
+
+CATALOG_CAPABILITY_SOURCES = f"""
+with {CATALOG_KEPT_CTE},
+snap as (select * from kept where version_rank = (select max(version_rank) from versions))
+select {_sql_slug('subcategory_name')} as capability_id, 'lightcast' as source,
+       subcategory_id::varchar as source_id, min(released_at) as imported_at
+from snap where subcategory_id is not null
+group by 1, subcategory_id
+"""
+
+CURATED_SKILLS = f"""
+select {_fold('skill_id')} as skill_id, trim(name) as name, trim(description) as description,
+       {_fold('skill_type')} as skill_type, {_fold('lifecycle_state')} as lifecycle_state,
+       created_at, updated_at, 'manual' as source
+from curated_skills
+"""
+
+CURATED_SYNONYMS = f"""
+select {_fold('skill_id')} as skill_id, {_fold('synonym')} as synonym, is_preferred,
+       {_fold('source')} as source
+from curated_synonyms
+"""
+
+CURATED_REDIRECTS = f"""
+select {_fold('from_skill_id')} as from_skill_id, {_fold('to_skill_id')} as to_skill_id,
+       {_fold('reason')} as reason, created_at
+from curated_redirects
+"""
+
+CURATED_IMPLIES = f"""
+select {_fold('from_skill_id')} as from_skill_id, {_fold('to_skill_id')} as to_skill_id, strength,
+       {_fold('source')} as source, {_fold('lifecycle_state')} as lifecycle_state,
+       created_at, updated_at
+from curated_implies
+"""
+
+CURATED_SKILL_SOURCES = f"""
+select {_fold('entity_id')} as skill_id, {_fold('source')} as source, trim(source_id) as source_id,
+       trim(source_uri) as source_uri, imported_at
+from curated_sources where entity_kind = 'skill'
+"""
+
+CURATED_CAPABILITIES = f"""
+select {_fold('capability_id')} as capability_id, trim(name) as name,
+       trim(description) as description, trim(group_name) as group_name,
+       {_fold('lifecycle_state')} as lifecycle_state, created_at, updated_at, 'manual' as source
+from curated_capabilities
+"""
+
+CURATED_CAPABILITY_SKILLS = f"""
+select {_fold('capability_id')} as capability_id, {_fold('skill_id')} as skill_id, weight,
+       {_fold('source')} as source
+from curated_capability_skills
+"""
+
+CURATED_CAPABILITY_SOURCES = f"""
+select {_fold('entity_id')} as capability_id, {_fold('source')} as source,
+       trim(source_id) as source_id, imported_at
+from curated_sources where entity_kind = 'capability'
+"""
+
+CURATED_SKILL_VISIBILITY = f"""
+select {_fold('tenant_id')} as tenant_id, {_fold('entity_id')} as skill_id,
+       {_fold('visibility_state')} as visibility_state, updated_at, trim(updated_by) as updated_by
+from tenant_visibility where entity_kind = 'skill'
+"""
+
+CURATED_CAPABILITY_VISIBILITY = f"""
+select {_fold('tenant_id')} as tenant_id, {_fold('entity_id')} as capability_id,
+       {_fold('visibility_state')} as visibility_state, updated_at, trim(updated_by) as updated_by
+from tenant_visibility where entity_kind = 'capability'
+"""
+
+MERGE_VISIBILITY = f"""
+select {_fold('tenant_id')} as tenant_id, entity_kind, {_fold('entity_id')} as entity_id,
+       {_fold('visibility_state')} as visibility_state, updated_at, trim(updated_by) as updated_by
+from tenant_visibility
+"""
+
+ONTOLOGY_SKILLS = f"""
+select skill_id, name, null::varchar as description, 'hard' as skill_type,
+       'published' as lifecycle_state, imported_at as created_at, imported_at as updated_at,
+       'mind' as source
+from (select {_sql_slug('name')} as skill_id, name, imported_at,
+             row_number() over (partition by {_sql_slug('name')} order by name, imported_at) as rn
+      from ontology_skill_docs where name is not null)
+where rn = 1
+"""
+
+ONTOLOGY_SYNONYMS = f"""
+with docs as (
+    select {_sql_slug('name')} as skill_id, lower(trim(name)) as canonical, payload
+    from ontology_skill_docs where name is not null
+),
+cands as (
+    select skill_id, canonical as synonym from docs
+    union all
+    select skill_id, lower(item) from (select skill_id, unnest({_items('synonyms')}) as item from docs)
+    where item is not null and item <> ''
+)
+select c.skill_id, c.synonym,
+       exists (select 1 from docs d where d.skill_id = c.skill_id and d.canonical = c.synonym)
+           as is_preferred,
+       'mind' as source
+from (select distinct skill_id, synonym from cands) c
+"""
+
+ONTOLOGY_IMPLIES = f"""
+with docs as (select {_sql_slug('name')} as from_skill_id, payload, imported_at
+              from ontology_skill_docs where name is not null),
+edges as (
+    select from_skill_id, {_sql_slug('item')} as to_skill_id, 0.90 as strength, imported_at
+    from (select *, unnest({_items('impliesKnowingSkills')}) as item from docs)
+    union all
+    select from_skill_id, {_sql_slug('item')}, 0.95, imported_at
+    from (select *, unnest({_items('supportedProgrammingLanguages')}) as item from docs)
+)
+select from_skill_id, to_skill_id, max(strength)::decimal(3,2) as strength, 'mind' as source,
+       'published' as lifecycle_state, min(imported_at) as created_at, min(imported_at) as updated_at
+from edges where from_skill_id <> to_skill_id
+group by 1, 2
+"""
+
+_ONTOLOGY_CAPS_CTE = f"""
+domains as (
+    select item as name, min(imported_at) as imported_at
+    from (select imported_at, unnest({_items('technicalDomains')}) as item from ontology_skill_docs)
+    where item <> '' group by 1
+),
+concepts as (
+    select name, coalesce(array_to_string({_items('category')}, ' | '), '') as group_name,
+           imported_at
+    from ontology_concept_docs where name is not null
+)"""
+
+ONTOLOGY_CAPABILITIES = f"""
+with {_ONTOLOGY_CAPS_CTE},
+cands as (
+    select name, 'MIND Technical Domains' as group_name, 'published' as lifecycle_state,
+           imported_at from domains
+    union all
+    select name, group_name, 'draft', imported_at from concepts
+)
+select capability_id, name, null::varchar as description, group_name, lifecycle_state,
+       imported_at as created_at, imported_at as updated_at, 'mind' as source
+from (select {_sql_slug('name')} as capability_id, *,
+             row_number() over (partition by {_sql_slug('name')}
+                                order by case when lifecycle_state = 'published' then 1 else 2 end,
+                                         name, group_name, imported_at) as rn
+      from cands)
+where rn = 1
+"""
+
+ONTOLOGY_CAPABILITY_SOURCES = f"""
+with {_ONTOLOGY_CAPS_CTE},
+cands as (select name as source_id, imported_at from domains
+          union all select name, imported_at from concepts)
+select capability_id, 'mind' as source, source_id, imported_at
+from (select {_sql_slug('source_id')} as capability_id, *,
+             row_number() over (partition by {_sql_slug('source_id')}
+                                order by source_id, imported_at) as rn from cands)
+where rn = 1
+"""
+
+_LINK_FIELDS = [("technicalDomains", "0.50", False), ("solvesApplicationTasks", "1.00", True),
+                ("associatedToApplicationDomains", "0.80", True), ("architecturalPatterns", "0.70", True),
+                ("implementsPatterns", "0.70", True), ("conceptualAspects", "0.60", True),
+                ("impliesKnowingConcepts", "0.40", True)]
+
+ONTOLOGY_CAPABILITY_SKILLS = f"""
+with docs as (select {_sql_slug('name')} as skill_id, payload from ontology_skill_docs
+              where name is not null),
+links as (
+""" + "\n    union all\n".join(
+    f"    select skill_id, item, {w} as weight, {str(chk).lower()} as checked "
+    f"from (select skill_id, unnest({_items(f)}) as item from docs)"
+    for f, w, chk in _LINK_FIELDS) + f"""
+)
+select {_sql_slug('item')} as capability_id, skill_id, max(weight)::decimal(3,2) as weight,
+       'mind' as source
+from links
+where item is not null and item <> ''
+  and (not checked or item in (select name from ontology_concept_docs where name is not null))
+group by 1, 2
+"""
+
+ONTOLOGY_SKILL_SOURCES = f"""
+select skill_id, 'mind' as source, name as source_id, 'urn:taxonomy:ontology:skills' as source_uri,
+       imported_at
+from (select {_sql_slug('name')} as skill_id, name, imported_at,
+             row_number() over (partition by {_sql_slug('name')} order by name, imported_at) as rn
+      from ontology_skill_docs where name is not null)
+where rn = 1
+"""
+
+ADD_SLUG = f"""
+select name, {_loader_slug('name')} as slug, {_sql_slug('name')} as sql_slug
+from (select name from catalog_records union select name from ontology_skill_docs)
+where name is not null
+"""
+
+EXTRACT_ATTRIBUTIONS = """
+select 'lightcast_' || version || '_' || strftime(released_at at time zone 'UTC', '%Y%m%d%H%M%S')
+           as import_batch_id,
+       (o - 1)::integer as ordinal, coalesce(a.name, '') as name, coalesce(a.text, '') as text,
+       released_at as imported_at
+from (select version, released_at, unnest(attributions) as a,
+             generate_subscripts(attributions, 1) as o from catalog_manifests)
+"""
+
+READ_CATALOG_EXPORT = f"""
+with {CATALOG_KEPT_CTE}
+select record_pos, id, name, type.id as type_id, type.name as type_name, info_url, description,
+       description_source, category.id as category_id, category.name as category_name,
+       subcategory.id as subcategory_id, subcategory.name as subcategory_name, is_software,
+       is_language
+from uniq where version = (select version from versions order by version_rank desc limit 1)
+order by record_pos
+"""
+
+REGISTER_BATCH = f"""
+with {CATALOG_KEPT_CTE},
+counts as (select version, count(*) as n from kept group by 1),
+ledger as (
+    select 'lightcast_' || v.version || '_' || strftime(v.released_at at time zone 'UTC', '%Y%m%d%H%M%S')
+               as import_batch_id,
+           v.version as version_label, v.file_name as file_path,
+           coalesce(c.n, 0)::integer as skill_count,
+           coalesce(len(m.attributions), 0)::integer as attribution_count,
+           v.version_rank, v.released_at as imported_at
+    from versions v left join counts c using (version)
+    join catalog_manifests m on m.version = v.version
+)
+select l.import_batch_id, l.version_label, l.file_path, l.skill_count, l.attribution_count,
+       false as is_current, p.import_batch_id as previous_batch_id, l.imported_at
+from ledger l left join ledger p on p.version_rank = l.version_rank - 1
+"""
+
+BATCH_PAIR = f"""
+with {CATALOG_KEPT_CTE},
+b as (select 'lightcast_' || version || '_' || strftime(released_at at time zone 'UTC', '%Y%m%d%H%M%S') as id,
+             version_rank from versions)
+select c.id as import_batch_id, p.id as previous_batch_id
+from b c left join b p on p.version_rank = c.version_rank - 1
+where c.version_rank = (select max(version_rank) from versions)
+"""
+
+_DIFF_COLUMNS = """
+    case when p.id is null then 'added'
+         when c.id is null then 'removed'
+         when p.name is distinct from c.name then 'renamed'
+         when p.type_name is distinct from c.type_name then 'type_changed'
+         when p.description is distinct from c.description then 'description_changed'
+         when p.category_id is distinct from c.category_id then 'category_changed'
+         when p.subcategory_id is distinct from c.subcategory_id then 'subcategory_changed'
+    end"""
+
+SNAPSHOT_DIFF = f"""
+with {CATALOG_KEPT_CTE},
+c as (select * from kept where version_rank = (select max(version_rank) from versions)),
+p as (select * from kept where version_rank = (select max(version_rank) - 1 from versions)),
+d as (
+    select coalesce(p.id, c.id) as source_id, {_DIFF_COLUMNS} as change_type,
+           p.name as prev_name, c.name as curr_name, p.type_name as prev_type_name,
+           c.type_name as curr_type_name, p.description as prev_description,
+           c.description as curr_description, p.category_id as prev_category_id,
+           c.category_id as curr_category_id, p.subcategory_id as prev_subcategory_id,
+           c.subcategory_id as curr_subcategory_id
+    from p full outer join c on p.id = c.id
+)
+select * from d where change_type is not null
+"""
+
+DIFF_SUMMARY = f"""
+select change_type, count(*) as cnt from ({SNAPSHOT_DIFF}) group by 1 order by 1
+"""
+
+VERSION_CHANGE_HISTORY = f"""
+with {CATALOG_KEPT_CTE},
+c as (select *, version_rank as to_rank from kept),
+p as (select *, version_rank + 1 as to_rank from kept
+      where version_rank < (select max(version_rank) from versions)),
+d as (
+    select coalesce(p.to_rank, c.to_rank) as to_rank, coalesce(p.id, c.id) as source_id,
+           {_DIFF_COLUMNS} as change_type, p.name as prev_name, c.name as curr_name
+    from p full outer join c on p.to_rank = c.to_rank and p.id = c.id
+)
+select v.version as to_version, d.source_id, v.prev_version as from_version, d.change_type,
+       d.prev_name, d.curr_name
+from d join versions v on v.version_rank = d.to_rank
+where d.change_type is not null
+"""
+
+CATALOG_LATE_ROWS = f"""
+with {CATALOG_KEPT_CTE}
+select u.version, count(*) as late_rows, max(u.received_at) as latest_received_at
+from (select distinct on (version, record_pos) * from catalog_records) u
+join versions v using (version)
+where v.next_released_at is not null and u.received_at >= v.next_released_at
+group by 1
+"""
+
+CHECK_NOT_NULL = """
+with u as (select distinct on (version, record_pos) * from catalog_records)
+select version, record_pos, 'id' as column_name from u where id is null
+union all
+select version, record_pos, 'name' from u where name is null
+"""
+
+CHECK_UNIQUE = """
+select version, id, count(*) as n
+from (select distinct on (version, record_pos) * from catalog_records)
+group by 1, 2 having count(*) > 1
+"""
+
+CHECK_UNIQUE_COMBINATION = f"""
+select {_fold('capability_id')} as capability_id, {_fold('skill_id')} as skill_id, count(*) as n
+from curated_capability_skills group by 1, 2 having count(*) > 1
+"""
+
+CHECK_ACCEPTED_VALUES = f"""
+select column_name, value, count(*) as n from (
+    select 'skill_type' as column_name, {_fold('skill_type')} as value from curated_skills
+    where {_fold('skill_type')} not in ('hard', 'soft')
+    union all
+    select 'lifecycle_state', {_fold('lifecycle_state')} from curated_skills
+    where {_fold('lifecycle_state')} not in ('draft', 'published', 'deprecated', 'suppressed')
+) group by 1, 2
+"""
+
+CHECK_RANGE = """
+select 'implies' as table_name, from_skill_id as from_id, to_skill_id as to_id, strength as value
+from curated_implies where strength < 0 or strength > 1
+union all
+select 'capability_skills', capability_id, skill_id, weight
+from curated_capability_skills where weight < 0 or weight > 1
+"""
+
+CHECK_NO_SELF_LOOP = f"""
+select 'implies' as table_name, {_fold('from_skill_id')} as skill_id from curated_implies
+where {_fold('from_skill_id')} = {_fold('to_skill_id')}
+union all
+select 'redirects', {_fold('from_skill_id')} from curated_redirects
+where {_fold('from_skill_id')} = {_fold('to_skill_id')}
+"""
+
+MERGE_IMPLIES = f"""
+select * from ({CURATED_IMPLIES})
+union all
+select * from ({ONTOLOGY_IMPLIES})
+"""
+
+MERGE_CAPABILITIES = f"""
+with cands as (
+    select * from ({CURATED_CAPABILITIES})
+    union all
+    select capability_id, name, description, group_name, lifecycle_state, created_at, updated_at,
+           source from ({CATALOG_CAPABILITIES})
+    union all
+    select * from ({ONTOLOGY_CAPABILITIES})
+)
+select capability_id, name, description, group_name, lifecycle_state, created_at, updated_at, source
+from (select *, row_number() over (
+          partition by capability_id
+          order by case source when 'manual' then 1 when 'lightcast' then 2 when 'mind' then 3 else 4 end,
+                   case lifecycle_state when 'published' then 1 when 'draft' then 2 else 3 end,
+                   name nulls last, group_name nulls last, description nulls last,
+                   created_at nulls last, updated_at nulls last, lifecycle_state nulls last) as rn
+      from cands)
+where rn = 1
+"""
+
+MERGE_CAPABILITY_SOURCES = f"""
+select capability_id, source, source_id, min(imported_at) as imported_at from (
+    select * from ({CURATED_CAPABILITY_SOURCES})
+    union all
+    select * from ({CATALOG_CAPABILITY_SOURCES})
+    union all
+    select * from ({ONTOLOGY_CAPABILITY_SOURCES})
+) group by 1, 2, 3
+"""
+
+REDIRECT_RESOLUTION = f"""
+with recursive edges as (
+    select from_skill_id as src, min(to_skill_id) as dst
+    from ({CURATED_REDIRECTS})
+    where from_skill_id is not null and to_skill_id is not null and from_skill_id <> to_skill_id
+    group by 1
+),
+walk as (
+    select src, dst as cur, [src, dst] as seen, 1 as hops, false as stop from edges
+    union all
+    select w.src, e.dst, list_append(w.seen, e.dst), w.hops + 1, list_contains(w.seen, e.dst)
+    from walk w join edges e on e.src = w.cur
+    where not w.stop
+),
+ends as (
+    select w.*, e.dst as nxt from walk w left join edges e on e.src = w.cur
+    where not w.stop and (e.dst is null or list_contains(w.seen, e.dst))
+)
+select src as from_skill_id,
+       case when nxt is null then cur end as final_skill_id,
+       (case when nxt is null then hops else len(seen) - 1 end)::integer as hops,
+       nxt is not null as cycle
+from ends
+"""
+
+REFERENCE_SQL: dict[str, str] = {
+    "assign_stable_ids": ASSIGN_STABLE_IDS,
+    "catalog_skills": CATALOG_SKILLS,
+    "catalog_synonyms": CATALOG_SYNONYMS,
+    "catalog_skill_sources": CATALOG_SKILL_SOURCES,
+    "catalog_capabilities": CATALOG_CAPABILITIES,
+    "catalog_capability_skills": CATALOG_CAPABILITY_SKILLS,
+    "catalog_capability_sources": CATALOG_CAPABILITY_SOURCES,
+    "curated_skills": CURATED_SKILLS,
+    "curated_synonyms": CURATED_SYNONYMS,
+    "curated_redirects": CURATED_REDIRECTS,
+    "curated_implies": CURATED_IMPLIES,
+    "curated_skill_sources": CURATED_SKILL_SOURCES,
+    "curated_capabilities": CURATED_CAPABILITIES,
+    "curated_capability_skills": CURATED_CAPABILITY_SKILLS,
+    "curated_capability_sources": CURATED_CAPABILITY_SOURCES,
+    "curated_skill_visibility": CURATED_SKILL_VISIBILITY,
+    "curated_capability_visibility": CURATED_CAPABILITY_VISIBILITY,
+    "merge_visibility": MERGE_VISIBILITY,
+    "merge_redirects": CURATED_REDIRECTS,
+    "merge_implies": MERGE_IMPLIES,
+    "merge_capabilities": MERGE_CAPABILITIES,
+    "merge_capability_sources": MERGE_CAPABILITY_SOURCES,
+    "ontology_skills": ONTOLOGY_SKILLS,
+    "ontology_synonyms": ONTOLOGY_SYNONYMS,
+    "ontology_implies": ONTOLOGY_IMPLIES,
+    "ontology_capabilities": ONTOLOGY_CAPABILITIES,
+    "ontology_capability_sources": ONTOLOGY_CAPABILITY_SOURCES,
+    "ontology_capability_skills": ONTOLOGY_CAPABILITY_SKILLS,
+    "ontology_skill_sources": ONTOLOGY_SKILL_SOURCES,
+    "add_slug": ADD_SLUG,
+    "extract_attributions": EXTRACT_ATTRIBUTIONS,
+    "read_catalog_export": READ_CATALOG_EXPORT,
+    "register_batch": REGISTER_BATCH,
+    "batch_pair": BATCH_PAIR,
+    "snapshot_diff": SNAPSHOT_DIFF,
+    "diff_summary": DIFF_SUMMARY,
+    "version_change_history": VERSION_CHANGE_HISTORY,
+    "catalog_late_rows": CATALOG_LATE_ROWS,
+    "check_not_null": CHECK_NOT_NULL,
+    "check_unique": CHECK_UNIQUE,
+    "check_unique_combination": CHECK_UNIQUE_COMBINATION,
+    "check_accepted_values": CHECK_ACCEPTED_VALUES,
+    "check_range": CHECK_RANGE,
+    "check_no_self_loop": CHECK_NO_SELF_LOOP,
+    "redirect_resolution": REDIRECT_RESOLUTION,
+}
