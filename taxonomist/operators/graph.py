@@ -58,35 +58,42 @@ def weighted_closure(edges: DataFrame) -> DataFrame:
 
     edges: src, dst, w with w in [0, 1] (decimal). depth is the fewest edges; best is
     the largest product of weights along any path, which is attained on a simple path
-    because weights never exceed 1. Semi-naive iteration: only pairs that improved
-    in the last round are extended.
+    because weights never exceed 1. Semi-naive iteration: only the pairs that
+    improved in the last round are extended by one edge, the extensions are reduced
+    per pair before they meet the state, and only improving pairs are written back.
     """
-    edges = cut_lineage(edges)
-    base = cut_lineage(edges.filter(F.col("src") != F.col("dst"))
-                       .groupBy("src", "dst").agg(F.max("w").cast("decimal(38,18)").alias("best"))
-                       .withColumn("depth", F.lit(1)))
-    state = base
-    delta = base
+    edges = cut_lineage(edges.filter(F.col("src") != F.col("dst"))
+                        .groupBy("src", "dst").agg(F.max("w").alias("w")))
+    state = cut_lineage(edges.select("src", "dst", F.col("w").cast("decimal(38,18)").alias("best"),
+                                     F.lit(1).alias("depth")))
+    delta = state
+    step_edges = edges.select(F.col("src").alias("dst"), F.col("dst").alias("nxt"), "w")
     step = 0
     while True:
         step += 1
-        ext = (delta.join(edges.select(F.col("src").alias("dst"), F.col("dst").alias("nxt"),
-                                       F.col("w")), "dst")
-               .filter(F.col("src") != F.col("nxt"))
-               .select("src", F.col("nxt").alias("dst"),
-                       (F.col("best") * F.col("w")).cast("decimal(38,18)").alias("best"),
-                       (F.col("depth") + 1).alias("depth")))
-        merged = (state.unionByName(ext).groupBy("src", "dst")
-                  .agg(F.max("best").alias("best"), F.min("depth").alias("depth")))
+        cand = (delta.join(step_edges, "dst")
+                .filter(F.col("src") != F.col("nxt"))
+                .groupBy("src", F.col("nxt").alias("dst"))
+                .agg(F.max((F.col("best") * F.col("w")).cast("decimal(38,18)")).alias("best"),
+                     F.min(F.col("depth") + 1).alias("depth")))
         old = state.select("src", "dst", F.col("best").alias("ob"), F.col("depth").alias("od"))
-        changed = (merged.join(old, ["src", "dst"], "left")
-                   .filter(F.col("ob").isNull() | (F.col("best") > F.col("ob"))
-                           | (F.col("depth") < F.col("od")))
-                   .select("src", "dst", "best", "depth"))
-        state = cut_lineage(merged, step)
-        delta = cut_lineage(changed, step)
-        if delta.isEmpty():
+        improved = cut_lineage(
+            cand.join(old, ["src", "dst"], "left")
+            .filter(F.col("ob").isNull() | (F.col("best") > F.col("ob"))
+                    | (F.col("depth") < F.col("od")))
+            .select("src", "dst",
+                    F.when(F.col("ob").isNull(), F.col("best"))
+                    .otherwise(F.greatest("best", "ob")).alias("best"),
+                    F.when(F.col("od").isNull(), F.col("depth"))
+                    .otherwise(F.least("depth", "od")).alias("depth")), step)
+        if improved.isEmpty():
             return state
+        previous = (state, delta)
+        state = cut_lineage(state.join(improved.select("src", "dst"), ["src", "dst"], "left_anti")
+                            .unionByName(improved), step)
+        delta = improved
+        for df in previous:
+            df.unpersist()
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

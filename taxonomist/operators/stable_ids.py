@@ -57,33 +57,40 @@ def _allocate_family(new: pd.DataFrame, issued: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"source_id": new["source_id"].tolist(), "skill_id": out_ids})
 
 
-def allocate_ids(new: DataFrame, issued: DataFrame, order: Sequence[str]) -> DataFrame:
+def allocate_ids(new: DataFrame, issued: DataFrame | None, order: Sequence[str]) -> DataFrame:
     """Issue skill ids to source ids that have none yet.
 
     new:    one row per unmapped source id with columns source_id, name and the
             integer `order` columns giving load order (e.g. version_rank, record_pos).
-    issued: skill_id of every id issued so far.
+    issued: skill_id of every id issued so far (None when nothing was issued).
     Returns source_id, skill_id.
     """
     order = list(order)
     recs = (new.select("source_id", *order, slug_loader("name").alias("slug"))
             .withColumn("family", slug_family("slug")))
-    fam_new = recs.groupBy("family").agg(F.count_distinct("slug").alias("n_slugs"),
-                                         F.min("slug").alias("slug0"))
-    suffix = F.expr("substr(skill_id, length(slug0) + 2)")
-    k = (F.when(F.col("skill_id") == F.col("slug0"), F.lit(1).cast("long"))
-         .when(F.col("skill_id").startswith(F.concat(F.col("slug0"), F.lit("-")))
-               & suffix.rlike("^[1-9][0-9]{0,17}$") & (suffix.cast("long") >= 2),
-               suffix.cast("long")))
-    iss = (issued.select("skill_id", slug_family("skill_id").alias("family"))
-           .join(fam_new.select("family", "slug0"), "family"))
-    fam_iss = iss.groupBy("family").agg(F.count(F.lit(1)).alias("c"), F.max(k).alias("kmax"),
-                                        F.count_if(k.isNull()).alias("bad"))
-    fam = (fam_new.join(fam_iss, "family", "left")
-           .withColumn("simple", (F.col("n_slugs") == 1)
-                       & (F.col("c").isNull() | ((F.col("bad") == 0)
-                                                 & (F.col("kmax") == F.col("c")))))
-           .withColumn("offset", F.coalesce(F.col("c"), F.lit(0))))
+    fam_new = recs.groupBy("family").agg(F.min("slug").alias("slug0"),
+                                         F.max("slug").alias("slug1"))
+    one_slug = F.col("slug0") == F.col("slug1")
+    if issued is None:
+        iss = None
+        fam = fam_new.select("family", one_slug.alias("simple"), F.lit(0).alias("offset"))
+    else:
+        suffix = F.expr("substr(skill_id, length(slug0) + 2)")
+        k = (F.when(F.col("skill_id") == F.col("slug0"), F.lit(1).cast("long"))
+             .when(F.col("skill_id").startswith(F.concat(F.col("slug0"), F.lit("-")))
+                   & suffix.rlike("^[1-9][0-9]{0,17}$") & (suffix.cast("long") >= 2),
+                   suffix.cast("long")))
+        iss = (issued.select("skill_id", slug_family("skill_id").alias("family"))
+               .join(fam_new.select("family", "slug0"), "family"))
+        fam_iss = iss.groupBy("family").agg(F.count(F.lit(1)).alias("c"),
+                                            F.max(k).alias("kmax"),
+                                            F.count_if(k.isNull()).alias("bad"))
+        fam = (fam_new.join(fam_iss, "family", "left")
+               .select("family",
+                       (one_slug & (F.col("c").isNull()
+                                    | ((F.col("bad") == 0) & (F.col("kmax") == F.col("c")))))
+                       .alias("simple"),
+                       F.coalesce(F.col("c"), F.lit(0)).alias("offset")))
 
     # Single-slug families: rank in load order, block by block.
     simple = recs.join(fam.filter("simple").select("family", "offset"), "family")
@@ -103,8 +110,11 @@ def allocate_ids(new: DataFrame, issued: DataFrame, order: Sequence[str]) -> Dat
     load_order = F.concat_ws("/", *[F.lpad(F.col(o).cast("string"), 20, "0") for o in order])
     contested = recs.join(fam.filter(~F.col("simple")).select("family"), "family").select(
         "family", "source_id", "slug", load_order.alias("_ord"))
-    contested_issued = iss.join(fam.filter(~F.col("simple")).select("family"), "family").select(
-        "family", "skill_id")
+    if iss is None:
+        contested_issued = new.sparkSession.createDataFrame([], "family string, skill_id string")
+    else:
+        contested_issued = iss.join(fam.filter(~F.col("simple")).select("family"),
+                                    "family").select("family", "skill_id")
     contested_ids = (contested.groupBy("family")
                      .cogroup(contested_issued.groupBy("family"))
                      .applyInPandas(_allocate_family, ALLOCATED_SCHEMA))
@@ -123,9 +133,7 @@ def history_ids(kept_all: DataFrame) -> DataFrame:
              .agg(F.min(F.struct("version_rank", "record_pos", "name")).alias("f"))
              .select("source_id", F.col("f.version_rank").alias("version_rank"),
                      F.col("f.record_pos").alias("record_pos"), F.col("f.name").alias("name")))
-    spark = kept_all.sparkSession
-    none_issued = spark.createDataFrame([], "skill_id string")
-    ids = allocate_ids(first, none_issued, ["version_rank", "record_pos"])
+    ids = allocate_ids(first, None, ["version_rank", "record_pos"])
     return ids.join(first.select("source_id", F.col("version_rank").alias("first_rank")),
                     "source_id")
 

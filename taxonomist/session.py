@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import SparkSession
 
 # SQL settings every job relies on: UTC timestamps, ANSI arithmetic (decimal
@@ -58,5 +59,19 @@ def reuse(df):
     short); without one the DataFrame is returned unchanged and recomputed per use.
     """
     if checkpoint_dir(df.sparkSession):
-        return df.checkpoint(eager=True)
+        return checkpointed(df)
     return df
+
+
+def checkpointed(df):
+    """Reliable eager checkpoint computed once.
+
+    Writing checkpoint files is a second job over the same data; caching the
+    DataFrame for the duration means that job reads the cache instead of
+    recomputing the plan. The returned DataFrame reads the checkpoint files.
+    """
+    df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        df.unpersist()
