@@ -4,10 +4,15 @@ import itertools
 import random
 from decimal import Decimal
 
-from taxonomist.operators.graph import connected_components, resolve_chains, weighted_closure
+import pytest
 
+from taxonomist.operators.graph import (
+    closure_by_iteration, closure_by_search, connected_components, resolve_chains, weighted_closure,
+)
 
-def test_closure_depth_and_strongest_path(spark):
+
+@pytest.mark.parametrize("method", ["auto", "search", "iteration"])
+def test_closure_depth_and_strongest_path(spark, method):
     rng = random.Random(3)
     nodes = [f"n{i}" for i in range(9)]
     edges = {}
@@ -17,7 +22,12 @@ def test_closure_depth_and_strongest_path(spark):
     edges[("n0", "n0")] = Decimal("0.5")
     df = spark.createDataFrame([(a, b, w) for (a, b), w in edges.items()],
                                "src string, dst string, w decimal(3,2)")
-    got = {(r.src, r.dst): (r.depth, r.best) for r in weighted_closure(df).collect()}
+    if method == "auto":
+        result = weighted_closure(df)
+    else:
+        dedup = df.filter("src != dst").groupBy("src", "dst").max("w").withColumnRenamed("max(w)", "w")
+        result = (closure_by_search if method == "search" else closure_by_iteration)(dedup)
+    got = {(r.src, r.dst): (r.depth, r.best) for r in result.collect()}
     want = {}
     for s in nodes:
         # depth by BFS, strongest product by exhaustive simple paths
