@@ -119,13 +119,15 @@ def _noop(step: str, batch: str) -> None:
 
 
 def import_version(wh: Warehouse, records: DataFrame, manifests: DataFrame, version: str, now,
-                   staged: bool = False, on_step: StepHook = _noop) -> str:
+                   staged: bool = False, on_step: StepHook = _noop,
+                   file_sha256: str | None = None) -> str:
     """Import one export version as a new batch; returns its import_batch_id.
 
     Steps, each followed by on_step(step, batch): rows (validated, flattened, with
     stable skill ids), quarantine, attributions, id_map (upserted), register (ledger
     event with counts, file fingerprint and the previously current batch) and, unless
-    staged, promote.
+    staged, promote. `file_sha256` is the SHA-256 of the export file when it was read
+    from one (see fingerprint_files); otherwise the rows are fingerprinted.
     """
     entry = require_manifest(manifests, version)
     bid = batch_id_text(version, now)
@@ -167,7 +169,7 @@ def import_version(wh: Warehouse, records: DataFrame, manifests: DataFrame, vers
 
     skill_count = written.count()
     attribution_count = len(entry.attributions or [])
-    sha = fingerprint_records(kept_unique(rows_v)).first().sha256
+    sha = file_sha256 or fingerprint_records(kept_unique(rows_v)).first().sha256
     wh.append_event({"event": "register", "import_batch_id": bid, "version_label": version,
                      "file_path": entry.file_name, "file_sha256": sha, "imported_at": now,
                      "skill_count": skill_count, "attribution_count": attribution_count,

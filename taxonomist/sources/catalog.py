@@ -13,6 +13,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BooleanType, StringType, StructField, StructType
+
+from taxonomist import schemas
 
 CATALOG_SOURCE = "lightcast"
 BATCH_PREFIX = "lightcast_"
@@ -189,3 +192,61 @@ def fingerprint_records(records: DataFrame, block_rows: int = 65536) -> DataFram
     return blocks.agg(F.sha2(F.concat_ws("", F.transform(
         F.array_sort(F.collect_list(F.struct("block", "h"))), lambda s: s["h"])), 256)
         .alias("sha256"))
+
+
+# Field names of one element of an export's data[] array.
+EXPORT_RECORD_SCHEMA = StructType([
+    StructField("id", StringType()), StructField("name", StringType()),
+    StructField("type", schemas.ID_NAME), StructField("infoUrl", StringType()),
+    StructField("description", StringType()), StructField("descriptionSource", StringType()),
+    StructField("category", schemas.INT_ID_NAME), StructField("subcategory", schemas.INT_ID_NAME),
+    StructField("isSoftware", BooleanType()), StructField("isLanguage", BooleanType()),
+])
+EXPORT_FILE_SCHEMA = StructType([
+    StructField("attributions", schemas.CATALOG_MANIFESTS["attributions"].dataType),
+    StructField("data", ArrayType(EXPORT_RECORD_SCHEMA)),
+])
+MANIFEST_FILE_SCHEMA = "version string, filename string, source string, notes string"
+
+
+def read_manifest_file(spark: SparkSession, manifest_path: str):
+    """The manifest JSON object of one export: version and filename (required)."""
+    rows = spark.read.schema(MANIFEST_FILE_SCHEMA).option("multiLine", True).json(
+        manifest_path).collect()
+    if len(rows) != 1 or not rows[0].version or not rows[0].filename:
+        raise ValueError(f"{manifest_path} is not a manifest with version and filename")
+    return rows[0]
+
+
+def read_export_files(spark: SparkSession, manifest_path: str, received_at,
+                      partitions: int | None = None) -> tuple[DataFrame, DataFrame]:
+    """Read an export as (records, manifest row) in the shape of the raw input tables.
+
+    The manifest names the version and the export file beside it; every element of
+    the export's data[] array becomes one record with its 1-based file position. A
+    JSON document is read whole by one task, so the records are spread over
+    `partitions` tasks (default: the shuffle partition count) right after.
+    """
+    entry = read_manifest_file(spark, manifest_path)
+    folder = manifest_path.rsplit("/", 1)[0]
+    export = (spark.read.schema(EXPORT_FILE_SCHEMA).option("multiLine", True)
+              .json(f"{folder}/{entry.filename}"))
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    at = F.lit(received_at).cast("timestamp")
+    records = (export.select(F.posexplode("data").alias("pos", "r"))
+               .repartition(n)
+               .select(F.lit(entry.version).alias("version"), F.lit(entry.filename).alias("file_name"),
+                       (F.col("pos") + 1).cast("long").alias("record_pos"),
+                       F.col("r.id").alias("id"), F.col("r.name").alias("name"),
+                       F.col("r.type").alias("type"), F.col("r.infoUrl").alias("info_url"),
+                       F.col("r.description").alias("description"),
+                       F.col("r.descriptionSource").alias("description_source"),
+                       F.col("r.category").alias("category"),
+                       F.col("r.subcategory").alias("subcategory"),
+                       F.col("r.isSoftware").alias("is_software"),
+                       F.col("r.isLanguage").alias("is_language"), at.alias("received_at")))
+    manifest = export.select(
+        F.lit(entry.version).alias("version"), F.lit(entry.filename).alias("file_name"),
+        F.lit(entry.source).alias("source"), F.lit(entry.notes).alias("notes"),
+        at.alias("released_at"), F.col("attributions"))
+    return records, manifest
