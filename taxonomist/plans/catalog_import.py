@@ -67,8 +67,14 @@ class Warehouse:
 
     # -- ledger --------------------------------------------------------------
     def ledger_events(self) -> list:
-        """All ledger events, oldest first. The ledger has one row per import."""
-        return sorted(self._read("catalog_ledger", LEDGER_SCHEMA).collect(), key=lambda r: r.seq)
+        """All ledger events, oldest first. The ledger has one row per import, so it is
+        read once per Warehouse and kept current by append_event (one writer)."""
+        cached = self.__dict__.get("_events")
+        if cached is None:
+            cached = sorted(self._read("catalog_ledger", LEDGER_SCHEMA).collect(),
+                            key=lambda r: r.seq)
+            self.__dict__["_events"] = cached
+        return list(cached)
 
     def append_event(self, event: dict) -> None:
         events = self.ledger_events()
@@ -76,6 +82,7 @@ class Warehouse:
         row = {"seq": seq, **event}
         df = self.spark.createDataFrame([row], LEDGER_SCHEMA)
         df.coalesce(1).write.mode("append").parquet(self.path("catalog_ledger"))
+        self.__dict__["_events"] = events + df.collect()
 
     def ledger(self) -> DataFrame:
         """import_batch_id, version_label, file_path, file_sha256, skill_count,

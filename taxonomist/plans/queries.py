@@ -247,6 +247,16 @@ def effective_tenant_visibility(spark, base_dir):
     return lk.effective_tenant_visibility(tenants, t.skills, t.visibility)
 
 
+def synonym_conflicts(spark, base_dir):
+    return lk.synonym_conflicts(_tax(spark, base_dir).synonyms)
+
+
+def effective_capability_visibility(spark, base_dir):
+    t = _tax(spark, base_dir)
+    return lk.effective_capability_visibility(t.visibility.select("tenant_id"), t.capabilities,
+                                              t.visibility)
+
+
 # -- catalog history -----------------------------------------------------------
 
 def _inputs(spark, base_dir) -> Inputs:

@@ -590,3 +590,24 @@ REFERENCE_SQL: dict[str, str] = {
     "check_no_self_loop": CHECK_NO_SELF_LOOP,
     "redirect_resolution": REDIRECT_RESOLUTION,
 }
+
+EFFECTIVE_CAPABILITY_VISIBILITY = f"""
+with caps as ({MERGE_CAPABILITIES}),
+vis as ({MERGE_VISIBILITY}),
+tenants as (select distinct tenant_id from vis where tenant_id is not null),
+ov as (
+    select tenant_id, entity_id as capability_id, visibility_state
+    from (select *, row_number() over (
+              partition by tenant_id, entity_id
+              order by updated_at desc nulls last,
+                       case when visibility_state = 'hidden' then 0 else 1 end) as rn
+          from vis where entity_kind = 'capability' and visibility_state in ('enabled', 'hidden'))
+    where rn = 1
+)
+select t.tenant_id, c.capability_id, coalesce(o.visibility_state, 'enabled') as visibility_state,
+       o.visibility_state is not null as overridden
+from tenants t cross join (select capability_id from caps where lifecycle_state = 'published') c
+left join ov o on o.tenant_id = t.tenant_id and o.capability_id = c.capability_id
+"""
+
+REFERENCE_SQL["effective_capability_visibility"] = EFFECTIVE_CAPABILITY_VISIBILITY
