@@ -93,7 +93,8 @@ def allocate_ids(new: DataFrame, issued: DataFrame | None, order: Sequence[str])
                        F.coalesce(F.col("c"), F.lit(0)).alias("offset")))
 
     # Single-slug families: rank in load order, block by block.
-    simple = recs.join(fam.filter("simple").select("family", "offset"), "family")
+    flagged = recs.join(fam.select("family", "simple", "offset"), "family")
+    simple = flagged.filter("simple").drop("simple")
     block = order[:-1] + ["_block"]
     simple = simple.withColumn("_block", F.floor(F.col(order[-1]) / RANK_BLOCK))
     counts = simple.groupBy("family", *block).agg(F.count(F.lit(1)).alias("_n"))
@@ -108,7 +109,7 @@ def allocate_ids(new: DataFrame, issued: DataFrame | None, order: Sequence[str])
     # Contested families: sequential allocation per family.
     # Load order as fixed-width text, so pandas sorts it without knowing the columns.
     load_order = F.concat_ws("/", *[F.lpad(F.col(o).cast("string"), 20, "0") for o in order])
-    contested = recs.join(fam.filter(~F.col("simple")).select("family"), "family").select(
+    contested = flagged.filter(~F.col("simple")).select(
         "family", "source_id", "slug", load_order.alias("_ord"))
     if iss is None:
         contested_issued = new.sparkSession.createDataFrame([], "family string, skill_id string")

@@ -8,7 +8,6 @@ storage every executor can reach.
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,7 +27,7 @@ from taxonomist.plans.catalog_state import (
     LEDGER_COLUMNS, history_ledger, history_with_ids, release_order, versioned_kept,
 )
 from taxonomist.plans.taxonomy import Taxonomy
-from taxonomist.session import checkpoint_dir
+from taxonomist.session import ensure_checkpoint_dir
 from taxonomist.sources import catalog as cat
 from taxonomist.sources.curated import load_curated, staged_curated
 from taxonomist.sources.ontology import reload_ontology
@@ -44,13 +43,10 @@ def work_root(spark: SparkSession, name: str) -> str:
     A local-mode session without a checkpoint folder gets a new private one; on a
     cluster the folder must be configured, since executors need shared storage.
     """
-    base = checkpoint_dir(spark)
+    base = ensure_checkpoint_dir(spark)
     if not base:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a shared folder before running "
-                               "jobs that write tables")
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="taxonomist-"))
-        base = checkpoint_dir(spark)
+        raise RuntimeError("set spark.checkpoint.dir to a shared folder before running "
+                           "jobs that write tables")
     return f"{base.rstrip('/')}/taxonomist/{name}-{uuid.uuid4().hex[:12]}"
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark import StorageLevel
 from pyspark.sql import SparkSession
 
@@ -51,14 +53,25 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     return spark.conf.get("spark.checkpoint.dir", None)
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> str | None:
+    """The session's checkpoint folder; a local-mode session without one gets a new
+    private folder. On a cluster an unset folder stays unset (executors need shared
+    storage, which only the deployment can name)."""
+    current = checkpoint_dir(spark)
+    if current or not spark.sparkContext.master.startswith("local"):
+        return current
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="taxonomist-"))
+    return checkpoint_dir(spark)
+
+
 def reuse(df):
     """Materialise a DataFrame that several branches of a job read.
 
-    With a checkpoint folder configured this is a reliable checkpoint (written to
-    shared storage, so it survives lost executors, and the plans that read it stay
-    short); without one the DataFrame is returned unchanged and recomputed per use.
+    With a checkpoint folder this is a reliable checkpoint (written to shared
+    storage, so it survives lost executors, and the plans that read it stay short);
+    on a cluster without one the DataFrame is returned unchanged and recomputed per use.
     """
-    if checkpoint_dir(df.sparkSession):
+    if ensure_checkpoint_dir(df.sparkSession):
         return checkpointed(df)
     return df
 
