@@ -611,3 +611,268 @@ left join ov o on o.tenant_id = t.tenant_id and o.capability_id = c.capability_i
 """
 
 REFERENCE_SQL["effective_capability_visibility"] = EFFECTIVE_CAPABILITY_VISIBILITY
+
+_RANK = "case source when 'manual' then 1 when 'lightcast' then 2 when 'mind' then 3 else 4 end"
+
+# Merged tables over the three staged sources (requires STABLE_IDS_CTE).
+MERGED_CTE = STABLE_IDS_CTE + f""",
+cat_skills as (
+    select skill_id, name, description,
+           case when type_name = 'Common Skill' then 'soft' else 'hard' end as skill_type,
+           'published' as lifecycle_state, released_at as created_at, released_at as updated_at,
+           'lightcast' as source
+    from snapshot
+),
+all_skills as (
+    select * from ({CURATED_SKILLS}) union all select * from cat_skills
+    union all select * from ({ONTOLOGY_SKILLS})
+),
+m_skills as (
+    select skill_id, name, description, skill_type, lifecycle_state, created_at, updated_at, source
+    from (select *, row_number() over (
+              partition by skill_id
+              order by {_RANK}, name nulls last, description nulls last, skill_type nulls last,
+                       lifecycle_state nulls last, created_at nulls last, updated_at nulls last,
+                       source nulls last) as rn
+          from all_skills)
+    where rn = 1
+),
+all_synonyms as (
+    select * from ({CURATED_SYNONYMS})
+    union all
+    select skill_id, lower(trim(name)), true, 'lightcast' from snapshot
+    union all
+    select * from ({ONTOLOGY_SYNONYMS})
+),
+m_synonyms as (
+    select skill_id, synonym, is_preferred, source
+    from (select *, row_number() over (
+              partition by skill_id, synonym
+              order by {_RANK}, is_preferred is null, not is_preferred, source nulls last) as rn
+          from all_synonyms)
+    where rn = 1
+),
+all_links as (
+    select * from ({CURATED_CAPABILITY_SKILLS})
+    union all
+    select {_sql_slug('subcategory_name')}, skill_id, 1.00::decimal(3,2), 'lightcast'
+    from snapshot where subcategory_id is not null
+    union all
+    select * from ({ONTOLOGY_CAPABILITY_SKILLS})
+),
+m_links as (
+    select capability_id, skill_id, max(weight) as weight, min(source) as source
+    from all_links group by 1, 2
+),
+m_caps as ({MERGE_CAPABILITIES}),
+m_vis as ({MERGE_VISIBILITY})"""
+
+MERGE_SKILLS = f"with recursive {MERGED_CTE} select * from m_skills"
+MERGE_SYNONYMS = f"with recursive {MERGED_CTE} select * from m_synonyms"
+MERGE_CAPABILITY_SKILLS = f"with recursive {MERGED_CTE} select * from m_links"
+TAXONOMY_BUILD = f"""with recursive {MERGED_CTE}
+select skill_id, name, description, skill_type, lifecycle_state, created_at, updated_at
+from m_skills"""
+
+MERGE_SKILL_SOURCES = f"""
+with recursive {MERGED_CTE},
+all_sources as (
+    select * from ({CURATED_SKILL_SOURCES})
+    union all
+    select skill_id, 'lightcast', source_id, info_url, released_at from snapshot
+    union all
+    select * from ({ONTOLOGY_SKILL_SOURCES})
+)
+select skill_id, source, source_id, source_uri, imported_at
+from (select *, row_number() over (
+          partition by skill_id, source
+          order by imported_at nulls last, source_id nulls last, source_uri nulls last) as rn
+      from all_sources)
+where rn = 1
+"""
+
+PRUNE_DANGLING_EDGES = f"""
+with recursive {MERGED_CTE}
+select * from ({MERGE_IMPLIES})
+where from_skill_id in (select skill_id from m_skills where skill_id is not null)
+  and to_skill_id in (select skill_id from m_skills where skill_id is not null)
+"""
+
+CHECK_RELATIONSHIP = f"""
+with recursive {MERGED_CTE}
+select skill_id, count(*) as n from ({CURATED_CAPABILITY_SKILLS})
+where skill_id is not null
+  and skill_id not in (select skill_id from m_skills where skill_id is not null)
+group by 1
+"""
+
+CHECK_PREFERRED_SYNONYM = f"""
+with recursive {MERGED_CTE}
+select s.skill_id, s.lifecycle_state from m_skills s
+where s.lifecycle_state in ('published', 'deprecated')
+  and not exists (select 1 from m_synonyms y where y.skill_id = s.skill_id and y.is_preferred)
+"""
+
+PUBLISH_CANDIDATES = f"""
+with recursive {MERGED_CTE},
+stats as (
+    select capability_id, count(*) as skill_count,
+           sum((weight * 100)::bigint) as total, count(weight) as n,
+           min(weight) as min_weight, max(weight) as max_weight
+    from m_links group by 1
+)
+select c.capability_id, c.name, c.group_name, c.lifecycle_state, s.skill_count,
+       case when s.n > 0 then
+           (sign(s.total) * ((2 * abs(s.total) + s.n) // (2 * s.n)))::decimal(20,0) / 100
+       end::decimal(5,2) as avg_weight,
+       s.min_weight, s.max_weight
+from m_caps c join stats s using (capability_id)
+where c.lifecycle_state = 'draft'
+"""
+
+DEPUBLISH_CANDIDATES = f"""
+with recursive {MERGED_CTE},
+prov as ({MERGE_CAPABILITY_SOURCES})
+select c.capability_id, c.name, c.group_name, c.lifecycle_state, p.source
+from m_caps c
+left join prov p on p.capability_id = c.capability_id
+where c.capability_id is null
+   or c.capability_id not in (select capability_id from m_links where capability_id is not null)
+"""
+
+DEDUP_CANDIDATES = f"""
+with recursive {MERGED_CTE},
+members as (
+    select l.capability_id, l.skill_id from m_links l
+    where l.capability_id in (select capability_id from m_caps where capability_id is not null)
+),
+sizes as (select capability_id, count(*) as n from members group by 1),
+shared as (
+    select a.capability_id as cap_a_id, b.capability_id as cap_b_id, count(*) as shared_skills
+    from members a join members b on a.skill_id = b.skill_id and a.capability_id < b.capability_id
+    group by 1, 2
+),
+scored as (
+    select s.*, sa.n as cap_a_skills, sb.n as cap_b_skills,
+           sa.n + sb.n - s.shared_skills as u
+    from shared s join sizes sa on sa.capability_id = s.cap_a_id
+    join sizes sb on sb.capability_id = s.cap_b_id
+)
+select s.cap_a_id, ca.name as cap_a_name, s.cap_a_skills, ca.lifecycle_state as cap_a_state,
+       s.cap_b_id, cb.name as cap_b_name, s.cap_b_skills, cb.lifecycle_state as cap_b_state,
+       s.shared_skills,
+       (((2000 * s.shared_skills + s.u) // (2 * s.u))::decimal(10,0) / 1000)::decimal(4,3)
+           as jaccard_similarity
+from scored s
+join m_caps ca on ca.capability_id = s.cap_a_id
+join m_caps cb on cb.capability_id = s.cap_b_id
+where 2000 * s.shared_skills >= 599 * s.u
+"""
+
+SYNONYM_LOOKUP = f"""
+with recursive {MERGED_CTE}
+select m.mention, y.skill_id, y.is_preferred
+from (select distinct name as mention from ontology_skill_docs where name is not null) m
+join m_synonyms y on y.synonym = lower(trim(m.mention))
+"""
+
+SYNONYM_CONFLICTS = f"""
+with recursive {MERGED_CTE},
+c as (select synonym, count(distinct skill_id) as n_skills from m_synonyms
+      where synonym is not null and skill_id is not null group by 1 having count(distinct skill_id) > 1)
+select y.synonym, y.skill_id, y.is_preferred, y.source, c.n_skills
+from m_synonyms y join c using (synonym)
+"""
+
+EFFECTIVE_TENANT_VISIBILITY = f"""
+with recursive {MERGED_CTE},
+tenants as (select distinct tenant_id from m_vis where tenant_id is not null),
+ov as (
+    select tenant_id, entity_id as skill_id, visibility_state
+    from (select *, row_number() over (
+              partition by tenant_id, entity_id
+              order by updated_at desc nulls last,
+                       case when visibility_state = 'hidden' then 0 else 1 end) as rn
+          from m_vis where entity_kind = 'skill' and visibility_state in ('enabled', 'hidden'))
+    where rn = 1
+)
+select t.tenant_id, s.skill_id, coalesce(o.visibility_state, 'enabled') as visibility_state,
+       o.visibility_state is not null as overridden
+from tenants t cross join (select skill_id from m_skills where lifecycle_state = 'published') s
+left join ov o on o.tenant_id = t.tenant_id and o.skill_id = s.skill_id
+"""
+
+CURRENT_SNAPSHOT = f"""
+with recursive {STABLE_IDS_CTE}
+select import_batch_id, source_id, skill_id, name, subcategory_id from snapshot
+"""
+
+CATALOG_STAGED_IMPORT = f"""
+with recursive {STABLE_IDS_CTE}
+select import_batch_id, source_id, skill_id, name from history
+where version_rank = (select max(version_rank) - 1 from versions)
+"""
+
+SKILL_ID_LINEAGE = f"""
+with recursive {STABLE_IDS_CTE}
+select skill_id, version, source_id, name,
+       coalesce(lag(name) over (partition by skill_id order by version_rank) <> name, false)
+           as name_changed
+from history
+"""
+
+CATALOG_HISTORY_REPLAY = f"""
+with recursive {STABLE_IDS_CTE}
+select source_id, skill_id,
+       min(released_at) as first_seen_at, max(released_at) as last_seen_at,
+       arg_min(name, version_rank) as first_name, arg_max(name, version_rank) as last_name,
+       count(*) as versions_seen
+from history group by source_id, skill_id
+"""
+
+UPSERT_ID_MAP = f"""
+with recursive {STABLE_IDS_CTE}
+select source_id, skill_id,
+       min(released_at) as first_seen_at, max(released_at) as last_seen_at,
+       arg_min(name, version_rank) as first_name, arg_max(name, version_rank) as last_name
+from history group by source_id, skill_id
+"""
+
+CATALOG_IMPORT_RESTART = f"""
+select import_batch_id, version_label, file_path, skill_count, attribution_count,
+       import_batch_id = (select max_by(import_batch_id, imported_at) from ({REGISTER_BATCH}))
+           as is_current,
+       previous_batch_id, imported_at
+from ({REGISTER_BATCH})
+"""
+
+PROMOTE_BATCH = f"""
+select import_batch_id, version_label, version_label = '2025.06' as is_current
+from ({REGISTER_BATCH})
+"""
+
+REFERENCE_SQL.update({
+    "merge_skills": MERGE_SKILLS,
+    "merge_synonyms": MERGE_SYNONYMS,
+    "merge_skill_sources": MERGE_SKILL_SOURCES,
+    "merge_capability_skills": MERGE_CAPABILITY_SKILLS,
+    "prune_dangling_edges": PRUNE_DANGLING_EDGES,
+    "check_relationship": CHECK_RELATIONSHIP,
+    "check_preferred_synonym": CHECK_PREFERRED_SYNONYM,
+    "publish_candidates": PUBLISH_CANDIDATES,
+    "depublish_candidates": DEPUBLISH_CANDIDATES,
+    "dedup_candidates": DEDUP_CANDIDATES,
+    "synonym_lookup": SYNONYM_LOOKUP,
+    "synonym_conflicts": SYNONYM_CONFLICTS,
+    "effective_tenant_visibility": EFFECTIVE_TENANT_VISIBILITY,
+    "current_snapshot": CURRENT_SNAPSHOT,
+    "catalog_staged_import": CATALOG_STAGED_IMPORT,
+    "skill_id_lineage": SKILL_ID_LINEAGE,
+    "catalog_history_replay": CATALOG_HISTORY_REPLAY,
+    "upsert_id_map": UPSERT_ID_MAP,
+    "catalog_import_restart": CATALOG_IMPORT_RESTART,
+    "promote_batch": PROMOTE_BATCH,
+    "catalog_change_report": DIFF_SUMMARY,
+    "taxonomy_build": TAXONOMY_BUILD,
+    "incremental_taxonomy_refresh": TAXONOMY_BUILD,
+})
