@@ -4,9 +4,7 @@ import datetime as dt
 import os
 import tempfile
 
-import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
 from taxonomist.schemas import CATALOG_MANIFESTS, CATALOG_RECORDS
 from taxonomist.sources.curated import read_curated_csv
@@ -72,4 +70,3 @@ def test_stream_ingest_quarantines_late_rows_once(spark):
     got = sorted((r.version, r.source_id) for r in ingested_batches(spark, sink).collect())
     assert got == [("v1", "x1"), ("v1", "x2"), ("v1", "x3"), ("v1", "x6"), ("v2", "x1")]
     assert sorted(r.id for r in quarantined_late(spark, sink).collect()) == ["x4", "x5"]
-    assert pd is not None and F is not None
