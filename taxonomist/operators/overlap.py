@@ -8,7 +8,8 @@ m - ceil(t * n) + 1 elements of each (n = set size, m = its non-null elements).
 Frequent elements (a hub skill in many capabilities) sit at the end of the order and
 rarely enter a prefix, so the self-join does not emit all pairs around a hub.
 Candidates are then verified exactly; a size-ratio filter drops pairs whose sizes
-alone rule them out. The threshold is exact rational arithmetic on integers: a
+alone rule them out. Small sets rank their elements with a window; large ones take a
+conservative approximate-percentile cut instead, so no set is sorted in one task. The threshold is exact rational arithmetic on integers: a
 rounded value of T thousandths passes when 2000 * shared >= (2T - 1) * union.
 """
 
@@ -33,6 +34,49 @@ def set_sizes(members: DataFrame) -> DataFrame:
                                          F.count("element").alias("m"))
 
 
+# Sets up to this size rank their elements exactly with a window; larger sets find
+# their prefix cut with an approximate percentile (a mergeable aggregate).
+EXACT_RANK_MAX = 10_000
+PERCENTILE_ACCURACY = 10_000
+
+
+def _global_key():
+    """Element order shared by all sets: rarest first, then a hash, then the text."""
+    return (F.col("f") * F.lit(1 << 31)
+            + F.xxhash64("element").bitwiseAND(F.lit(0x7FFFFFFF).cast("long")))
+
+
+def prefix_members(members: DataFrame, t_milli: int) -> DataFrame:
+    """The prefix elements of every set: set_id, element, n.
+
+    A set of size n with m non-null elements keeps its m - ceil(t n) + 1 first
+    elements in the global order. Sets larger than EXACT_RANK_MAX keep every element
+    whose key is at most an approximate percentile chosen high enough to include the
+    exact prefix; extra prefix elements only add candidates, which are verified.
+    """
+    sizes = set_sizes(members)
+    present = members.filter(F.col("element").isNotNull())
+    freq = present.groupBy("element").agg(F.count(F.lit(1)).alias("f"))
+    need = F.expr(f"(({2 * t_milli - 1}) * n + 1999) div 2000")
+    keyed = (present.join(sizes, "set_id").join(freq, "element")
+             .withColumn("key", _global_key())
+             .withColumn("plen", F.col("m") - need + 1)
+             .filter(F.col("plen") > 0))
+    small = keyed.filter(F.col("m") <= EXACT_RANK_MAX).withColumn(
+        "pos", F.row_number().over(Window.partitionBy("set_id").orderBy("key", "element")))
+    small_prefix = small.filter(F.col("pos") <= F.col("plen"))
+    # plen / m < 1 - t + 1 / m for every set, so this share covers the prefix of any
+    # set above EXACT_RANK_MAX, with room for the percentile's rank error.
+    t = (2 * t_milli - 1) / 2000
+    share = min(1.0, 1 - t + 1 / EXACT_RANK_MAX + 2 / PERCENTILE_ACCURACY)
+    large = keyed.filter(F.col("m") > EXACT_RANK_MAX)
+    cut = large.groupBy("set_id").agg(
+        F.percentile_approx("key", share, PERCENTILE_ACCURACY).alias("cut"))
+    large_prefix = large.join(cut, "set_id").filter(F.col("key") <= F.col("cut"))
+    cols = ["set_id", "element", "n"]
+    return small_prefix.select(*cols).unionByName(large_prefix.select(*cols))
+
+
 def similar_pairs(members: DataFrame, t_milli: int = 300) -> DataFrame:
     """Pairs a < b of sets with round_half_up(Jaccard, 3) >= t_milli / 1000.
 
@@ -41,15 +85,8 @@ def similar_pairs(members: DataFrame, t_milli: int = 300) -> DataFrame:
     the size but are never shared.
     Returns set_a, set_b, n_a, n_b, shared, jaccard_milli.
     """
-    sizes = set_sizes(members)
     present = members.filter(F.col("element").isNotNull())
-    freq = present.groupBy("element").agg(F.count(F.lit(1)).alias("f"))
-    # ceil(t * n) with t = (2T - 1) / 2000, in integers.
-    need = F.expr(f"(({2 * t_milli - 1}) * n + 1999) div 2000")
-    ranked = (present.join(sizes, "set_id").join(freq, "element")
-              .withColumn("pos", F.row_number().over(
-                  Window.partitionBy("set_id").orderBy("f", "element"))))
-    prefix = ranked.filter(F.col("pos") <= F.col("m") - need + 1).select("set_id", "element", "n")
+    prefix = prefix_members(members, t_milli)
     a, b = prefix.alias("a"), prefix.alias("b")
     cand = (a.join(b, (F.col("a.element") == F.col("b.element"))
                    & (F.col("a.set_id") < F.col("b.set_id")))

@@ -75,3 +75,19 @@ def test_minhash_bounds(spark):
     close = sum(abs(r.est_jaccard - len(set(sets[a]) & set(sets[b])) / len(set(sets[a]) | set(sets[b])))
                 <= 0.1 for (a, b), r in got.items())
     assert close >= 0.95 * len(got)
+
+
+def test_large_sets_use_percentile_cut(spark, monkeypatch):
+    import taxonomist.operators.overlap as ov
+    rng = random.Random(21)
+    universe = [f"k{i}" for i in range(300)]
+    sets = {}
+    for c in range(12):
+        core = rng.sample(universe, 60)
+        sets[f"big{c:02d}"] = core
+        sets[f"mix{c:02d}"] = list(dict.fromkeys(core[: rng.randint(15, 60)] + rng.sample(universe, 20)))
+    sets["tiny"] = ["k1", "k2"]
+    monkeypatch.setattr(ov, "EXACT_RANK_MAX", 40)
+    got = {(r.set_a, r.set_b): (r.shared, r.jaccard_milli)
+           for r in ov.similar_pairs(members_df(spark, sets)).collect()}
+    assert got == brute(sets)
