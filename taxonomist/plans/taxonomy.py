@@ -187,7 +187,7 @@ class Taxonomy:
 
     # -- published tables --------------------------------------------------
     def marts(self) -> dict[str, DataFrame]:
-        """The ten published tables in contract column order."""
+        """The ten published tables in their published column order."""
         frames = {
             "dim_skills": self.skills,
             "dim_skill_synonyms": self.synonyms,

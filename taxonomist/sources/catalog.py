@@ -29,7 +29,7 @@ def batch_id(version: Column | str, at: Column | str) -> Column:
 
 
 def batch_id_text(version: str, at) -> str:
-    """The same id computed on the driver for one known version and load time."""
+    """The same id computed in Python for one known version and load time."""
     return f"{BATCH_PREFIX}{version}_{at.strftime('%Y%m%d%H%M%S')}"
 
 
