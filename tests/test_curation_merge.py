@@ -52,3 +52,20 @@ def test_publish_and_depublish_candidates(spark):
     assert [(r.capability_id, r.skill_count, r.avg_weight) for r in pub] == [("d1", 3, Decimal("0.38"))]
     dep = [(r.capability_id, r.source) for r in cu.depublish_candidates(caps, links, prov).collect()]
     assert sorted(dep[:2]) == [("u1", "hr"), ("u1", "manual")] and dep[2] == ("u2", None)
+
+
+def test_visibility_latest_override_wins_and_ties_hide(spark):
+    from taxonomist.plans.lookups import effective_tenant_visibility
+    later = dt.datetime(2025, 6, 1)
+    skills = spark.createDataFrame([("s1", "published"), ("s2", "published"), ("s3", "draft")],
+                                   "skill_id string, lifecycle_state string")
+    ov = spark.createDataFrame(
+        [("t1", "skill", "s1", "hidden", T), ("t1", "skill", "s1", "enabled", later),
+         ("t1", "skill", "s2", "enabled", T), ("t1", "skill", "s2", "hidden", T),
+         ("t2", "skill", "s1", "retired", later), ("t2", "capability", "s2", "hidden", later)],
+        "tenant_id string, entity_kind string, entity_id string, visibility_state string, "
+        "updated_at timestamp")
+    got = {(r.tenant_id, r.skill_id): (r.visibility_state, r.overridden)
+           for r in effective_tenant_visibility(ov.select("tenant_id"), skills, ov).collect()}
+    assert got == {("t1", "s1"): ("enabled", True), ("t1", "s2"): ("hidden", True),
+                   ("t2", "s1"): ("enabled", False), ("t2", "s2"): ("enabled", False)}
