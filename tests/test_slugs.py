@@ -33,3 +33,20 @@ def test_family_and_fold(spark):
     folded = spark.createDataFrame([("  MiXed ",), (None,)], "s string").select(fold("s")).collect()
     assert [r[0] for r in folded] == ["mixed", None]
     assert spark.range(1).select(F.trim(F.lit("\tx "))).first()[0] == "\tx"
+
+
+def test_loader_slug_matches_python_rule_on_random_text(spark):
+    import random
+    import re
+    rng = random.Random(17)
+    alphabet = "abcXYZ019 -_.+#/éÉüßÆ&()'"
+    names = ["".join(rng.choice(alphabet) for _ in range(rng.randint(0, 14))) for _ in range(400)]
+
+    def rule(text):
+        text = text.replace("++", "-plus-plus").replace("#", "-sharp")
+        s = re.sub(r"[^a-z0-9]+", "-", text.lower()).strip("-")
+        return s or "unnamed"
+
+    df = spark.createDataFrame([(n,) for n in names], "name string")
+    got = {r.name: r.slug for r in df.select("name", slug_loader("name").alias("slug")).collect()}
+    assert all(got[n] == rule(n) for n in names)
