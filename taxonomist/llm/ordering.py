@@ -17,7 +17,8 @@ def with_running_totals(df: DataFrame, order: list[str], position: str,
     end in a unique column, so that the order is fixed and equal keys spread over tasks.
 
     The rows are range partitioned and stored with their partition number; one row per
-    partition then says what lies before it, and each partition counts on from there.
+    partition then says what lies before it, and each partition counts on from there. Range
+    partitioning reads `df` twice, so store it first if it is costly.
     """
     totals = totals or {}
     block = "_block"

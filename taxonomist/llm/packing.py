@@ -127,6 +127,6 @@ def pack_documents(documents: DataFrame, tokenizer: str, end_id: int,
     ids = token_ids(F.col("text"), tokenizer, end_id, documents.sparkSession)
     cuts = documents.select("doc_id", cut(ids, size).alias("pieces"))
     last = F.element_at("pieces", -1)
-    pieces = cuts.select("doc_id", F.explode("pieces").alias("piece"),
-                         (last["start"] + last["length"]).alias("doc_tokens"))
+    pieces = stored(cuts).select("doc_id", F.explode("pieces").alias("piece"),
+                                 (last["start"] + last["length"]).alias("doc_tokens"))
     return pack(pieces.select("doc_id", "piece.*", "doc_tokens"), ["doc_id", "start"], size)

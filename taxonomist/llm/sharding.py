@@ -23,7 +23,7 @@ def assign_shards(rows: DataFrame, shards: int, key: str = "doc_id", source: str
     twice, so `rows` should have only the columns that the assignment needs.
     """
     columns = F.struct(*(F.col(c) for c in rows.columns)).alias("row")
-    keyed = rows.select(columns, F.col(source).alias("source"), F.col(key).alias("key"),
+    keyed = stored(rows).select(columns, F.col(source).alias("source"), F.col(key).alias("key"),
                         F.xxhash64(F.lit(seed), F.col(key)).alias("shuffled"))
     ranked = stored(with_running_totals(keyed, ["source", "shuffled", "key"], "rank"))
     sizes = stored(ranked.groupBy(F.col("source").alias("of")).agg(

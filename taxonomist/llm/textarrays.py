@@ -76,40 +76,37 @@ def _powers(base: int, count: int) -> np.ndarray:
     return np.cumprod(out, dtype=np.uint64)
 
 
-def _segments(breaks: np.ndarray, starts: np.ndarray) -> Iterator[tuple[int, int]]:
-    """Parts of about SEGMENT_BYTES that split no word."""
-    begin, total = 0, len(breaks)
-    while begin < total:
-        end = begin + SEGMENT_BYTES
-        if end < total:
-            at = int(np.searchsorted(starts, end, "right"))
-            end = int(starts[at]) if at < len(starts) else total
-        yield begin, min(end, total)
-        begin = end
+def hash_spans(data: np.ndarray, keep: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """A hash of the kept bytes from each start up to the next one, or the end of the data.
+
+    The work goes on in parts of about SEGMENT_BYTES, cut at starts.
+    """
+    hashes = np.zeros(len(starts), np.uint64)
+    done = 0
+    while done < len(starts):
+        begin = int(starts[done])
+        until = int(np.searchsorted(starts, begin + SEGMENT_BYTES))
+        until = max(until, done + 1)
+        end = int(starts[until]) if until < len(starts) else len(data)
+        values = (data[begin:end].astype(np.uint64) + np.uint64(1)) * _powers(BASE, end - begin)
+        values[~keep[begin:end]] = 0
+        own = starts[done:until] - begin
+        hashes[done:until] = np.add.reduceat(values, own) * _powers(INVERSE, end - begin)[own]
+        done = until
+    return mix(hashes)
 
 
 def words(data: np.ndarray, bounds: np.ndarray) -> Words:
     """The words of the texts that `text_bytes` returned, in order."""
-    breaks = is_break(data)
-    first = ~breaks
-    first[1:] &= breaks[:-1]
+    inside = ~is_break(data)
+    first = inside.copy()
+    first[1:] &= ~inside[:-1]
     heads = bounds[:-1][bounds[:-1] < bounds[1:]]
-    first[heads] = ~breaks[heads]
+    first[heads] = inside[heads]
     starts = np.flatnonzero(first)
-    hashes, chars = np.zeros(len(starts), np.uint64), np.zeros(len(starts), np.int64)
-    done = 0
-    for begin, end in _segments(breaks, starts):
-        own = starts[done:np.searchsorted(starts, end)] - begin
-        if len(own):
-            part, gap = data[begin:end], breaks[begin:end]
-            values = (part.astype(np.uint64) + np.uint64(1)) * _powers(BASE, len(part))
-            values[gap] = 0
-            hashes[done:done + len(own)] = (np.add.reduceat(values, own)
-                                            * _powers(INVERSE, len(part))[own])
-            chars[done:done + len(own)] = np.add.reduceat(
-                ((part & 0xC0) != 0x80) & ~gap, own, dtype=np.int64)
-            done += len(own)
-    return Words(np.searchsorted(bounds, starts, "right") - 1, mix(hashes), chars)
+    chars = inside & ((data & 0xC0) != 0x80)
+    return Words(np.searchsorted(bounds, starts, "right") - 1, hash_spans(data, inside, starts),
+                 np.add.reduceat(chars, starts, dtype=np.int64) if len(starts) else starts)
 
 
 def windows(found: Words, size: int) -> tuple[np.ndarray, np.ndarray]:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
 from taxonomist.llm.ordering import with_running_totals
+from taxonomist.llm.storage import stored
 
 SCHEMA = "doc_id long, ids array<int>"
 OPTIONS = {
@@ -58,6 +59,6 @@ def token_index(tokens: DataFrame) -> DataFrame:
 
     Returns doc_id, start, n_tokens and ids_crc32 for the rows of `read_token_files`.
     """
-    counted = tokens.select("doc_id", digest("ids").alias("d")).select("doc_id", "d.*")
+    counted = stored(tokens.select("doc_id", digest("ids").alias("d")).select("doc_id", "d.*"))
     return with_running_totals(counted, ["doc_id"], "position", {"start": "n_tokens"}).select(
         "doc_id", "start", "n_tokens", "ids_crc32")

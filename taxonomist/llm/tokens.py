@@ -8,20 +8,39 @@ from array import array
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from taxonomist.llm.textarrays import blocks
+from taxonomist.llm.textarrays import blocks, hash_spans, is_break, text_bytes
 
-# White space together with the text up to the next white space. No token of the supported
-# vocabularies spans the start of such a piece, or the end of a run of letters before a
-# common punctuation mark, so pieces can be encoded one by one. Python counts the control
-# characters 28 to 31 as white space, the tokenizers don't.
-LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
-PIECES = re.compile(rf"\s?[{LETTERS}]+(?=[ \n.,!?:;]|$)|[^\S\x1c-\x1f]*(?:\S|[\x1c-\x1f])+"
-                    r"|[^\S\x1c-\x1f]+")
-REMEMBERED = 200_000
+REMEMBERED = 400_000
+PLAIN_WORD = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+")
+
+# How byte-level vocabularies write a byte: printable ones as they are, all others as the
+# characters from 256 on.
+PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+BYTE_LETTERS = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in PRINTABLE)}
+
+
+def piece_starts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Where texts can be cut without changing their ids.
+
+    No token of the supported vocabularies spans the start of white space, or the place between a letter and
+    a common punctuation mark. White space after a character like the no-break space is not a start, since both
+    belong together; the test for it also matches typographic quotes, which does no harm.
+    """
+    gap = is_break(data)
+    before = np.concatenate([[0, 0, 0], data])
+    third, second, last = before[:-3], before[1:-2], before[2:-1]
+    wide = ((second == 0xC2) & ((last == 0x85) | (last == 0xA0))
+            | (third == 0xE2) & ((second == 0x80) | (second == 0x81))
+            | (third == 0xE1) & (second == 0x9A) | (third == 0xE3) & (second == 0x80))
+    first = gap & ~wide
+    first[1:] &= ~gap[:-1]
+    letter = (last | 32 >= 97) & (last | 32 <= 122)
+    first |= letter & np.isin(data, np.frombuffer(b".,!?:;", np.uint8))
+    first[bounds[:-1][bounds[:-1] < bounds[1:]]] = True
+    return np.flatnonzero(first)
 
 
 class Encoder:
@@ -34,29 +53,56 @@ class Encoder:
     def __reduce__(self):
         return Encoder, (self.specification,)
 
-    def _learn(self, wanted: set[str]) -> None:
+    def _start(self) -> None:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task for each core
+        from tokenizers import Tokenizer
+        self.tokenizer = Tokenizer.from_str(self.specification)
+        self.tokenizer.encode_special_tokens = True
+        self.folds = '"Lowercase"' in self.specification
+
+    def _learn(self, pieces: dict[int, bytes]) -> None:
+        """Remember the ids of new pieces. A plain word needs no splitting: it goes straight to the model."""
         if self.tokenizer is None:
-            os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task for each core
-            from tokenizers import Tokenizer
-            self.tokenizer = Tokenizer.from_str(self.specification)
-            self.tokenizer.encode_special_tokens = True
+            self._start()
+        tokenize, keys, texts = self.tokenizer.model.tokenize, [], []
+        for key, piece in pieces.items():
+            text = piece.decode()
+            if PLAIN_WORD.fullmatch(text, text.startswith(" ")):
+                word = text.lstrip(" ").lower() if self.folds else text
+                word = word.replace(" ", chr(BYTE_LETTERS[32])) if text.isascii() else (
+                    word.encode().decode("latin-1").translate(BYTE_LETTERS))
+                self.recent[key] = array("I", [t.id for t in tokenize(word)]).tobytes()
+            else:
+                keys.append(key)
+                texts.append(text)
+        for key, found in zip(keys, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
+            self.recent[key] = array("I", found.ids).tobytes()
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Each text's number of ids, and the ids of all texts."""
+        data, bounds = text_bytes(texts)
+        starts = piece_starts(data, bounds)
+        keys, first, which = np.unique(hash_spans(data, np.ones(len(data), bool), starts),
+                                       return_index=True, return_inverse=True)
         if len(self.recent) > REMEMBERED:
             self.recent, self.older = {}, self.recent
-        new = wanted.difference(self.recent)
-        known = new.intersection(self.older)
-        self.recent.update((p, self.older[p]) for p in known)
-        new = list(new - known)
-        for i in range(0, len(new), 10_000):
-            part = new[i:i + 10_000]
-            for piece, found in zip(part, self.tokenizer.encode_batch_fast(
-                    part, add_special_tokens=False)):
-                self.recent[piece] = array("I", found.ids).tobytes()
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Each text's ids as 32-bit integers, one after the other."""
-        pieces = [PIECES.findall(t) for t in texts]
-        self._learn(set().union(*pieces))
-        return [b"".join(map(self.recent.__getitem__, p)) for p in pieces]
+        ends, new = np.append(starts[1:], len(data)), {}
+        keys = keys.tolist()
+        for i, key in enumerate(keys):
+            if key not in self.recent:
+                if key in self.older:
+                    self.recent[key] = self.older[key]
+                else:
+                    new[key] = data[starts[first[i]]:ends[first[i]]].tobytes()
+        self._learn(new)
+        ids = [self.recent[key] for key in keys]
+        size = np.array([len(x) // 4 for x in ids], np.int64)
+        at = (np.cumsum(size) - size)[which] if len(ids) else np.zeros(0, np.int64)
+        size = size[which] if len(ids) else at
+        done = np.cumsum(size)
+        chosen = np.arange(done[-1] if len(done) else 0) + np.repeat(at - (done - size), size)
+        before = np.concatenate([[0], done])[np.searchsorted(starts, bounds)]
+        return np.diff(before), np.frombuffer(b"".join(ids), np.int32)[chosen]
 
 
 def token_ids(text: Column, tokenizer_file: str, end_id: int, spark: SparkSession) -> Column:
@@ -70,11 +116,13 @@ def token_ids(text: Column, tokenizer_file: str, end_id: int, spark: SparkSessio
 
     @F.arrow_udf("array<int>")
     def encoded(texts: pa.Array) -> pa.Array:
-        out, end = [], array("I", [end_id]).tobytes()
+        counts, ids = [np.zeros(0, np.int64)], [np.zeros(0, np.int32)]
         for part in blocks(texts):
-            out += shared.value.encode(pc.fill_null(part, "").to_pylist())
-        bounds = np.cumsum([0, *(len(x) // 4 + 1 for x in out)]).astype(np.int32)
-        return pa.ListArray.from_arrays(pa.array(bounds), pa.array(
-            np.frombuffer(b"".join(x for ids in out for x in (ids, end)), np.int32)))
+            count, found = shared.value.encode(part)
+            counts.append(count + 1)
+            ids.append(np.insert(found, np.cumsum(count), end_id).astype(np.int32))
+        return pa.ListArray.from_arrays(
+            pa.array(np.concatenate([[0], np.cumsum(np.concatenate(counts))]).astype(np.int32)),
+            pa.array(np.concatenate(ids)))
 
     return encoded(text)
