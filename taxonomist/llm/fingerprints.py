@@ -2,8 +2,7 @@
 
 Each run of five words is hashed once. The hash's top bits choose one of BINS bins and
 each bin keeps its smallest hash. An empty bin takes the value of a filled bin that it
-draws by its own fixed pseudo-random priorities, so texts that fill the same bins draw
-alike. The fingerprint packs the lowest eight bits of every bin; unrelated texts agree in
+draws in its own fixed pseudo-random order, so texts that fill the same bins draw alike. The fingerprint packs the lowest eight bits of every bin; unrelated texts agree in
 1 of 256 bins by chance, which `likeness` corrects.
 """
 
@@ -16,6 +15,7 @@ from pyspark.sql import functions as F
 
 BIN_BITS = 7
 BINS = 1 << BIN_BITS
+TRIES = 4
 SHINGLE_WORDS = 5
 WORD_BREAKS = " \t\n\u000b\f\r"
 
@@ -36,19 +36,30 @@ def _first_of_bins(hashes: Column) -> Column:
 
 
 def _pack(filled: Column) -> Column:
-    """Two hexadecimal digits for each bin."""
+    """Two hexadecimal digits for each bin.
 
-    def drawn(number: Column) -> Column:
-        return F.array_min(F.transform(filled, lambda x: F.shiftleft(
-            F.hash(number, _bin(x)).cast("long"), 8).bitwiseOR(x.bitwiseAND(F.lit(255)))))
+    An empty bin takes the value of the first filled bin in its own sequence of TRIES bins. If all of
+    those are empty, it takes that of the filled bin with the least hash of both numbers.
+    """
 
     def digits(bins: Column) -> Column:
-        return F.array_join(F.transform(F.sequence(F.lit(0), F.lit(BINS - 1)), lambda number: _let(
-            F.array_position(bins, number.cast("long")), lambda at: F.lpad(F.hex(F.when(
-                at > 0, F.get(filled, (at - 1).cast("int"))).otherwise(drawn(number))
-                .bitwiseAND(F.lit(255))), 2, "0"))), "")
+        def held(number: Column) -> Column:
+            return _let(F.array_position(bins, number.cast("long")), lambda at: F.when(
+                at > 0, F.get(filled, (at - 1).cast("int")).bitwiseAND(F.lit(255))))
+
+        def drawn(number: Column) -> Column:
+            return F.array_min(F.transform(filled, lambda x: F.shiftleft(
+                F.hash(number, _bin(x)).cast("long"), 8).bitwiseOR(x.bitwiseAND(F.lit(255))))
+            ).bitwiseAND(F.lit(255))
+
+        def value(number: Column) -> Column:
+            tries = (held(F.pmod(F.hash(number, F.lit(i)), F.lit(BINS))) for i in range(TRIES))
+            return F.coalesce(held(number), *tries, drawn(number))
+
+        return F.array_join(F.transform(F.sequence(F.lit(0), F.lit(BINS - 1)), lambda number: F.substring(
+            F.hex(value(number) + 256), F.lit(2), F.lit(2))), "")
 
-    return _let(F.transform(filled, _bin), digits)
+    return _let(F.transform(filled, lambda x: _bin(x)), digits)
 
 
 def fingerprint(text: Column) -> Column:
@@ -61,7 +72,7 @@ def fingerprint(text: Column) -> Column:
     words = F.split(trimmed, r"[\x20\x09-\x0D]+")
     hashes = _let(words, lambda w: F.transform(
         F.sequence(F.lit(1), F.greatest(F.size(w) - (SHINGLE_WORDS - 1), F.lit(1))),
-        lambda i: F.xxhash64(F.slice(w, i, SHINGLE_WORDS))))
+        lambda i: F.xxhash64(*(F.get(w, i + (j - 1)) for j in range(SHINGLE_WORDS)))))
     return F.when(trimmed == "", "").otherwise(_let(_first_of_bins(hashes), _pack))
 
 

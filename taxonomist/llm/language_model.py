@@ -48,17 +48,21 @@ def grams(data: np.ndarray, bounds: np.ndarray):
     lengths = np.diff(bounds) + 1
     ends = np.cumsum(lengths)
     row = np.repeat(np.arange(len(lengths), dtype=np.int32), lengths)
-    framed = np.full(len(row), EDGE, np.uint8)
     inside = np.ones(len(row), bool)
     inside[ends - 1] = False
-    framed[inside] = data
+    framed = np.full(DEPTH + len(row), EDGE, np.uint8)
+    framed[DEPTH:][inside] = data
     for begin in range(0, len(row), SEGMENT):
         here = row[begin:begin + SEGMENT]
-        place = np.arange(begin, begin + len(here)) - (ends - lengths)[here]
         code = np.zeros(len(here), np.uint64)
-        for back in range(DEPTH, -1, -1):
-            older = framed[np.maximum(np.arange(begin, begin + len(here)) - back, 0)]
-            code = (code << np.uint64(8)) | np.where(place >= back, older, EDGE).astype(np.uint64)
+        for at in range(begin, begin + DEPTH + 1):
+            code <<= np.uint64(8)
+            code |= framed[at:at + len(here)]
+        # What lies before the start of a text belongs to another one.
+        first = ends - lengths - begin
+        for place in range(DEPTH):
+            own = first[(first + place >= 0) & (first + place < len(here))] + place
+            code[own] |= np.uint64((1 << 8 * (DEPTH + 1)) - (1 << 8 * (place + 1)))
         yield here, code
 
 
@@ -194,13 +198,13 @@ def log_probability(codes: np.ndarray, model: Model) -> np.ndarray:
 class Scorer:
     """Scores codes and remembers the results, of which a corpus has few different ones."""
 
-    def __init__(self, bits: int = 20):
+    def __init__(self, bits: int = 22):
         self.codes = np.full(1 << bits, np.iinfo(np.uint64).max)
-        self.values, self.mask = np.zeros(1 << bits), np.uint64((1 << bits) - 1)
+        self.values, self.mask = np.zeros(1 << bits, np.float32), np.uint64((1 << bits) - 1)
 
     def __call__(self, codes: np.ndarray, model: Model) -> np.ndarray:
         at = (mix(codes) & self.mask).astype(np.int64)
-        out = self.values[at]
+        out = self.values[at].astype(float)
         new = np.flatnonzero(self.codes[at] != codes)
         distinct, where = np.unique(codes[new], return_inverse=True)
         found = log_probability(distinct, model)

@@ -19,7 +19,8 @@ from taxonomist.llm.textarrays import blocks, lower_ascii, mix, text_bytes, word
 
 FEATURE_BITS = 17
 TRAINING_ROWS = 20_000  # about as many labelled documents fit the regression
-ROUNDS = 120
+ROUNDS = 150
+STEP = 0.5
 PENALTY = 2e-5
 
 
@@ -76,7 +77,7 @@ def fit(rows: list[np.ndarray], good: np.ndarray) -> np.ndarray:
         slope = np.append(np.bincount(feature, error[row], len(weights) - 1), error.sum()) / len(rows)
         slope[:-1] += PENALTY * weights[:-1]
         squares += slope ** 2
-        weights -= 0.1 * slope / np.sqrt(squares)
+        weights -= STEP * slope / np.sqrt(squares)
     return weights
 
 
