@@ -20,6 +20,7 @@ from taxonomist.llm.textarrays import blocks, lower_ascii, mix, text_bytes, word
 
 DEPTH = 5
 SLOT_BITS = 23
+REMEMBERED_BITS = 22
 SEGMENT = 1 << 20
 FREQUENT_WORDS = 300_000
 EDGE = 255  # stands before and after a text; no UTF-8 text contains it
@@ -29,10 +30,12 @@ GRAM, WORD = 0, 1
 class Model(NamedTuple):
     """What the tasks need to score texts.
 
-    check, one, stop: by slot, a check number, the estimate of a one, and the context's weight against
-    its longer contexts. frequent, counts: hashes of the most frequent words, sorted, and their counts.
+    slot, check, one, stop: for each filled slot its number, a check number, the estimate of a one, and the
+    context's weight against its longer contexts. frequent, counts: hashes of the most frequent words,
+    sorted, and their counts.
     """
 
+    slot: np.ndarray
     check: np.ndarray
     one: np.ndarray
     stop: np.ndarray
@@ -144,8 +147,8 @@ def place(node: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
             (hashes >> np.uint64(48)).astype(np.uint16))
 
 
-def context_table(levels: list[DataFrame]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Checks, estimates and weights by slot. Of the nodes that share a slot, the most frequent stays."""
+def context_table(levels: list[DataFrame]) -> list[np.ndarray]:
+    """Slots, checks, estimates and weights. Of the nodes that share a slot, the most frequent stays."""
 
     def placed(depth: int):
         def run(batches):
@@ -166,50 +169,62 @@ def context_table(levels: list[DataFrame]) -> tuple[np.ndarray, np.ndarray, np.n
         nodes = part if nodes is None else nodes.unionByName(part)
     best = nodes.groupBy("slot").agg(F.max(F.struct("n", "check", "one", "stop")).alias("best"))
     rows = best.select("slot", "best.check", "best.one", "best.stop").toArrow()
-    slot = np.asarray(rows["slot"])
-    out = (np.zeros(1 << SLOT_BITS, np.uint16), np.full(1 << SLOT_BITS, np.nan, np.float32),
-           np.zeros(1 << SLOT_BITS, np.float32))
-    for column, name in zip(out, ("check", "one", "stop")):
-        column[slot] = np.asarray(rows[name])
-    return out
-
-
-def log_probability(codes: np.ndarray, model: Model) -> np.ndarray:
-    """log10 of the probability of each code's lowest byte after the others.
-
-    A context that the corpus lacks has no estimate; the next shorter one then stands alone.
-    """
-    total = np.zeros(len(codes))
-    symbol = (codes & np.uint64(255)) | np.uint64(256)
-    for bit in range(8):
-        node = (codes & ~np.uint64(255)) | (symbol >> np.uint64(8 - bit))
-        one = np.full(len(codes), np.nan)
-        for depth in range(DEPTH, -1, -1):
-            slot, check = place(node & np.uint64((1 << 8 * (depth + 1)) - 1), depth)
-            own = np.where(model.check[slot] == check, model.one[slot], np.nan)
-            stop = np.where(np.isnan(one), 1, model.stop[slot])
-            one = np.where(np.isnan(own), one, stop * own + (1 - stop) * np.nan_to_num(one))
-        one = np.where(np.isnan(one), 0.5, one)
-        is_one = ((symbol >> np.uint64(7 - bit)) & np.uint64(1)).astype(bool)
-        total += np.log10(np.where(is_one, one, 1 - one))
-    return total
+    kinds = {"slot": np.int32, "check": np.uint16, "one": np.float32, "stop": np.float32}
+    return [np.asarray(rows[name]).astype(kind) for name, kind in kinds.items()]
 
 
 class Scorer:
-    """Scores codes and remembers the results, of which a corpus has few different ones."""
+    """Scores codes and remembers the results, of which a corpus has few different ones.
 
-    def __init__(self, bits: int = 22):
-        self.codes = np.full(1 << bits, np.iinfo(np.uint64).max)
-        self.values, self.mask = np.zeros(1 << bits, np.float32), np.uint64((1 << bits) - 1)
+    Only the filled slots are sent to a worker, which then lays out the whole table.
+    """
 
-    def __call__(self, codes: np.ndarray, model: Model) -> np.ndarray:
-        at = (mix(codes) & self.mask).astype(np.int64)
+    def __init__(self, model: Model):
+        self.model, self.table = model, None
+
+    def __reduce__(self):
+        return Scorer, (self.model,)
+
+    def _start(self) -> None:
+        self.table = (np.zeros(1 << SLOT_BITS, np.uint16), np.full(1 << SLOT_BITS, np.nan, np.float32),
+                      np.zeros(1 << SLOT_BITS, np.float32))
+        for column, filled in zip(self.table, self.model[1:4]):
+            column[self.model.slot] = filled
+        self.codes = np.full(1 << REMEMBERED_BITS, np.iinfo(np.uint64).max)
+        self.values = np.zeros(1 << REMEMBERED_BITS, np.float32)
+
+    def log_probability(self, codes: np.ndarray) -> np.ndarray:
+        """log10 of the probability of each code's lowest byte after the others.
+
+        A context that the corpus lacks has no estimate; the next shorter one then stands alone.
+        """
+        checks, ones, stops = self.table
+        total = np.zeros(len(codes))
+        symbol = (codes & np.uint64(255)) | np.uint64(256)
+        for bit in range(8):
+            node = (codes & ~np.uint64(255)) | (symbol >> np.uint64(8 - bit))
+            one = np.full(len(codes), np.nan)  # from the longest context to the shortest
+            for depth in range(DEPTH, -1, -1):
+                slot, check = place(node & np.uint64((1 << 8 * (depth + 1)) - 1), depth)
+                own = np.where(checks[slot] == check, ones[slot], np.nan)
+                stop = np.where(np.isnan(one), 1, stops[slot])
+                one = np.where(np.isnan(own), one, stop * own + (1 - stop) * np.nan_to_num(one))
+            one = np.where(np.isnan(one), 0.5, one)
+            is_one = ((symbol >> np.uint64(7 - bit)) & np.uint64(1)).astype(bool)
+            total += np.log10(np.where(is_one, one, 1 - one))
+        return total
+
+    def __call__(self, codes: np.ndarray) -> np.ndarray:
+        if self.table is None:
+            self._start()
+        mask = np.uint64((1 << REMEMBERED_BITS) - 1)
+        at = (mix(codes) & mask).astype(np.int64)
         out = self.values[at].astype(float)
         new = np.flatnonzero(self.codes[at] != codes)
         distinct, where = np.unique(codes[new], return_inverse=True)
-        found = log_probability(distinct, model)
+        found = self.log_probability(distinct)
         out[new] = found[where]
-        at = (mix(distinct) & self.mask).astype(np.int64)
+        at = (mix(distinct) & mask).astype(np.int64)
         self.codes[at] = distinct
         self.values[at] = found  # of two codes for one place, numpy keeps the last in both
         return out
@@ -232,7 +247,7 @@ def train(texts: DataFrame) -> LanguageModel:
     """
     counts = stored(count_corpus(texts))
     count = texts.count()
-    check, one, stop = context_table(weigh_contexts(counts.filter(F.col("kind") == GRAM)))
+    table = context_table(weigh_contexts(counts.filter(F.col("kind") == GRAM)))
     by_word = counts.filter(F.col("kind") == WORD).select("key", "n")
     size = F.floor(F.log2("n"))
     sizes = by_word.groupBy(size.alias("size")).agg(
@@ -247,7 +262,7 @@ def train(texts: DataFrame) -> LanguageModel:
     keys = np.asarray(rows["key"]).astype(np.int64)
     order = np.argsort(keys)
     return LanguageModel(
-        Model(check, one, stop, keys[order], np.asarray(rows["n"]).astype(np.int64)[order]), by_word,
+        Model(*table, keys[order], np.asarray(rows["n"]).astype(np.int64)[order]), by_word,
         count, sum(r.n for r in sizes) + count, sum(r.words for r in sizes) + bool(count))
 
 
@@ -262,18 +277,19 @@ def score(documents: DataFrame, trained: LanguageModel, key: str = "doc_id",
     only rare ones are joined with the counts.
     """
     spark: SparkSession = documents.sparkSession
-    shared = spark.sparkContext.broadcast((trained.model, Scorer()))
+    shared = spark.sparkContext.broadcast(Scorer(trained.model))
 
     @F.arrow_udf("n_bytes long, score double, n_words long, n_known long, logs double, rare array<long>")
     def scored(texts: pa.Array) -> pa.Array:
-        model, scorer = shared.value
+        scorer = shared.value
+        model = scorer.model
         out = []
         for part in blocks(texts):
             data, bounds = text_bytes(part)
             data, rows = lower_ascii(data), len(part)
             total = np.zeros(rows)
             for row, codes in grams(data, bounds):
-                total += np.bincount(row, scorer(codes, model), rows)
+                total += np.bincount(row, scorer(codes), rows)
             found = words(data, bounds)
             hashes = found.hash.view(np.int64)
             at = np.minimum(np.searchsorted(model.frequent, hashes), max(len(model.frequent) - 1, 0))
