@@ -20,7 +20,8 @@ def parse_document(payload: Column | str) -> Column:
 def is_json_object(payload: Column | str) -> Column:
     """True when the text parses as JSON and its top-level value is an object."""
     col = F.col(payload) if isinstance(payload, str) else payload
-    return F.try_parse_json(col).isNotNull() & F.ltrim(col).startswith("{")
+    kind = F.schema_of_variant(F.try_parse_json(col))
+    return F.coalesce(kind.startswith("OBJECT"), F.lit(False))
 
 
 def string_items(doc: Column | str, field: str) -> Column:

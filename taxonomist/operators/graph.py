@@ -7,10 +7,6 @@ a lost executor only repeats the current round.
 
 from __future__ import annotations
 
-import heapq
-from decimal import ROUND_HALF_UP, Decimal
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -56,88 +52,18 @@ def resolve_chains(edges: DataFrame) -> DataFrame:
             return done
 
 
-# Largest edge list searched per source with a broadcast adjacency list; beyond it
-# the closure runs as distributed iterations.
-LOCAL_SEARCH_MAX_EDGES = 2_000_000
-_PRODUCT_SCALE = Decimal(1).scaleb(-18)
-
-CLOSURE_SCHEMA = "src string, dst string, best decimal(38,18), depth int"
-
-
 def weighted_closure(edges: DataFrame) -> DataFrame:
     """All pairs (src, dst), src != dst, joined by a directed path.
 
-    edges: src, dst, w with w in [0, 1] (decimal). depth is the fewest edges; best is
-    the largest product of weights along any path (rounded to 18 places after each
-    step), which is attained on a simple path because weights never exceed 1.
-    Repeated edges count once with their largest weight.
-
-    When the deduplicated edge list has at most LOCAL_SEARCH_MAX_EDGES rows it is
-    broadcast and every source is searched independently in parallel tasks
-    (breadth-first for depth, Dijkstra on the product for strength); otherwise the
-    closure is computed by distributed semi-naive iteration.
-    """
-    edges = cut_lineage(edges.filter(F.col("src") != F.col("dst"))
-                        .groupBy("src", "dst").agg(F.max("w").alias("w")))
-    if edges.limit(LOCAL_SEARCH_MAX_EDGES + 1).count() <= LOCAL_SEARCH_MAX_EDGES:
-        return closure_by_search(edges)
-    return closure_by_iteration(edges)
-
-
-def _search_from(source, adjacency):
-    depth = {source: 0}
-    frontier = [source]
-    while frontier:
-        nxt = []
-        for u in frontier:
-            for v, _ in adjacency.get(u, ()):
-                if v not in depth:
-                    depth[v] = depth[u] + 1
-                    nxt.append(v)
-        frontier = nxt
-    best = {source: Decimal(1)}
-    heap = [(Decimal(-1), source)]
-    done = set()
-    while heap:
-        neg, u = heapq.heappop(heap)
-        if u in done:
-            continue
-        done.add(u)
-        for v, w in adjacency.get(u, ()):
-            p = (-neg * w).quantize(_PRODUCT_SCALE, rounding=ROUND_HALF_UP)
-            if v not in best or p > best[v]:
-                best[v] = p
-                heapq.heappush(heap, (-p, v))
-    return [(source, v, best[v], d) for v, d in depth.items() if v != source]
-
-
-def closure_by_search(edges: DataFrame) -> DataFrame:
-    """Closure by one graph search per source over a broadcast adjacency list."""
-    spark = edges.sparkSession
-    adjacency: dict[str, list] = {}
-    for r in edges.toLocalIterator():
-        adjacency.setdefault(r.src, []).append((r.dst, r.w))
-    shared = spark.sparkContext.broadcast(adjacency)
-
-    def search(batches):
-        adj = shared.value
-        for batch in batches:
-            rows = [row for s in batch["src"].tolist() for row in _search_from(s, adj)]
-            yield pd.DataFrame(rows, columns=["src", "dst", "best", "depth"])
-
-    sources = edges.select("src").distinct()
-    return sources.mapInPandas(search, CLOSURE_SCHEMA)
-
-
-def closure_by_iteration(edges: DataFrame) -> DataFrame:
-    """All pairs (src, dst), src != dst, joined by a directed path.
-
     edges: src, dst, w with w in [0, 1] (decimal). depth is the fewest edges; best is
     the largest product of weights along any path, which is attained on a simple path
-    because weights never exceed 1. Semi-naive iteration: only the pairs that
+    because weights never exceed 1; repeated edges count once, with the largest weight, and
+    products are rounded to 18 places after each step. Semi-naive iteration: only the pairs that
     improved in the last round are extended by one edge, the extensions are reduced
     per pair before they meet the state, and only improving pairs are written back.
     """
+    edges = cut_lineage(edges.filter(F.col("src") != F.col("dst"))
+                        .groupBy("src", "dst").agg(F.max("w").alias("w")))
     state = cut_lineage(edges.select("src", "dst", F.col("w").cast("decimal(38,18)").alias("best"),
                                      F.lit(1).alias("depth")))
     delta = state

@@ -8,9 +8,8 @@ m - ceil(t * n) + 1 elements of each (n = set size, m = its non-null elements).
 Frequent elements (a hub skill in many capabilities) sit at the end of the order and
 rarely enter a prefix, so the self-join does not emit all pairs around a hub.
 Candidates are then verified exactly; a size-ratio filter drops pairs whose sizes
-alone rule them out. Small sets rank their elements with a window; large ones take a
-conservative approximate-percentile cut instead, so no set is sorted in one task. The threshold is exact rational arithmetic on integers: a
-rounded value of T thousandths passes when 2000 * shared >= (2T - 1) * union.
+alone rule them out. Elements are ranked in blocks, so no set is sorted in one task. The
+threshold is exact rational arithmetic on integers: a rounded value of T thousandths passes when 2000 * shared >= (2T - 1) * union.
 """
 
 from __future__ import annotations
@@ -34,10 +33,8 @@ def set_sizes(members: DataFrame) -> DataFrame:
                                          F.count("element").alias("m"))
 
 
-# Sets up to this size rank their elements exactly with a window; larger sets find
-# their prefix cut with an approximate percentile (a mergeable aggregate).
-EXACT_RANK_MAX = 10_000
-PERCENTILE_ACCURACY = 10_000
+# Elements whose keys differ only in this many low bits are ranked together.
+BLOCK_BITS = 21
 
 
 def _global_key():
@@ -49,10 +46,9 @@ def _global_key():
 def prefix_members(members: DataFrame, t_milli: int) -> DataFrame:
     """The prefix elements of every set: set_id, element, n.
 
-    A set of size n with m non-null elements keeps its m - ceil(t n) + 1 first
-    elements in the global order. Sets larger than EXACT_RANK_MAX keep every element
-    whose key is at most an approximate percentile chosen high enough to include the
-    exact prefix; extra prefix elements only add candidates, which are verified.
+    A set of size n with m non-null elements keeps its m - ceil(t n) + 1 first elements in the
+    global order. Elements are ranked in blocks of neighbouring keys: counts per block say how
+    many come before it, and only blocks that reach into the prefix are sorted.
     """
     sizes = set_sizes(members)
     present = members.filter(F.col("element").isNotNull())
@@ -60,21 +56,17 @@ def prefix_members(members: DataFrame, t_milli: int) -> DataFrame:
     need = F.expr(f"(({2 * t_milli - 1}) * n + 1999) div 2000")
     keyed = (present.join(sizes, "set_id").join(freq, "element")
              .withColumn("key", _global_key())
+             .withColumn("block", F.shiftright("key", BLOCK_BITS))
              .withColumn("plen", F.col("m") - need + 1)
              .filter(F.col("plen") > 0))
-    small = keyed.filter(F.col("m") <= EXACT_RANK_MAX).withColumn(
-        "pos", F.row_number().over(Window.partitionBy("set_id").orderBy("key", "element")))
-    small_prefix = small.filter(F.col("pos") <= F.col("plen"))
-    # plen / m < 1 - t + 1 / m for every set, so this share covers the prefix of any
-    # set above EXACT_RANK_MAX, with room for the percentile's rank error.
-    t = (2 * t_milli - 1) / 2000
-    share = min(1.0, 1 - t + 1 / EXACT_RANK_MAX + 2 / PERCENTILE_ACCURACY)
-    large = keyed.filter(F.col("m") > EXACT_RANK_MAX)
-    cut = large.groupBy("set_id").agg(
-        F.percentile_approx("key", share, PERCENTILE_ACCURACY).alias("cut"))
-    large_prefix = large.join(cut, "set_id").filter(F.col("key") <= F.col("cut"))
-    cols = ["set_id", "element", "n"]
-    return small_prefix.select(*cols).unionByName(large_prefix.select(*cols))
+    earlier = Window.partitionBy("set_id").orderBy("block").rowsBetween(
+        Window.unboundedPreceding, -1)
+    blocks = (keyed.groupBy("set_id", "block", "plen").agg(F.count(F.lit(1)).alias("size"))
+              .withColumn("before", F.coalesce(F.sum("size").over(earlier), F.lit(0)))
+              .filter(F.col("before") < F.col("plen")).select("set_id", "block", "before"))
+    rank = F.row_number().over(Window.partitionBy("set_id", "block").orderBy("key", "element"))
+    return (keyed.join(blocks, ["set_id", "block"]).withColumn("rank", F.col("before") + rank)
+            .filter(F.col("rank") <= F.col("plen")).select("set_id", "element", "n"))
 
 
 def similar_pairs(members: DataFrame, t_milli: int = 300) -> DataFrame:
@@ -113,21 +105,3 @@ def verify_pairs(cand: DataFrame, present: DataFrame, t_milli: int) -> DataFrame
     return (scored.filter(_passes(F.col("shared"), union, t_milli))
             .withColumn("jaccard_milli", F.expr(
                 "(2000 * shared + (n_a + n_b - shared)) div (2 * (n_a + n_b - shared))")))
-
-
-def all_pairs_bruteforce(members: DataFrame, t_milli: int = 300) -> DataFrame:
-    """The same result by a plain self-join on the element; for tests on small data."""
-    sizes = set_sizes(members)
-    present = members.filter(F.col("element").isNotNull())
-    a, b = present.alias("a"), present.alias("b")
-    shared = (a.join(b, (F.col("a.element") == F.col("b.element"))
-                     & (F.col("a.set_id") < F.col("b.set_id")))
-              .groupBy(F.col("a.set_id").alias("set_a"), F.col("b.set_id").alias("set_b"))
-              .agg(F.count(F.lit(1)).alias("shared")))
-    sa = sizes.select(F.col("set_id").alias("set_a"), F.col("n").alias("n_a"))
-    sb = sizes.select(F.col("set_id").alias("set_b"), F.col("n").alias("n_b"))
-    scored = shared.join(sa, "set_a").join(sb, "set_b")
-    union = F.col("n_a") + F.col("n_b") - F.col("shared")
-    return (scored.filter(_passes(F.col("shared"), union, t_milli))
-            .withColumn("jaccard_milli", F.expr(
-                "(2000 * shared + (n_a + n_b - shared)) div (2 * (n_a + n_b - shared))")))

@@ -181,7 +181,8 @@ class QualityGateFailed(RuntimeError):
 
 
 def enforce_gate(report: DataFrame) -> None:
-    failed = report.filter(~F.col("passed")).limit(50).collect()
+    """Raise an error that names every failed rule."""
+    failed = report.filter(~F.col("passed")).collect()
     if failed:
         raise QualityGateFailed("; ".join(f"{r.table_name}.{r.column_name} {r.rule}: {r.failures}"
                                           for r in failed))

@@ -386,8 +386,7 @@ def flatten_catalog(spark, base_dir, version: str | None = None):
         (F.col("version") == F.lit(v.version)) & (F.col("file_name") == F.lit(v.file_name))))
     valid = rows.filter(F.col("id").isNotNull() & F.col("name").isNotNull())
     bid = cat.batch_id_text(v.version, v.released_at)
-    return cat.flatten_catalog(valid, bid, F.lit(v.released_at)).drop("skill_id").withColumn(
-        "skill_id", F.lit(None).cast("string"))
+    return cat.flatten_catalog(valid, bid, F.lit(v.released_at)).drop("skill_id")
 
 
 def extract_attributions(spark, base_dir):
@@ -397,8 +396,9 @@ def extract_attributions(spark, base_dir):
 # -- data-quality checks -------------------------------------------------------
 
 def check_not_null(spark, base_dir):
-    rows = cat.unique_records(_inputs(spark, base_dir).catalog_records)
-    return qc.check_not_null(rows, ["id", "name"]).select("version", "record_pos", "column_name")
+    records = _inputs(spark, base_dir).catalog_records.filter("id is null or name is null")
+    return qc.check_not_null(cat.unique_records(records), ["id", "name"]).select(
+        "version", "record_pos", "column_name")
 
 
 def check_unique(spark, base_dir):
@@ -544,6 +544,13 @@ def taxonomy_quality_gate(spark, base_dir):
     return pb.quality_gate(marts, f"{root}/_quality_gate")
 
 
+def enforce_taxonomy_quality(spark, base_dir):
+    """Build the tables and write the report of the gate; then raise an error if a rule fails."""
+    report = taxonomy_quality_gate(spark, base_dir)
+    pb.enforce_gate(report)
+    return report
+
+
 def incremental_taxonomy_refresh(spark, base_dir):
     i = _inputs(spark, base_dir)
     order = release_order(i.catalog_manifests)

@@ -68,12 +68,12 @@ def reuse(df):
     """Materialise a DataFrame that several branches of a job read.
 
     With a checkpoint folder this is a reliable checkpoint (written to shared
-    storage, so it survives lost executors, and the plans that read it stay short);
-    on a cluster without one the DataFrame is returned unchanged and recomputed per use.
+    storage, so it survives lost executors, and the plans that read it stay short).
+    On a cluster the folder must be configured, since executors need shared storage.
     """
-    if ensure_checkpoint_dir(df.sparkSession):
-        return checkpointed(df)
-    return df
+    if not ensure_checkpoint_dir(df.sparkSession):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+    return checkpointed(df)
 
 
 def checkpointed(df):

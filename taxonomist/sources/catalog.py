@@ -11,6 +11,8 @@ rules below decide which records an import keeps:
 
 from __future__ import annotations
 
+from datetime import timezone
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, StringType, StructField, StructType
@@ -29,8 +31,11 @@ def batch_id(version: Column | str, at: Column | str) -> Column:
 
 
 def batch_id_text(version: str, at) -> str:
-    """The same id computed in Python for one known version and load time."""
-    return f"{BATCH_PREFIX}{version}_{at.strftime('%Y%m%d%H%M%S')}"
+    """The same id computed in Python for one known version and load time.
+
+    Spark returns timestamps without a zone, in the local time of the driver's machine.
+    """
+    return f"{BATCH_PREFIX}{version}_{at.astimezone(timezone.utc).strftime('%Y%m%d%H%M%S')}"
 
 
 def catalog_versions(manifests: DataFrame) -> DataFrame:

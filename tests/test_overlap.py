@@ -77,7 +77,7 @@ def test_minhash_bounds(spark):
     assert close >= 0.95 * len(got)
 
 
-def test_large_sets_use_percentile_cut(spark, monkeypatch):
+def test_rank_in_small_blocks(spark, monkeypatch):
     import taxonomist.operators.overlap as ov
     rng = random.Random(21)
     universe = [f"k{i}" for i in range(300)]
@@ -87,7 +87,7 @@ def test_large_sets_use_percentile_cut(spark, monkeypatch):
         sets[f"big{c:02d}"] = core
         sets[f"mix{c:02d}"] = list(dict.fromkeys(core[: rng.randint(15, 60)] + rng.sample(universe, 20)))
     sets["tiny"] = ["k1", "k2"]
-    monkeypatch.setattr(ov, "EXACT_RANK_MAX", 40)
+    monkeypatch.setattr(ov, "BLOCK_BITS", 28)
     got = {(r.set_a, r.set_b): (r.shared, r.jaccard_milli)
            for r in ov.similar_pairs(members_df(spark, sets)).collect()}
     assert got == brute(sets)
