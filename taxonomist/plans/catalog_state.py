@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from taxonomist.operators.stable_ids import history_ids
+from taxonomist.session import reuse
 from taxonomist.sources.catalog import batch_id, catalog_versions, kept_records, record_fields
 
 
@@ -52,9 +53,13 @@ def versioned_kept(records: DataFrame, manifests: DataFrame) -> DataFrame:
 
 
 def history_with_ids(records: DataFrame, manifests: DataFrame) -> DataFrame:
-    """Kept records of every version with their stable skill_id and source_id."""
+    """Kept records of every version with their stable skill_id and source_id.
+
+    Ids are allocated once, from a stored table of names and positions. The records themselves
+    stay a plain scan, so each use of the result reads only the columns and versions it needs.
+    """
     kept = versioned_kept(records, manifests)
-    ids = history_ids(kept.select("id", "name", "version_rank", "record_pos"))
+    ids = reuse(history_ids(reuse(kept.select("id", "name", "version_rank", "record_pos"))))
     return (kept.join(ids.select("source_id", "skill_id"), kept["id"] == ids["source_id"])
             .drop(ids["source_id"]).withColumn("source_id", F.col("id")))
 

@@ -16,7 +16,6 @@ from taxonomist.plans import merge as mg
 from taxonomist.plans import staging as st
 from taxonomist.plans.catalog_state import snapshot_of
 from taxonomist.schemas import MART_COLUMNS
-from taxonomist.session import reuse
 from taxonomist.sources.tables import Inputs
 
 
@@ -36,8 +35,7 @@ class Taxonomy:
     def snapshot(self) -> DataFrame:
         if self._snapshot is not None:
             return self._snapshot
-        # Six staging branches read the snapshot; compute the catalog history once.
-        return reuse(snapshot_of(self.inputs.catalog_records, self.inputs.catalog_manifests))
+        return snapshot_of(self.inputs.catalog_records, self.inputs.catalog_manifests)
 
     # -- curated -----------------------------------------------------------
     @cached_property

@@ -32,6 +32,7 @@ def build_session(master: str | None = None, app_name: str = "taxonomist",
                   extra: dict[str, str] | None = None) -> SparkSession:
     """Create (or reuse) a session with the library defaults and the web UI off."""
     builder = (SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
+               .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
                .config("spark.ui.showConsoleProgress", "false"))
     if master:
         builder = builder.master(master)
