@@ -122,10 +122,8 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
 def document_language_model(spark: SparkSession, folder: str) -> DataFrame:
     """The log probability of every document under a model of four of five documents."""
     documents = table(spark, folder, "documents")
-    trained = language_model.train(documents.filter(fold() != 1).select("text"))
-    return language_model.score(documents, trained).select(
-        "doc_id", (fold() == 1).alias("held_out"), "n_tokens", "n_known",
-        F.lit(trained.tokens).cast("long").alias("train_tokens"), "base_score", "score",
+    return language_model.score(documents, fold() != 1).select(
+        "doc_id", (fold() == 1).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score",
         (-F.col("score") * F.log2(F.lit(10.0)) / (F.col("n_bytes") + 1)).alias("bits_per_byte"))
 
 

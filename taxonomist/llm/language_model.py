@@ -4,6 +4,10 @@ Each byte is eight binary decisions. For every context of up to DEPTH preceding
 every decision, the corpus gives counts of zeros and ones, and so a Krichevsky-Trofimov
 estimate. Context-tree weighting mixes the estimates of all depths: a context's weight
 against its longer contexts follows from how well each predicts the corpus.
+
+All contexts stay in tables, whatever the size of the corpus. The log probability of each distinct
+byte with its context is worked out once. Tasks that score texts hold the most frequent ones
+and leave the others to a join.
 """
 
 from __future__ import annotations
@@ -12,35 +16,33 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from taxonomist.llm.storage import stored
-from taxonomist.llm.textarrays import blocks, lower_ascii, mix, text_bytes, words
+from taxonomist.llm.textarrays import blocks, lower_ascii, text_bytes, words
 
 DEPTH = 5
-SLOT_BITS = 23
-REMEMBERED_BITS = 22
 SEGMENT = 1 << 20
-FREQUENT_WORDS = 300_000
+FREQUENT = 1 << 22  # entries of each kind that a worker holds, of 16 bytes each
 EDGE = 255  # stands before and after a text; no UTF-8 text contains it
 GRAM, WORD = 0, 1
 
 
-class Model(NamedTuple):
-    """What the tasks need to score texts.
+class Frequent(NamedTuple):
+    """The most frequent keys of one kind, sorted, and their values."""
 
-    slot, check, one, stop: for each filled slot its number, a check number, the estimate of a one, and the
-    context's weight against its longer contexts. frequent, counts: hashes of the most frequent words,
-    sorted, and their counts.
-    """
+    keys: np.ndarray
+    values: np.ndarray
 
-    slot: np.ndarray
-    check: np.ndarray
-    one: np.ndarray
-    stop: np.ndarray
-    frequent: np.ndarray
-    counts: np.ndarray
+    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Whether each key is here, and its value or 0."""
+        if not len(self.keys):
+            return np.zeros(len(keys), bool), np.zeros(len(keys))
+        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+        here = self.keys[at] == keys
+        return here, np.where(here, self.values[at], 0.0)
 
 
 def grams(data: np.ndarray, bounds: np.ndarray):
@@ -70,26 +72,31 @@ def grams(data: np.ndarray, bounds: np.ndarray):
 
 
 def count_corpus(texts: DataFrame) -> DataFrame:
-    """kind (GRAM or WORD), key and n: how often each byte with its context and each word occurs."""
+    """kind (GRAM or WORD), key, n and learned: how often each byte with its context and each word occurs.
+
+    texts: text and learn. n counts all texts, learned those to learn from.
+    """
 
     def count(batches):
         for batch in batches:
-            found = {GRAM: [], WORD: []}
-            for part in blocks(batch.column(0)):
-                data, bounds = text_bytes(part)
-                data = lower_ascii(data)
-                found[WORD].append(np.unique(words(data, bounds).hash, return_counts=True))
-                found[GRAM] += [np.unique(code, return_counts=True) for _, code in grams(data, bounds)]
-            for kind, parts in found.items():
-                if parts:
-                    keys, place = np.unique(np.concatenate([k for k, _ in parts]), return_inverse=True)
-                    n = np.bincount(place, np.concatenate([n for _, n in parts]), len(keys))
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.full(len(keys), kind, np.int8)), pa.array(keys.view(np.int64)),
-                         pa.array(n.astype(np.int64))], ["kind", "key", "n"])
-
-    return texts.mapInArrow(count, "kind byte, key long, n long").groupBy("kind", "key").agg(
-        F.sum("n").alias("n"))
+            for learn in (True, False):
+                found = {GRAM: [], WORD: []}
+                for part in blocks(batch.column("text").filter(pc.equal(batch.column("learn"), learn))):
+                    data, bounds = text_bytes(part)
+                    data = lower_ascii(data)
+                    found[WORD].append(np.unique(words(data, bounds).hash, return_counts=True))
+                    found[GRAM] += [np.unique(code, return_counts=True) for _, code in grams(data, bounds)]
+                for kind, parts in found.items():
+                    if parts:
+                        keys, place = np.unique(np.concatenate([k for k, _ in parts]), return_inverse=True)
+                        n = np.bincount(place, np.concatenate([n for _, n in parts]), len(keys)).astype(np.int64)
+                        yield pa.RecordBatch.from_arrays(
+                            [pa.array(np.full(len(keys), kind, np.int8)), pa.array(keys.view(np.int64)),
+                             pa.array(n), pa.array(n * learn)], ["kind", "key", "n", "learned"])
+
+    return texts.select("text", "learn").mapInArrow(
+        count, "kind byte, key long, n long, learned long").groupBy("kind", "key").agg(
+        F.sum("n").alias("n"), F.sum("learned").alias("learned"))
 
 
 def log_gamma(x: Column) -> Column:
@@ -102,223 +109,192 @@ def log_gamma(x: Column) -> Column:
             - F.log(product))
 
 
-def weigh_contexts(counts: DataFrame) -> list[DataFrame]:
-    """For each depth, longest first: node, zeros, ones and stop.
+def decisions(codes: DataFrame) -> DataFrame:
+    """The eight decisions of each code. codes: key, n and learned.
 
     A node is a context followed by the bits that are already known of the next byte, after a leading
-    one. stop is the posterior weight of the node's own estimate against those of the longer contexts.
+    one. zeros and ones count what is learned, all_zeros and all_ones what occurs.
     """
 
-    def decisions(batches):
+    def split(batches):
         for batch in batches:
-            code = np.asarray(batch.column(0)).astype(np.uint64)
-            n = np.asarray(batch.column(1))
-            symbol = (code & np.uint64(255)) | np.uint64(256)
+            code, n, learned = (np.asarray(batch.column(x)) for x in ("key", "n", "learned"))
+            symbol = (code & 255) | 256
             for bit in range(8):
-                prefix = symbol >> np.uint64(8 - bit)
-                one = ((symbol >> np.uint64(7 - bit)) & np.uint64(1)).astype(np.int64)
-                node = (code & ~np.uint64(255)) | prefix
+                one = (symbol >> (7 - bit)) & 1
+                columns = [(code & ~255) | (symbol >> (8 - bit)), learned * (1 - one), learned * one,
+                           n * (1 - one), n * one]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(node.astype(np.int64)), pa.array(n * (1 - one)), pa.array(n * one)],
-                    ["node", "zeros", "ones"])
+                    [pa.array(c) for c in columns], ["node", "zeros", "ones", "all_zeros", "all_ones"])
+
+    return codes.select("key", "n", "learned").mapInArrow(
+        split, "node long, zeros long, ones long, all_zeros long, all_ones long").groupBy("node").agg(
+        *(F.sum(x).alias(x) for x in ("zeros", "ones", "all_zeros", "all_ones")))
 
+
+def shorter(depth: int) -> Column:
+    """A node's own context cut to its last `depth` bytes."""
+    return F.col("node").bitwiseAND(F.lit((1 << 8 * (depth + 1)) - 1))
+
+
+def weigh_contexts(nodes: DataFrame) -> list[DataFrame]:
+    """For each depth, shortest first: node, zeros, ones and stop, and what else the longest nodes have.
+
+    stop is the posterior weight of the node's own estimate against those of the longer contexts.
+    """
     half = F.log(F.lit(0.5))
     own = (log_gamma(F.col("zeros") + 0.5) + log_gamma(F.col("ones") + 0.5)
            - log_gamma(F.col("zeros") + F.col("ones") + 1) - F.log(F.lit(np.pi)))
-    level = counts.select("key", "n").mapInArrow(decisions, "node long, zeros long, ones long").groupBy(
-        "node").agg(F.sum("zeros").alias("zeros"), F.sum("ones").alias("ones"))
-    levels = [stored(level.select("*", own.alias("total"), F.lit(1.0).alias("stop")))]
+    levels = [stored(nodes.withColumn("stop", F.lit(1.0)))]
+    longest = levels[0].select("node", "zeros", "ones", own.alias("total"))
     for depth in range(DEPTH - 1, -1, -1):
-        shorter = F.col("node").bitwiseAND(F.lit((1 << 8 * (depth + 1)) - 1))
-        level = levels[-1].groupBy(shorter.alias("node")).agg(
+        level = (levels[-1] if depth < DEPTH - 1 else longest).groupBy(shorter(depth).alias("node")).agg(
             F.sum("zeros").alias("zeros"), F.sum("ones").alias("ones"), F.sum("total").alias("longer"))
         level = level.withColumn("own", own)
         best = F.greatest("own", "longer")
         total = half + best + F.log(F.exp(F.col("own") - best) + F.exp(F.col("longer") - best))
         levels.append(stored(level.select("node", "zeros", "ones", total.alias("total"),
                                           F.exp(half + F.col("own") - total).alias("stop"))))
-    return levels
+    return levels[::-1]
 
 
-def place(node: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
-    """Slot and check number of nodes."""
-    hashes = mix((node.astype(np.uint64) << np.uint64(3)) ^ np.uint64(depth + 1))
-    return ((hashes & np.uint64((1 << SLOT_BITS) - 1)).astype(np.int64),
-            (hashes >> np.uint64(48)).astype(np.uint16))
+def mix_estimates(levels: list[DataFrame]) -> DataFrame:
+    """The longest nodes with `one`, the mixed probability of a one.
 
+    From the shortest context on, `mixed` gathers the estimates by weight and `left` is the weight
+    that remains. The longest context that was learned from takes all of it.
+    """
+    above = None
+    for depth, level in enumerate(levels):
+        estimate = (F.col("ones") + 0.5) / (F.col("zeros") + F.col("ones") + 1)
+        if above is None:
+            before, left, alone = F.lit(0.0), F.lit(1.0), F.lit(0.5)
+        else:
+            level = level.withColumn("parent", shorter(depth - 1)).join(above, "parent")
+            before, left, alone = F.col("mixed"), F.col("left"), F.col("alone")
+        one = F.when(F.col("zeros") + F.col("ones") > 0, before + left * estimate).otherwise(alone)
+        if depth == DEPTH:
+            return level.select("node", "all_zeros", "all_ones", one.alias("one"))
+        above = level.select(F.col("node").alias("parent"), one.alias("alone"),
+                             (before + left * F.col("stop") * estimate).alias("mixed"),
+                             (left * (1 - F.col("stop"))).alias("left"))
+
+
+def code_values(nodes: DataFrame) -> DataFrame:
+    """key, n and value, the log10 of its probability, of each byte with its context."""
+
+    def multiply(batches):
+        for batch in batches:
+            lists = batch.column("nodes")
+            row = np.repeat(np.arange(len(lists)), np.asarray(pc.list_value_length(lists)))
+            prefix, one, *times = (np.asarray(x) for x in lists.flatten().flatten())
+            ones = np.full((len(lists), 256), 0.5)
+            ones[row, prefix] = one
+            for last in (0, 1):
+                used = (prefix >= 128) & (times[last] > 0)
+                at, symbol = row[used], (prefix[used] << 1) | last
+                value = np.zeros(len(at))
+                for bit in range(8):
+                    p = ones[at, symbol >> (8 - bit)]
+                    value += np.log10(np.where((symbol >> (7 - bit)) & 1, p, 1 - p))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array((np.asarray(batch.column("context"))[at] << 8) | (symbol & 255)),
+                     pa.array(times[last][used]), pa.array(value)], ["key", "n", "value"])
 
-def context_table(levels: list[DataFrame]) -> list[np.ndarray]:
-    """Slots, checks, estimates and weights. Of the nodes that share a slot, the most frequent stays."""
+    # A context has at most 255 nodes.
+    return nodes.groupBy(F.shiftright("node", 8).alias("context")).agg(F.collect_list(F.struct(
+        F.col("node").bitwiseAND(F.lit(255)).alias("prefix"), "one", "all_zeros", "all_ones")).alias("nodes")) \
+        .mapInArrow(multiply, "key long, n long, value double")
 
-    def placed(depth: int):
-        def run(batches):
-            for batch in batches:
-                slot, check = place(np.asarray(batch.column("node")), depth)
-                zeros, ones = (np.asarray(batch.column(x)) for x in ("zeros", "ones"))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(slot.astype(np.int32)), pa.array(zeros + ones), pa.array(check.astype(np.int32)),
-                     pa.array(((ones + 0.5) / (zeros + ones + 1)).astype(np.float32)),
-                     pa.array(np.asarray(batch.column("stop")).astype(np.float32))],
-                    ["slot", "n", "check", "one", "stop"])
-        return run
-
-    nodes = None
-    for i, level in enumerate(levels):
-        part = level.select("node", "zeros", "ones", "stop").mapInArrow(
-            placed(DEPTH - i), "slot int, n long, check int, one float, stop float")
-        nodes = part if nodes is None else nodes.unionByName(part)
-    best = nodes.groupBy("slot").agg(F.max(F.struct("n", "check", "one", "stop")).alias("best"))
-    rows = best.select("slot", "best.check", "best.one", "best.stop").toArrow()
-    kinds = {"slot": np.int32, "check": np.uint16, "one": np.float32, "stop": np.float32}
-    return [np.asarray(rows[name]).astype(kind) for name, kind in kinds.items()]
-
-
-class Scorer:
-    """Scores codes and remembers the results, of which a corpus has few different ones.
-
-    Only the filled slots are sent to a worker, which then lays out the whole table.
-    """
 
-    def __init__(self, model: Model):
-        self.model, self.table = model, None
-
-    def __reduce__(self):
-        return Scorer, (self.model,)
-
-    def _start(self) -> None:
-        self.table = (np.zeros(1 << SLOT_BITS, np.uint16), np.full(1 << SLOT_BITS, np.nan, np.float32),
-                      np.zeros(1 << SLOT_BITS, np.float32))
-        for column, filled in zip(self.table, self.model[1:4]):
-            column[self.model.slot] = filled
-        self.codes = np.full(1 << REMEMBERED_BITS, np.iinfo(np.uint64).max)
-        self.values = np.zeros(1 << REMEMBERED_BITS, np.float32)
-
-    def log_probability(self, codes: np.ndarray) -> np.ndarray:
-        """log10 of the probability of each code's lowest byte after the others.
-
-        A context that the corpus lacks has no estimate; the next shorter one then stands alone.
-        """
-        checks, ones, stops = self.table
-        total = np.zeros(len(codes))
-        symbol = (codes & np.uint64(255)) | np.uint64(256)
-        for bit in range(8):
-            node = (codes & ~np.uint64(255)) | (symbol >> np.uint64(8 - bit))
-            one = np.full(len(codes), np.nan)  # from the longest context to the shortest
-            for depth in range(DEPTH, -1, -1):
-                slot, check = place(node & np.uint64((1 << 8 * (depth + 1)) - 1), depth)
-                own = np.where(checks[slot] == check, ones[slot], np.nan)
-                stop = np.where(np.isnan(one), 1, stops[slot])
-                one = np.where(np.isnan(own), one, stop * own + (1 - stop) * np.nan_to_num(one))
-            one = np.where(np.isnan(one), 0.5, one)
-            is_one = ((symbol >> np.uint64(7 - bit)) & np.uint64(1)).astype(bool)
-            total += np.log10(np.where(is_one, one, 1 - one))
-        return total
-
-    def __call__(self, codes: np.ndarray) -> np.ndarray:
-        if self.table is None:
-            self._start()
-        mask = np.uint64((1 << REMEMBERED_BITS) - 1)
-        at = (mix(codes) & mask).astype(np.int64)
-        out = self.values[at].astype(float)
-        new = np.flatnonzero(self.codes[at] != codes)
-        distinct, where = np.unique(codes[new], return_inverse=True)
-        found = self.log_probability(distinct)
-        out[new] = found[where]
-        at = (mix(distinct) & mask).astype(np.int64)
-        self.codes[at] = distinct
-        self.values[at] = found  # of two codes for one place, numpy keeps the last in both
-        return out
-
-
-class LanguageModel(NamedTuple):
-    """A trained model: the tables for the tasks, all word counts, and the sums that scores use."""
-
-    model: Model
-    counts: DataFrame
-    texts: int
-    tokens: int
-    distinct: int
-
-
-def train(texts: DataFrame) -> LanguageModel:
-    """Learn from a column of texts, all of them whole; a null text is empty.
-
-    The driver receives one row for each of at most 2 ** SLOT_BITS slots and FREQUENT_WORDS words.
-    """
-    counts = stored(count_corpus(texts))
-    count = texts.count()
-    table = context_table(weigh_contexts(counts.filter(F.col("kind") == GRAM)))
-    by_word = counts.filter(F.col("kind") == WORD).select("key", "n")
+def most_frequent(entries: DataFrame) -> Frequent:
+    """Up to FREQUENT of the entries (key, n and value): all that occur 2 ** k times or more, for the least such k."""
     size = F.floor(F.log2("n"))
-    sizes = by_word.groupBy(size.alias("size")).agg(
-        F.count(F.lit(1)).alias("words"), F.sum("n").alias("n")).orderBy(F.desc("size")).collect()
-    least, seen = 64, 0
-    for r in sizes:
-        seen += r.words
-        if seen > FREQUENT_WORDS:
+    seen, least = 0, 64
+    for r in entries.groupBy(size.alias("size")).count().orderBy(F.desc("size")).collect():
+        seen += r["count"]
+        if seen > FREQUENT:
             break
         least = r["size"]
-    rows = by_word.filter(size >= least).toArrow()
+    rows = entries.filter(size >= least).select("key", "value").toArrow()
     keys = np.asarray(rows["key"]).astype(np.int64)
     order = np.argsort(keys)
-    return LanguageModel(
-        Model(*table, keys[order], np.asarray(rows["n"]).astype(np.int64)[order]), by_word,
-        count, sum(r.n for r in sizes) + count, sum(r.words for r in sizes) + bool(count))
+    return Frequent(keys[order], np.asarray(rows["value"]).astype(float)[order])
 
 
-def score(documents: DataFrame, trained: LanguageModel, key: str = "doc_id",
-          text: str = "text") -> DataFrame:
-    """doc_id, n_bytes, score, n_tokens, n_known and base_score of each document; key is unique.
+def score(documents: DataFrame, learn: Column, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """Score each document by a model of those where `learn` is true; key is unique.
 
-    score: log10 of the probability that the model gives the text and its end, after A-Z became a-z. A null
-    text is empty. The base is a unigram model: the sum over the words and one end of
-    log10((c + 0.5) / (N + 0.5 * (V + 1))), with the token's count c, all N and the V distinct training
-    tokens. n_known counts tokens with c > 0. Frequent words are looked up in the task, and
-    only rare ones are joined with the counts.
+    Returns doc_id, n_bytes, score, n_tokens, n_known, train_tokens and base_score. score: log10 of the
+    probability that the model gives the text and its end, after A-Z became a-z. A null text is empty.
+    The base is a unigram model: the sum over the words and one end of
+    log10((c + 0.5) / (N + 0.5 * (V + 1))), with the token's count c, all N (train_tokens) and the V distinct
+    training tokens. n_known counts tokens with c > 0.
     """
-    spark: SparkSession = documents.sparkSession
-    shared = spark.sparkContext.broadcast(Scorer(trained.model))
-
-    @F.arrow_udf("n_bytes long, score double, n_words long, n_known long, logs double, rare array<long>")
+    texts = documents.select(F.col(key).alias("doc_id"), F.col(text).alias("text"),
+                             F.coalesce(learn, F.lit(False)).alias("learn"))
+    counts = stored(count_corpus(texts))
+    levels = weigh_contexts(decisions(counts.filter(F.col("kind") == GRAM)))
+    codes = stored(code_values(mix_estimates(levels)))
+    by_word = counts.filter(F.col("kind") == WORD).select("key", "n", F.col("learned").cast("double").alias("value"))
+    ends = texts.filter("learn").count()
+    known = by_word.agg(F.coalesce(F.sum("value"), F.lit(0.0)), F.count_if(F.col("value") > 0)).first()
+    tokens, distinct = int(known[0]) + ends, known[1] + bool(ends)
+    shared = documents.sparkSession.sparkContext.broadcast((most_frequent(codes), most_frequent(by_word)))
+
+    @F.arrow_udf("n_bytes long, n_words long, score double, n_known long, logs double,"
+                 "rare_codes array<long>, rare_words array<long>")
     def scored(texts: pa.Array) -> pa.Array:
-        scorer = shared.value
-        model = scorer.model
-        out = []
+        frequent_codes, frequent_words = shared.value
+        out, rare = [], ([], [])
         for part in blocks(texts):
             data, bounds = text_bytes(part)
             data, rows = lower_ascii(data), len(part)
-            total = np.zeros(rows)
-            for row, codes in grams(data, bounds):
-                total += np.bincount(row, scorer(codes), rows)
+            total, unknown = np.zeros(rows), []
+            for row, code in grams(data, bounds):
+                different, which = np.unique(code.view(np.int64), return_inverse=True)
+                here, value = frequent_codes.find(different)
+                total += np.bincount(row, value[which], rows)
+                missing = ~here[which]
+                unknown.append((row[missing], code.view(np.int64)[missing]))
             found = words(data, bounds)
             hashes = found.hash.view(np.int64)
-            at = np.minimum(np.searchsorted(model.frequent, hashes), max(len(model.frequent) - 1, 0))
-            known = model.frequent[at] == hashes if len(model.frequent) else np.zeros(len(at), bool)
-            logs = np.zeros(len(at))
-            logs[known] = np.log10(model.counts[at[known]] + 0.5)
-            rare = np.bincount(found.row[~known], minlength=rows)
-            out.append((np.diff(bounds), total, np.bincount(found.row, minlength=rows),
-                        np.bincount(found.row[known], minlength=rows),
-                        np.bincount(found.row, logs, rows), rare, hashes[~known]))
-        columns = [np.concatenate(x) for x in zip(*out)] or [np.zeros(0)] * 7
-        lists = pa.ListArray.from_arrays(
-            pa.array(np.concatenate([[0], np.cumsum(columns[5])]).astype(np.int32)),
-            pa.array(columns[6].astype(np.int64)))
+            here, value = frequent_words.find(hashes)
+            out.append((np.diff(bounds), np.bincount(found.row, minlength=rows), total,
+                        np.bincount(found.row[here & (value > 0)], minlength=rows),
+                        np.bincount(found.row[here], np.log10(value[here] + 0.5), rows)))
+            for kind, (row, keys) in enumerate([
+                    [np.concatenate(x) for x in zip(*unknown)] or [np.zeros(0, np.int64)] * 2,
+                    (found.row[~here], hashes[~here])]):
+                rare[kind].append((np.bincount(row, minlength=rows), keys))
+        columns = [np.concatenate(x) for x in zip(*out)] or [np.zeros(0)] * 5
+        lists = []
+        for parts in rare:
+            lengths, keys = (np.concatenate([np.zeros(0, np.int64), *x]) for x in list(zip(*parts)) or [(), ()])
+            lists.append(pa.ListArray.from_arrays(
+                pa.array(np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)), pa.array(keys)))
+        kinds = (np.int64, np.int64, float, np.int64, float)
         return pa.StructArray.from_arrays(
-            [pa.array(columns[0].astype(np.int64)), pa.array(columns[1]),
-             *(pa.array(c.astype(np.int64)) for c in columns[2:4]), pa.array(columns[4]), lists],
-            ["n_bytes", "score", "n_words", "n_known", "logs", "rare"])
-
-    own = stored(documents.select(F.col(key).alias("doc_id"), scored(F.col(text)).alias("s")).select(
-        "doc_id", "s.*"))
-    rare = own.select("doc_id", F.explode("rare").alias("key")).groupBy("doc_id", "key").agg(
-        F.count(F.lit(1)).alias("times")).join(trained.counts, "key", "left").groupBy("doc_id").agg(
-        F.sum(F.when(F.col("n") > 0, F.col("times")).otherwise(F.lit(0))).alias("rare_known"),
-        F.sum(F.col("times") * F.log10(F.coalesce("n", F.lit(0)) + 0.5)).alias("rare_logs"))
-    norm = float(np.log10(trained.tokens + 0.5 * (trained.distinct + 1)))
-    end = float(np.log10(trained.texts + 0.5))
-    return own.join(rare, "doc_id", "left").select(
-        "doc_id", "n_bytes", "score", (F.col("n_words") + 1).alias("n_tokens"),
-        (F.col("n_known") + F.coalesce("rare_known", F.lit(0)) + int(trained.texts > 0)).alias("n_known"),
+            [*(pa.array(c.astype(k)) for c, k in zip(columns, kinds)), *lists],
+            ["n_bytes", "n_words", "score", "n_known", "logs", "rare_codes", "rare_words"])
+
+    own = stored(texts.select("doc_id", scored(F.col("text")).alias("s")).select("doc_id", "s.*"))
+
+    def looked_up(column: str, entries: DataFrame) -> DataFrame:
+        return own.select("doc_id", F.explode(column).alias("key")).groupBy("doc_id", "key").agg(
+            F.count(F.lit(1)).alias("times")).join(entries.select("key", "value"), "key")
+
+    rare_codes = looked_up("rare_codes", codes).groupBy("doc_id").agg(
+        F.sum(F.col("times") * F.col("value")).alias("rare_score"))
+    rare_words = looked_up("rare_words", by_word).groupBy("doc_id").agg(
+        F.sum(F.when(F.col("value") > 0, F.col("times")).otherwise(F.lit(0))).alias("rare_known"),
+        F.sum(F.col("times") * F.log10(F.col("value") + 0.5)).alias("rare_logs"))
+    norm = float(np.log10(tokens + 0.5 * (distinct + 1)))
+    end = float(np.log10(ends + 0.5))
+    return own.join(rare_codes, "doc_id", "left").join(rare_words, "doc_id", "left").select(
+        "doc_id", "n_bytes", (F.col("score") + F.coalesce("rare_score", F.lit(0.0))).alias("score"),
+        (F.col("n_words") + 1).alias("n_tokens"),
+        (F.col("n_known") + F.coalesce("rare_known", F.lit(0)) + int(ends > 0)).alias("n_known"),
+        F.lit(tokens).cast("long").alias("train_tokens"),
         (F.col("logs") + F.coalesce("rare_logs", F.lit(0.0)) + end
          - (F.col("n_words") + 1) * norm).alias("base_score"))

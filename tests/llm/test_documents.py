@@ -5,12 +5,13 @@ import math
 import os
 import re
 import zlib
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from taxonomist.llm import jobs
+from taxonomist.llm import jobs, language_model
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -189,10 +190,65 @@ def test_language_model(spark, folder, odd_rows):
         assert (row.held_out, row.n_tokens, row.n_known, row.train_tokens) == (
             fold(k) == 1, len(own), sum(seen[t] > 0 for t in own), sum(seen.values()))
         assert math.isclose(row.base_score, sum(math.log10((seen[t] + 0.5) / norm) for t in own))
-        assert row.score < 0
     assert not got
 
 
+def tree_score(learned: list[bytes], texts: list[bytes], depth: int) -> list[float]:
+    """Context-tree weighting with a dictionary of all contexts."""
+    def decisions(text):
+        framed = b"\xff" * depth + text + b"\xff"
+        for i in range(depth, len(framed)):
+            for bit in range(8):
+                yield framed[i - depth:i], (256 | framed[i]) >> (8 - bit), framed[i] >> (7 - bit) & 1
+
+    seen, longer = {}, defaultdict(set)
+    for text in learned:
+        for context, known, one in decisions(text):
+            for start in range(depth + 1):
+                seen.setdefault((context[start:], known), [0, 0])[one] += 1
+                if start:
+                    longer[context[start:], known].add((context[start - 1:], known))
+
+    def own(node):
+        a, b = seen[node]
+        return math.lgamma(a + .5) + math.lgamma(b + .5) - math.lgamma(a + b + 1) - math.log(math.pi)
+
+    total, stop = {}, {}
+    for node in sorted(seen, key=lambda node: -len(node[0])):
+        total[node], stop[node] = own(node), 1
+        if len(node[0]) < depth:
+            children = sum(total[x] for x in longer[node])
+            total[node] = math.log(.5) + float(np.logaddexp(own(node), children))
+            stop[node] = math.exp(math.log(.5) + own(node) - total[node])
+
+    def one_after(context, known):
+        p = None
+        for start in range(depth + 1):
+            node = context[start:], known
+            if node in seen:
+                a, b = seen[node]
+                estimate = (b + .5) / (a + b + 1)
+                p = estimate if p is None else stop[node] * estimate + (1 - stop[node]) * p
+        return .5 if p is None else p
+
+    return [sum(math.log10(one_after(c, k) if one else 1 - one_after(c, k)) for c, k, one in decisions(t))
+            for t in texts]
+
+
+@pytest.mark.parametrize("frequent", [language_model.FREQUENT, 50])
+def test_language_model_against_a_dictionary_of_contexts(spark, odd_rows, monkeypatch, frequent):
+    """With few frequent entries, most values come from the join."""
+    monkeypatch.setattr(language_model, "FREQUENT", frequent)
+    rows = [(r[0], r[1]) for r in odd_rows if len(r[1] or "") < 1500]
+    learn = {k for k, _ in rows if k % 3}
+    got = by_id(language_model.score(spark.createDataFrame(rows, "doc_id long, text string"),
+                                     F.col("doc_id") % 3 != 0))
+    texts = {k: (t or "").encode().lower() for k, t in rows}
+    expected = tree_score([t for k, t in texts.items() if k in learn], [*texts.values()], language_model.DEPTH)
+    for k, value in zip(texts, expected):
+        assert math.isclose(got[k].score, value, rel_tol=1e-6), k
+
+
 def test_near_duplicates(spark, folder, odd_rows):
     got = by_id(jobs.document_near_duplicates(spark, folder))
     texts = {r[0]: r[1] for r in odd_rows}
