@@ -12,8 +12,6 @@ and leave the others to a join.
 
 from __future__ import annotations
 
-from typing import NamedTuple
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -25,23 +23,38 @@ from taxonomist.llm.textarrays import blocks, lower_ascii, text_bytes, words
 
 DEPTH = 5
 SEGMENT = 1 << 20
-FREQUENT = 1 << 22  # entries of each kind that a worker holds, of 16 bytes each
+FREQUENT = 1 << 22  # entries of each kind that a worker holds, of some 30 bytes each
 EDGE = 255  # stands before and after a text; no UTF-8 text contains it
 GRAM, WORD = 0, 1
 
 
-class Frequent(NamedTuple):
-    """The most frequent keys of one kind, sorted, and their values."""
+class Frequent:
+    """The most frequent keys of one kind and their values.
+
+    Keys are sorted. `places` leads from a key's hash to its position; of keys with the same hash it has the
+    most frequent one, and the others take a binary search.
+    """
+
+    def __init__(self, keys: np.ndarray, values: np.ndarray, n: np.ndarray):
+        order = np.argsort(keys)
+        self.keys, self.values = keys[order], values[order]
+        self.places = np.zeros(1 << max(len(keys) * 2, 2).bit_length(), np.int32)
+        rising = np.argsort(n[order])
+        self.places[self._hash(self.keys[rising])] = rising
 
-    keys: np.ndarray
-    values: np.ndarray
+    def _hash(self, keys: np.ndarray) -> np.ndarray:
+        bits = len(self.places).bit_length() - 1
+        return (keys.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - bits)
 
     def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Whether each key is here, and its value or 0."""
         if not len(self.keys):
             return np.zeros(len(keys), bool), np.zeros(len(keys))
-        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
-        here = self.keys[at] == keys
+        at = self.places[self._hash(keys)]
+        other = np.flatnonzero(self.keys[at] != keys)
+        at[other] = np.minimum(np.searchsorted(self.keys, keys[other]), len(self.keys) - 1)
+        here = np.ones(len(keys), bool)
+        here[other] = self.keys[at[other]] == keys[other]
         return here, np.where(here, self.values[at], 0.0)
 
 
@@ -216,10 +229,9 @@ def most_frequent(entries: DataFrame) -> Frequent:
         if seen > FREQUENT:
             break
         least = r["size"]
-    rows = entries.filter(size >= least).select("key", "value").toArrow()
-    keys = np.asarray(rows["key"]).astype(np.int64)
-    order = np.argsort(keys)
-    return Frequent(keys[order], np.asarray(rows["value"]).astype(float)[order])
+    rows = entries.filter(size >= least).select("key", "value", "n").toArrow()
+    return Frequent(*(np.asarray(rows[name]).astype(kind) for name, kind in (
+        ("key", np.int64), ("value", float), ("n", np.int64))))
 
 
 def score(documents: DataFrame, learn: Column, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -252,11 +264,10 @@ def score(documents: DataFrame, learn: Column, key: str = "doc_id", text: str =
             data, rows = lower_ascii(data), len(part)
             total, unknown = np.zeros(rows), []
             for row, code in grams(data, bounds):
-                different, which = np.unique(code.view(np.int64), return_inverse=True)
-                here, value = frequent_codes.find(different)
-                total += np.bincount(row, value[which], rows)
-                missing = ~here[which]
-                unknown.append((row[missing], code.view(np.int64)[missing]))
+                code = code.view(np.int64)
+                here, value = frequent_codes.find(code)
+                total += np.bincount(row, value, rows)
+                unknown.append((row[~here], code[~here]))
             found = words(data, bounds)
             hashes = found.hash.view(np.int64)
             here, value = frequent_words.find(hashes)
