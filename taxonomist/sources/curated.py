@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from taxonomist import schemas
 from taxonomist.plans import staging as st
@@ -21,13 +22,37 @@ CSV_SCHEMAS = {
 }
 
 
+# Files that hold one kind of entity: the kind and the combined table that they are part of. Their id
+# column is named for the kind.
+ONE_KIND_FILES = {
+    "skill_sources": ("skill", "sources"),
+    "capability_sources": ("capability", "sources"),
+    "tenant_skill_visibility": ("skill", "tenant_visibility"),
+    "tenant_capability_visibility": ("capability", "tenant_visibility"),
+}
+
+
 def read_curated_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
     """Read a headed curated CSV with its declared types; an empty cell is null and a
-    malformed row fails the read."""
-    return (spark.read.schema(CSV_SCHEMAS[table])
+    malformed row fails the read.
+
+    A file of ONE_KIND_FILES is returned in the columns of its combined table, so that the files of both
+    kinds can be united. Source files of capabilities have no source_uri; it is null.
+    """
+    kind, combined = ONE_KIND_FILES.get(table, (None, table))
+    columns = CSV_SCHEMAS[combined]
+    in_file = columns if kind is None else StructType([
+        StructField(f"{kind}_id" if f.name == "entity_id" else f.name, f.dataType) for f in columns
+        if f.name != "entity_kind" and (table, f.name) != ("capability_sources", "source_uri")])
+    rows = (spark.read.schema(in_file)
             .option("header", True).option("mode", "FAILFAST")
             .option("timestampFormat", "yyyy-MM-dd HH:mm:ss")
             .csv(path))
+    if kind is None:
+        return rows
+    rows = rows.withColumnRenamed(f"{kind}_id", "entity_id").withColumn("entity_kind", F.lit(kind))
+    return rows.select(*(F.col(f.name) if f.name in rows.columns else F.lit(None).cast(f.dataType).alias(f.name)
+                         for f in columns))
 
 
 def staged_curated(skills, synonyms, redirects, implies, capabilities, capability_skills,

@@ -14,7 +14,7 @@ only when its event is written, after the data.
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taxonomist.functions.jsonfields import is_json_object
@@ -36,11 +36,39 @@ def validate_documents(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
         ~is_json_object("payload"), F.lit("not_an_object"))
     checked = rows.withColumn("reason", bad)
     good = checked.filter(F.col("reason").isNull()).drop("reason")
-    counted = good.withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy("name")))
-    loadable = counted.withColumn("repeated", F.col("_n") > 1).drop("_n")
+    repeated = good.groupBy("name").agg((F.count(F.lit(1)) > 1).alias("repeated"))
+    loadable = good.join(repeated, "name").select(*DOC_COLUMNS, "repeated")
     return loadable, checked.filter(F.col("reason").isNotNull())
 
 
+def read_documents(spark: SparkSession, path: str, imported_at, import_ref: str | None = None) -> DataFrame:
+    """The documents of a JSON file in the columns of the raw tables; payload is the whole document.
+
+    A `.jsonl` file has a document on each line and is read in parallel. Any other file is one JSON array,
+    which a single task parses before its documents are spread over all tasks.
+    """
+    if path.endswith(".jsonl"):
+        payloads = spark.read.text(path).filter(F.trim("value") != "").select(F.col("value").alias("payload"))
+    else:
+        documents = F.from_json("value", "array<string>", {"mode": "FAILFAST"})
+        payloads = spark.read.text(path, wholetext=True).select(F.explode(documents).alias("payload")).repartition(
+            int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return payloads.select(F.get_json_object("payload", "$.name").alias("name"), "payload",
+                           F.lit(import_ref).cast("string").alias("import_ref"),
+                           F.lit(imported_at).cast("timestamp").alias("imported_at"))
+
+
+def read_import_ref(spark: SparkSession, path: str) -> str | None:
+    """The `ref` of an import's JSON description, or None if there is no such file."""
+    try:
+        row = spark.read.schema("ref string").json(path, multiLine=True).first()
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+    return row.ref if row else None
+
+
 class OntologyStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark

@@ -1,14 +1,18 @@
 """Ontology reload, curated CSV reading, and the streaming ingest on made-up files."""
 
 import datetime as dt
+import json
 import os
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from taxonomist.schemas import CATALOG_MANIFESTS, CATALOG_RECORDS
-from taxonomist.sources.curated import read_curated_csv
-from taxonomist.sources.ontology import DuplicateDocumentNames, OntologyStore, reload_ontology
+from taxonomist.sources.curated import CSV_SCHEMAS, ONE_KIND_FILES, read_curated_csv
+from taxonomist.sources.ontology import (
+    DuplicateDocumentNames, OntologyStore, read_documents, read_import_ref, reload_ontology,
+)
 from taxonomist.streaming.catalog_stream import QUIET_DAYS, ingested_batches, quarantined_late, start_ingest
 
 T0 = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
@@ -41,6 +45,38 @@ def test_curated_csv_types(spark):
     assert str(rows[0].weight) == "0.50" and rows[1].skill_id is None and rows[1].weight is None
 
 
+@pytest.mark.parametrize("table, header, row, expected", [
+    ("skill_sources", "skill_id,source,source_id,source_uri,imported_at", "a,manual,X1,,2024-01-01 00:00:00",
+     ("skill", "a", "manual", "X1", None, dt.datetime(2024, 1, 1))),
+    ("capability_sources", "capability_id,source,source_id,imported_at", "c,manual,X2,2024-01-01 00:00:00",
+     ("capability", "c", "manual", "X2", None, dt.datetime(2024, 1, 1))),
+    ("tenant_skill_visibility", "tenant_id,skill_id,visibility_state,updated_at,updated_by",
+     "t,a,hidden,2024-02-01 00:00:00,", ("t", "skill", "a", "hidden", dt.datetime(2024, 2, 1), None)),
+    ("tenant_capability_visibility", "tenant_id,capability_id,visibility_state,updated_at,updated_by",
+     "t,c,hidden,2024-02-01 00:00:00,me", ("t", "capability", "c", "hidden", dt.datetime(2024, 2, 1), "me")),
+])
+def test_files_of_one_kind_have_the_combined_columns(spark, tmp_path, table, header, row, expected):
+    (tmp_path / "rows.csv").write_text(f"{header}\n{row}\n")
+    got = read_curated_csv(spark, str(tmp_path / "rows.csv"), table)
+    assert got.columns == CSV_SCHEMAS[ONE_KIND_FILES[table][1]].names
+    text = [str(x) if isinstance(x, dt.datetime) else x for x in expected]
+    moments = [c for c, kind in got.dtypes if kind == "timestamp"]
+    assert [*got.withColumns({c: F.date_format(c, "yyyy-MM-dd HH:mm:ss") for c in moments}).first()] == text
+
+
+def test_ontology_files_keep_whole_documents(spark, tmp_path):
+    documents = [{"name": "a", "unknown": {"x": [1, None, "\u00e9\n"]}}, {"name": None}, {"other": 1}]
+    (tmp_path / "all.json").write_text(json.dumps(documents, indent=2))
+    (tmp_path / "all.jsonl").write_text("\n".join(json.dumps(d) for d in documents) + "\n\n")
+    (tmp_path / "meta.json").write_text('{\n "ref": "r7"\n}')
+    ref = read_import_ref(spark, str(tmp_path / "meta.json"))
+    assert (ref, read_import_ref(spark, str(tmp_path / "none.json"))) == ("r7", None)
+    for name in ("all.json", "all.jsonl"):
+        rows = read_documents(spark, str(tmp_path / name), T0, ref).collect()
+        assert sorted(json.dumps(json.loads(r.payload)) for r in rows) == sorted(map(json.dumps, documents))
+        assert sorted((r.name or "", r.import_ref) for r in rows) == [("", "r7"), ("", "r7"), ("a", "r7")]
+
+
 def test_stream_ingest_quarantines_late_rows_once(spark):
     base = tempfile.mkdtemp(prefix="stream-", dir="/tmp")
     landing = f"{base}/landing"
