@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from taxonomist.functions.text import fold
@@ -19,6 +22,8 @@ EDGE_STATES = ["published", "deprecated", "suppressed"]
 REDIRECT_REASONS = ["duplicate", "renamed", "merged", "standardised"]
 VISIBILITY_STATES = ["enabled", "hidden"]
 
+BUILDS_SCHEMA = "number long, folder string"
+
 
 def materialize(df: DataFrame, path: str) -> DataFrame:
     """Write `df` to `path` and read it back: a durable lineage cut that survives
@@ -41,6 +46,40 @@ def read_marts(spark: SparkSession, out_root: str) -> dict[str, DataFrame]:
     return {name: spark.read.parquet(f"{out_root.rstrip('/')}/{name}") for name in MART_COLUMNS}
 
 
+def publish_marts(marts: dict[str, DataFrame], root: str) -> dict[str, DataFrame]:
+    """Make these tables the published ones under `root`, all at once.
+
+    They are written to a folder of their own beside earlier builds. Readers see them when the last step
+    records the build; if a write fails before, the earlier build stays current.
+    """
+    spark = next(iter(marts.values())).sparkSession
+    root = root.rstrip("/")
+    latest = _latest_build(spark, root)
+    folder = f"build-{uuid.uuid4().hex}"
+    write_marts(marts, f"{root}/{folder}")
+    spark.createDataFrame([((latest.number if latest else 0) + 1, folder)], BUILDS_SCHEMA).coalesce(1).write.mode(
+        "append").parquet(f"{root}/_builds")
+    return published_marts(spark, root)
+
+
+def published_marts(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """The tables of the latest build that `publish_marts` completed under `root`."""
+    root = root.rstrip("/")
+    latest = _latest_build(spark, root)
+    if latest is None:
+        raise FileNotFoundError(f"nothing is published under {root}")
+    return read_marts(spark, f"{root}/{latest.folder}")
+
+
+def _latest_build(spark: SparkSession, root: str) -> Row | None:
+    try:
+        return spark.read.schema(BUILDS_SCHEMA).parquet(f"{root}/_builds").orderBy(F.desc("number")).first()
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def input_rules() -> list[Rule]:
     """Declared rules over the raw curated and catalog inputs (ids and enums folded)."""
     return [

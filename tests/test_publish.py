@@ -2,6 +2,7 @@
 
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from taxonomist.plans import publish as pb
@@ -35,10 +36,28 @@ def test_gate_reports_every_rule_and_fails(spark, small_dir):
     report = pb.quality_gate(marts, f"{root}/_gate")
     assert report.count() == len(pb.mart_rules())
     assert spark.read.parquet(f"{root}/_gate").count() == len(pb.mart_rules())
-    if report.filter(~F.col("passed")).count():
-        try:
-            pb.enforce_gate(report)
-        except pb.QualityGateFailed:
-            pass
-        else:
-            raise AssertionError("gate did not fail")
+    planted = marts | {"dim_skills": marts["dim_skills"].withColumn("skill_id", F.lit(None).cast("string"))}
+    broken = pb.quality_gate(planted)
+    failures = {(r.table_name, r.column_name, r.rule): r.failures for r in broken.collect()}
+    assert failures["dim_skills", "skill_id", "not_null"] == marts["dim_skills"].count() > 0
+    with pytest.raises(pb.QualityGateFailed, match="dim_skills.skill_id not_null"):
+        pb.enforce_gate(broken)
+
+
+def test_a_complete_build_replaces_the_published_one(spark, tmp_path):
+    def tables(value):
+        return {name: spark.range(1).select(*(F.lit(value).alias(c) for c in columns))
+                for name, columns in MART_COLUMNS.items()}
+
+    root = str(tmp_path)
+    with pytest.raises(FileNotFoundError):
+        pb.published_marts(spark, root)
+    for value in ("first", "second"):
+        pb.publish_marts(tables(value), root)
+        assert {df.first()[0] for df in pb.published_marts(spark, root).values()} == {value}
+    stopped = tables("third")
+    last = [*stopped][-1]
+    stopped[last] = stopped[last].filter(F.raise_error(F.lit("stopped")).isNull())
+    with pytest.raises(Exception, match="stopped"):
+        pb.publish_marts(stopped, root)
+    assert {df.first()[0] for df in pb.published_marts(spark, root).values()} == {"second"}
