@@ -23,7 +23,7 @@ from taxonomist.llm.textarrays import blocks, lower_ascii, text_bytes, words
 
 DEPTH = 5
 SEGMENT = 1 << 20
-FREQUENT = 1 << 22  # entries of each kind that a worker holds, of some 30 bytes each
+FREQUENT = 1 << 21  # entries of each kind that a worker holds, of some 30 bytes each
 EDGE = 255  # stands before and after a text; no UTF-8 text contains it
 GRAM, WORD = 0, 1
 
