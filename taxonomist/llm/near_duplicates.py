@@ -5,15 +5,20 @@ signature the weighted runs arrive as Poisson processes, and the first arrival i
 SLOTS slots is kept: two texts agree in a slot with their probability Jaccard similarity.
 Texts that agree in a whole band of slots are compared run by run, and those with
 SIMILARITY or more are linked. Linked texts and exact copies form a group.
+
+Most texts of a band are linked by a comparison with its best connected text. For those that
+are still in different groups, all pairs count: parity bits of their word runs give a lower
+bound of the runs in which two texts differ, and only pairs that it can't rule out are compared.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, DoubleType, LongType
+from pyspark.sql.types import (
+    ArrayType, BinaryType, DoubleType, IntegerType, LongType, StructType)
 
 from taxonomist.llm.storage import stored
 from taxonomist.llm.textarrays import blocks, mix, shingles, text_bytes, words
@@ -24,6 +29,8 @@ SIMILARITY = 0.8
 BANDS = 25
 BAND_SLOTS = 5  # texts with a similarity of 0.8 miss all bands once in 20,000 times
 SLOTS = BANDS * BAND_SLOTS
+PARITY_WORDS = 16  # of 64 bits
+CELL = 1024  # texts of a band that are held against as many others at a time
 
 
 def weighted_shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -62,10 +69,30 @@ def signatures(row: np.ndarray, hashes: np.ndarray, weight: np.ndarray, count: i
     return first & np.uint64(0xFFFFFFFF)
 
 
-@F.arrow_udf(ArrayType(LongType()))
-def bands(texts: pa.Array) -> pa.Array:
-    """One hash for each band of a text's signature; a text without words has none."""
-    parts = []
+def parities(row: np.ndarray, hashes: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """Number of distinct 32-bit hashes of each row, and for each bit whether an odd number fall on it.
+
+    The bits in which two texts differ are never more than the hashes that only one of them has.
+    """
+    short = hashes >> np.uint64(32)
+    new = np.ones(len(row), bool)
+    new[1:] = (row[1:] != row[:-1]) | (short[1:] != short[:-1])
+    row, short = row[new], short[new]
+    bits = np.zeros(count * PARITY_WORDS, np.uint64)
+    word = (short >> np.uint64(6)) % np.uint64(PARITY_WORDS)
+    np.bitwise_xor.at(bits, row * PARITY_WORDS + word.astype(np.int64),
+                      np.uint64(1) << (short & np.uint64(63)))
+    return np.bincount(row, minlength=count), bits.reshape(count, PARITY_WORDS)
+
+
+@F.arrow_udf(StructType().add("bands", ArrayType(LongType())).add("runs", IntegerType()).add(
+    "parity", BinaryType()))
+def sketch(texts: pa.Array) -> pa.Array:
+    """One hash for each band of a text's signature, and the result of `parities`.
+
+    A text without words has no bands.
+    """
+    parts, runs, parity = [], [np.zeros(0, np.int64)], []
     for part in blocks(texts):
         row, hashes, weight = weighted_shingles(part)
         slots = signatures(row, hashes, weight, len(part)).reshape(len(part), BANDS, BAND_SLOTS)
@@ -74,11 +101,17 @@ def bands(texts: pa.Array) -> pa.Array:
             keys = mix(keys * np.uint64(0x9E3779B97F4A7C15) + slots[:, :, i])
         filled = np.isin(np.arange(len(part)), row)
         parts.append((filled, keys[filled]))
+        sizes, bits = parities(row, hashes, len(part))
+        runs.append(sizes)
+        parity += [x.tobytes() for x in bits]
     filled = np.concatenate([np.zeros(0, bool), *(f for f, _ in parts)])
     keys = np.concatenate([np.zeros((0, BANDS), np.uint64), *(k for _, k in parts)])
-    return pa.ListArray.from_arrays(
+    found = pa.ListArray.from_arrays(
         pa.array(np.concatenate([[0], np.cumsum(filled * BANDS)]).astype(np.int32)),
         pa.array(keys.reshape(-1).view(np.int64)))
+    return pa.StructArray.from_arrays(
+        [found, pa.array(np.concatenate(runs).astype(np.int32)), pa.array(parity, pa.binary())],
+        ["bands", "runs", "parity"])
 
 
 @F.arrow_udf(BinaryType())
@@ -105,20 +138,49 @@ def jaccard(ones: pa.Array, others: pa.Array) -> pa.Array:
     return pa.array(out, pa.float64())
 
 
-def candidate_pairs(texts: DataFrame) -> DataFrame:
-    """Pairs a < b of texts to compare. texts: text_id and its `bands`.
+@F.arrow_udf(ArrayType(StructType().add("i", IntegerType()).add("j", IntegerType())))
+def unlike_pairs(one: pa.Array, other: pa.Array) -> pa.Array:
+    """Positions of the pairs of two cells that are in different groups and may be similar enough."""
 
-    Comparing all texts of a band with each other would take the square of its size. It is
-    enough to connect them: each text is compared with the band's best connected text, the one
-    that shares most bands with others and so lies in the middle of its group, and with
-    its least connected one. Texts that resemble each other more than that middle share what
-    it lacks, and so meet in bands of their own.
-    """
-    members = texts.select("text_id", F.explode("bands").alias("band"))
+    def columns(cell):
+        parity = np.frombuffer(b"".join(cell.field("parity").to_pylist()), np.uint64)
+        return (np.asarray(cell.field("group")), np.asarray(cell.field("runs"), dtype=np.int64),
+                parity.reshape(-1, PARITY_WORDS))
+
+    most = (1 - SIMILARITY) / (1 + SIMILARITY)  # part of both texts' runs that only one may have
+    counts, left, right = [0], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    for a, b in zip(one, other):
+        (group, runs, parity), (groups, sizes, others) = columns(a.values), columns(b.values)
+        found = 0
+        for i in range(len(runs)):
+            apart = np.bitwise_count(others ^ parity[i]).sum(axis=1, dtype=np.int64)
+            limit = most * (sizes + runs[i]) + 1e-6
+            j = np.flatnonzero((apart <= limit) & (np.abs(sizes - runs[i]) <= limit)
+                               & (groups != group[i]))
+            left.append(np.full(len(j), i))
+            right.append(j)
+            found += len(j)
+        counts.append(found)
+    pairs = pa.StructArray.from_arrays(
+        [pa.array(np.concatenate(x).astype(np.int32)) for x in (left, right)], ["i", "j"])
+    return pa.ListArray.from_arrays(pa.array(np.cumsum(counts).astype(np.int32)), pairs)
+
+
+def crowded_bands(texts: DataFrame) -> DataFrame:
+    """band, text_id and met for bands with several texts; met: how many texts a text meets in all."""
+    members = texts.select("text_id", F.explode("sketch.bands").alias("band"))
     shared = members.groupBy("band").agg(F.count(F.lit(1)).alias("size")).filter("size > 1")
     met = members.join(shared, "band").groupBy("text_id").agg(
         F.sum("size").alias("met"), F.collect_list("band").alias("bands"))
-    crowded = stored(met.select(F.explode("bands").alias("band"), "text_id", "met"))
+    return met.select(F.explode("bands").alias("band"), "text_id", "met")
+
+
+def central_pairs(crowded: DataFrame) -> DataFrame:
+    """Pairs a < b of each text with the best and the least connected text of each of its bands.
+
+    The best connected text shares most bands with others and so lies in the middle of its
+    group. In bands of up to three texts these are all pairs.
+    """
     rank = F.struct("met", "text_id")
     ends = crowded.groupBy("band").agg(F.max_by("text_id", rank).alias("most"),
                                        F.min_by("text_id", rank).alias("least"))
@@ -128,6 +190,68 @@ def candidate_pairs(texts: DataFrame) -> DataFrame:
                                    F.greatest("text_id", "other").alias("b")).distinct()
 
 
+def remaining_pairs(crowded: DataFrame, texts: DataFrame, groups: DataFrame) -> DataFrame:
+    """Pairs a < b in a common band that are in different groups and may be similar enough.
+
+    groups: node and component of the texts linked so far. The texts of a band outside its
+    largest group are held against all texts of the band, in cells of about CELL texts.
+    """
+    grouped = stored(crowded.join(groups.withColumnRenamed("node", "text_id"), "text_id", "left").select(
+        "band", "text_id", F.coalesce("component", "text_id").alias("group")))
+    sizes = grouped.groupBy("band", "group").agg(
+        F.count(F.lit(1)).alias("n"), F.expr("bit_xor(xxhash64(text_id))").alias("texts"))
+    mixed = sizes.groupBy("band").agg(
+        F.sum("n").alias("size"), F.max("n").alias("inner"), F.expr("bit_xor(texts)").alias("texts"),
+        F.max_by("group", F.struct("n", "group")).alias("largest")).filter("size > 3 and size > inner")
+    # Bands with the same texts would give the same pairs.
+    mixed = stored(mixed.groupBy("size", "texts").agg(F.min_by(
+        F.struct("band", "largest", "inner"), "band").alias("b")).select(
+        "b.*", (F.col("size") - F.col("b.inner")).alias("outer")))
+    outside = F.col("group") != F.col("largest")
+    placed = grouped.join(mixed, "band").select(
+        "band", "text_id", F.xxhash64("group").alias("group"), outside.alias("outside"),
+        F.expr(f"pmod(xxhash64(text_id), ceil(if(group != largest, outer, inner) / {CELL}))").alias("cell"),
+        F.ceil(F.col("outer") / CELL).alias("outer_cells"), F.ceil(F.col("inner") / CELL).alias("inner_cells"))
+    own = texts.select("text_id", "sketch.runs", "sketch.parity")
+    cells = stored(placed.join(own, "text_id").groupBy(
+        "band", "outside", "cell", "outer_cells", "inner_cells").agg(
+        F.collect_list(F.struct("text_id", "group", "runs", "parity")).alias("texts")))
+    partners = F.expr("""concat(
+        transform(sequence(cell, outer_cells - 1), x -> struct(true as outside, x as cell)),
+        transform(sequence(0L, inner_cells - 1), x -> struct(false as outside, x as cell)))""")
+    ones = cells.filter("outside").select("band", F.col("texts").alias("one"), F.explode(partners).alias("p"))
+    met = ones.select("band", "one", "p.*").join(
+        cells.select("band", "outside", "cell", F.col("texts").alias("other")), ["band", "outside", "cell"])
+    numbers = [F.transform(c, lambda x: F.struct(x["group"], x["runs"], x["parity"])) for c in ("one", "other")]
+    found = met.select(F.col("one.text_id").alias("one"), F.col("other.text_id").alias("other"),
+                       F.explode(unlike_pairs(*numbers)).alias("pair"))
+    a, b = F.col("one")[F.col("pair.i")], F.col("other")[F.col("pair.j")]
+    return found.select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b")).distinct()
+
+
+def similar_pairs(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs a, b with SIMILARITY or more. sets: doc_id and its `shingle_set`."""
+    compared = pairs.join(sets.toDF("a", "runs_a"), "a").join(sets.toDF("b", "runs_b"), "b")
+    return compared.select("a", "b", jaccard("runs_a", "runs_b").alias("similarity")).filter(
+        F.col("similarity") >= SIMILARITY).select("a", "b")
+
+
+def linked_groups(own: DataFrame, texts: DataFrame) -> DataFrame:
+    """node and component of all texts with a near duplicate. own: doc_id, text."""
+    crowded = stored(crowded_bands(texts))
+    sets = own.select("doc_id", shingle_set(F.col("text")).alias("runs"))
+    groups = stored(connected_components(stored(similar_pairs(central_pairs(crowded), sets))))
+    pairs = stored(remaining_pairs(crowded, texts, groups))
+    if pairs.isEmpty():
+        return groups
+    wanted = stored(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
+    sets = stored(own.join(wanted, "doc_id", "left_semi").select(
+        "doc_id", shingle_set(F.col("text")).alias("runs")))
+    links = stored(similar_pairs(pairs, sets))
+    return connected_components(links.unionByName(
+        groups.filter("node != component").select(F.col("node").alias("a"), F.col("component").alias("b"))))
+
+
 def near_duplicate_groups(documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per document: doc_id, text_id and class_id.
 
@@ -137,15 +261,10 @@ def near_duplicate_groups(documents: DataFrame, key: str = "doc_id", text: str =
     """
     own = documents.select(F.col(key).alias("doc_id"), F.col(text).alias("text"))
     signed = stored(own.select("doc_id", F.unhex(F.md5("text")).alias("hash"),
-                               bands(F.col("text")).alias("bands")))
+                               sketch(F.col("text")).alias("sketch")))
     texts = stored(signed.filter("hash is not null").groupBy("hash").agg(
-        F.min("doc_id").alias("text_id"), F.first("bands").alias("bands")))
-    pairs = candidate_pairs(texts)
-    sets = own.select("doc_id", shingle_set(F.col("text")).alias("runs"))
-    compared = pairs.join(sets.toDF("a", "runs_a"), "a").join(sets.toDF("b", "runs_b"), "b")
-    links = compared.select("a", "b", jaccard("runs_a", "runs_b").alias("similarity")).filter(
-        F.col("similarity") >= SIMILARITY)
-    groups = connected_components(stored(links.select("a", "b")))
+        F.min("doc_id").alias("text_id"), F.first("sketch").alias("sketch")))
+    groups = linked_groups(own, texts)
     return signed.select("doc_id", "hash").join(texts.select("hash", "text_id"), "hash", "left").join(
         groups.select(F.col("node").alias("text_id"), "component"), "text_id", "left").select(
         "doc_id", F.coalesce("text_id", "doc_id").alias("text_id"),

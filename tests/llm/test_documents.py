@@ -3,6 +3,7 @@
 import hashlib
 import math
 import os
+import random
 import re
 import zlib
 from collections import Counter, defaultdict
@@ -11,7 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from taxonomist.llm import jobs, language_model
+from taxonomist.llm import jobs, language_model, near_duplicates
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -262,6 +263,27 @@ def test_near_duplicates(spark, folder, odd_rows):
     assert {k: r.class_id for k, r in got.items()} == group
 
 
+def test_near_duplicates_of_one_template(spark, monkeypatch):
+    """Made-up copies of one text, each with its own edits, so that no single copy resembles all others."""
+    monkeypatch.setattr(near_duplicates, "CELL", 50)
+    rng, texts = random.Random(3), {}
+    for i in range(400):
+        words = [f"w{k}" for k in range(300)]
+        for k in rng.sample(range(60), rng.randrange(3, 7)):
+            words[5 * k + 2] = f"edit{i}x{k}"
+        texts[i] = " ".join(words)
+    sets = {i: runs(t) for i, t in texts.items()}
+    group = {i: i for i in texts}
+    for a in texts:
+        for b in range(a):
+            if group[a] != group[b] and len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b]):
+                old, new = max(group[a], group[b]), min(group[a], group[b])
+                group = {k: new if g == old else g for k, g in group.items()}
+    documents = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    got = by_id(near_duplicates.near_duplicate_groups(documents))
+    assert {k: r.class_id for k, r in got.items()} == group
+
+
 def test_document_quality(spark, folder, odd_rows):
     got = by_id(jobs.document_quality(spark, folder))
     assert set(got) == {r[0] for r in odd_rows}
