@@ -3,7 +3,8 @@
 Each text gets a few measures (word length, symbols, repeated lines, words and windows). For each
 measure a KLL quantile sketch per language and source summarises all documents; sketches
 merge, so they are built where the rows are and only sketches are shuffled. A document
-fails if a measure lies far beyond the upper or lower quartile of its own group.
+fails if a measure lies far beyond the upper or lower quartile of its group. The fewer documents
+a group has, the more the quartiles of its whole language count.
 """
 
 from __future__ import annotations
@@ -33,7 +34,7 @@ RATIOS = {
     "echoed_words": ("n_echo_words", "n_words", 0.03),
 }
 FENCE = 5.0
-MIN_GROUP = 100
+HALF_WEIGHT = 100  # a group with so many documents counts as much as its language
 
 
 def repeated_words(found, count: int) -> np.ndarray:
@@ -92,7 +93,7 @@ def measured(documents: DataFrame, text: str = "text",
              groups: tuple[str, ...] = ("lang", "source")) -> DataFrame:
     """One row per document: all its columns as the struct `document`, groups and measures.
 
-    A null or empty text has no words.
+    The first of the groups is the language. A null or empty text has no words.
     """
     rows = documents.select(F.struct("*").alias("document"), measure(F.col(text)).alias("m"),
                             F.array(*(F.col(g).cast("string") for g in groups)).alias("group"))
@@ -110,28 +111,35 @@ def with_ratios(rows: DataFrame) -> DataFrame:
 def group_limits(rows: DataFrame) -> DataFrame:
     """Lowest and highest accepted value of each ratio, for each group.
 
-    Documents that fail the fixed base rules don't shape the limits. A group with fewer
-    than MIN_GROUP documents takes the limits of the merged sketches of all groups.
+    Documents that fail the fixed base rules don't shape the limits. The limits lie between those
+    of the group and those of its language, nearer to the group's the more documents it has.
     """
-    sketches = with_ratios(rows).filter(~F.col("base_failed")).groupBy("group").agg(
-        F.count(F.lit(1)).alias("n"), *(F.kll_sketch_agg_double(r).alias(r) for r in RATIOS))
+    sketches = stored(with_ratios(rows).filter(~F.col("base_failed")).groupBy("group").agg(
+        F.count(F.lit(1)).alias("n"), *(F.kll_sketch_agg_double(r).alias(r) for r in RATIOS)))
+    # An array, as the group is, so that a null language equals itself.
+    language = F.slice("group", 1, 1)
 
-    def limit(ratio: str, spread: float) -> list[Column]:
-        overall = sketches.agg(F.kll_merge_agg_double(ratio)).scalar()
-        sketch = F.when(F.col("n") >= MIN_GROUP, F.col(ratio)).otherwise(overall)
+    def limits(sketch: str, spread: float) -> Column:
         low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
         room = FENCE * F.greatest(high - low, F.lit(spread))
-        return [(low - room).alias(f"low_{ratio}"), (high + room).alias(f"high_{ratio}")]
+        return F.struct((low - room).alias("low"), (high + room).alias("high"))
 
-    return sketches.select(F.col("group").alias("limited_group"), *(
-        c for r, (_, _, spread) in RATIOS.items() for c in limit(r, spread)))
+    own = sketches.select("group", language.alias("language"), "n", *(
+        limits(r, spread).alias(r) for r, (_, _, spread) in RATIOS.items()))
+    whole = sketches.groupBy(language.alias("language")).agg(
+        *(F.kll_merge_agg_double(r).alias(r) for r in RATIOS)).select("language", *(
+            limits(r, spread).alias(f"all_{r}") for r, (_, _, spread) in RATIOS.items()))
+    weight = F.col("n") / (F.col("n") + HALF_WEIGHT)
+    return own.join(whole, "language").select(F.col("group").alias("limited_group"), *(
+        (weight * F.col(f"{r}.{end}") + (1 - weight) * F.col(f"all_{r}.{end}")).alias(f"{end}_{r}")
+        for r in RATIOS for end in ("low", "high")))
 
 
 def apply_quality_rules(rows: DataFrame) -> DataFrame:
     """Add base_failed and kept to the rows of `measured`.
 
     base_failed: fewer than MIN_WORDS words, or more than MAX_REPEATED_PERCENT percent of
-    the words repeated. kept: not so, and each ratio within the limits of the row's group.
+    the words repeated. kept: not so, and each ratio within the limits for the row's group.
     A group with a null language or source is a group like any other, and repeated rows are
     judged alike. The rows are read twice, for the limits and for the verdicts.
     """
