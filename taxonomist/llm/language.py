@@ -2,7 +2,8 @@
 
 A Bloom filter per language would need one lookup per language and n-gram. Here all
 filters share their slots: each slot is a bit mask of languages, and the AND of an
-n-gram's slots is the set of languages whose filters contain it. A text's language is
+n-gram's slots is the set of languages whose filters contain it. More languages than a mask
+has bits take several masks for each slot. A text's language is
 the one that contains most of its n-grams, after correction for false positives.
 """
 
@@ -21,7 +22,7 @@ from taxonomist.llm.textarrays import blocks, mix, text_bytes
 GRAM_BYTES = 4
 SLOT_BITS = 20
 LOOKUPS = 2
-MAX_LANGUAGES = 63
+MASK_LANGUAGES = 63  # each slot has a mask for every so many languages
 
 # A language contains an n-gram if the n-gram's share of the language's n-grams is at
 # least MIN_SHARE, and at least MIN_OF_BEST of its share in the language that uses it most.
@@ -33,7 +34,7 @@ UNKNOWN = "und"
 
 
 class LanguageFilter(NamedTuple):
-    """Masks by slot, and each language's share of set slots."""
+    """Masks by part of the languages and slot, and each language's share of set slots."""
 
     languages: list[str]
     masks: np.ndarray
@@ -97,50 +98,49 @@ def count_grams(labelled: DataFrame) -> DataFrame:
 def learn_languages(documents: DataFrame, text: str = "text", lang: str = "lang") -> LanguageFilter:
     """Fill the filters from all documents that have a text and a language.
 
-    The driver receives at most one mask for each of the 2 ** SLOT_BITS slots.
+    The driver receives at most one mask for each of the 2 ** SLOT_BITS slots and every
+    MASK_LANGUAGES languages.
     """
     from taxonomist.llm.storage import stored
 
     counts = stored(count_grams(documents.select(F.col(text).alias("text"), F.col(lang).alias("lang"))
                                 .filter("text is not null and lang is not null")))
-    totals = {r.lang: r.n for r in counts.groupBy("lang").agg(F.sum("n").alias("n"))
-              .orderBy("lang").limit(MAX_LANGUAGES + 1).collect()}
-    if len(totals) > MAX_LANGUAGES:
-        raise ValueError(f"more than {MAX_LANGUAGES} languages")
-    languages = list(totals)
-    masks = np.zeros(1 << SLOT_BITS, np.int64)
+    totals = counts.groupBy("lang").agg(F.sum("n").alias("n")).orderBy("lang").collect()
+    languages = [r.lang for r in totals]
+    masks = np.zeros((-(-len(languages) // MASK_LANGUAGES), 1 << SLOT_BITS), np.int64)
     if languages:
-        shares = F.array(*(F.coalesce(F.max(F.when(F.col("lang") == x, F.col("n") / totals[x])),
-                                      F.lit(0.0)) for x in languages))
-        table = counts.groupBy("gram").agg(shares.alias("shares"))
-        least = F.greatest(F.array_max("shares") * MIN_OF_BEST, F.lit(MIN_SHARE))
-        held = table.select("gram", sum(
-            (F.when(F.col("shares")[i] >= least, F.lit(1 << i)).otherwise(F.lit(0))
-             for i in range(len(languages))), F.lit(0).cast("long")).alias("mask")).filter("mask != 0")
+        numbered = documents.sparkSession.createDataFrame(
+            [(r.lang, *divmod(i, MASK_LANGUAGES), r.n) for i, r in enumerate(totals)],
+            "lang string, part int, bit int, total long")
+        shares = counts.join(F.broadcast(numbered), "lang").select(
+            "gram", F.struct((F.col("n") / F.col("total")).alias("share"), "part", "bit").alias("held"))
+        table = shares.groupBy("gram").agg(F.max("held.share").alias("most"),
+                                           F.collect_list("held").alias("held"))
+        least = F.greatest(F.col("most") * MIN_OF_BEST, F.lit(MIN_SHARE))
+        held = table.select("gram", F.explode(F.filter("held", lambda x: x["share"] >= least)).alias("x")) \
+            .select("gram", "x.part", F.expr("shiftleft(1L, x.bit)").alias("mask"))
 
         def place(batches):
             for batch in batches:
                 at = slots(np.asarray(batch.column("gram")))
+                part, mask = (np.tile(np.asarray(batch.column(c)), LOOKUPS) for c in ("part", "mask"))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(at.ravel()), pa.array(np.tile(np.asarray(batch.column("mask")), LOOKUPS))],
-                    ["slot", "mask"])
+                    [pa.array(part), pa.array(at.ravel()), pa.array(mask)], ["part", "slot", "mask"])
 
-        filled = held.mapInArrow(place, "slot long, mask long").groupBy("slot").agg(
+        filled = held.mapInArrow(place, "part int, slot long, mask long").groupBy("part", "slot").agg(
             F.bit_or("mask").alias("mask")).toArrow()
-        masks[np.asarray(filled["slot"])] = np.asarray(filled["mask"])
+        masks[np.asarray(filled["part"]), np.asarray(filled["slot"])] = np.asarray(filled["mask"])
     return LanguageFilter(languages, masks, np.array(
-        [np.mean((masks >> i) & 1) for i in range(len(languages))]))
+        [np.mean((masks[i // MASK_LANGUAGES] >> (i % MASK_LANGUAGES)) & 1) for i in range(len(languages))]))
 
 
 def _predict_block(texts: pa.Array, model: LanguageFilter) -> tuple[list, np.ndarray, np.ndarray]:
     row, codes = grams(texts)
     at = slots(codes)
-    held = model.masks[at[0]]
-    for other in at[1:]:
-        held = held & model.masks[other]
+    held = [np.bitwise_and.reduce(masks[at], axis=0) for masks in model.masks]
     n = np.bincount(row, minlength=len(texts))
     false = model.filled ** LOOKUPS
-    hits = np.stack([np.bincount(row, (held >> i) & 1, len(texts))
+    hits = np.stack([np.bincount(row, (held[i // MASK_LANGUAGES] >> (i % MASK_LANGUAGES)) & 1, len(texts))
                      for i in range(len(model.languages))], axis=1)
     hits = np.clip((hits - n[:, None] * false) / (1 - false), 0, None)
     best = hits.argmax(axis=1)
