@@ -57,7 +57,6 @@ class Encoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task for each core
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_str(self.specification)
-        self.tokenizer.encode_special_tokens = True
         self.folds = '"Lowercase"' in self.specification
 
     def _learn(self, pieces: dict[int, bytes]) -> None:

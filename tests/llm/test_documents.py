@@ -12,7 +12,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from taxonomist.llm import jobs, language_model, near_duplicates
+from taxonomist.llm import jobs, language, language_model, near_duplicates
+from taxonomist.llm.tokens import token_ids
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -288,3 +289,48 @@ def test_document_quality(spark, folder, odd_rows):
     got = by_id(jobs.document_quality(spark, folder))
     assert set(got) == {r[0] for r in odd_rows}
     assert all(0 <= r.quality <= 1 and 0 < r.site_rate < 1 for r in got.values())
+
+
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_special_strings_in_texts_become_special_ids(spark, name):
+    """Made-up texts that contain a vocabulary's own marks."""
+    texts = ["a <|endoftext|> b", "<|endoftext|>", "x  <|startoftext|>y.<|endoftext|>", "<|endoftext", " <|EndOfText|>"]
+    path = os.path.join(os.environ["TOKENIZER_DIR"], name)
+    got = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").select(
+        "doc_id", token_ids(F.col("text"), path, 7, spark).alias("ids")).collect()
+    assert [r.ids for r in sorted(got)] == encoded(texts, name, 7)
+
+
+def test_near_duplicates_with_repeated_passages(spark):
+    """Made-up pairs that share most word runs, while each text repeats a passage of its own."""
+    texts = {}
+    for pair in range(40):
+        common = " ".join(f"c{pair}x{i}" for i in range(200))
+        for side in (0, 1):
+            own = " ".join(f"o{pair}s{side}x{i}" for i in range(17))
+            texts[2 * pair + side] = common + " " + " ".join([own] * (10, 100, 400)[pair % 3])
+    assert all(0.8 <= similarity(texts[i], texts[i + 1]) < 0.85 for i in range(0, 80, 2))
+    documents = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    groups = {r.doc_id: r.class_id for r in near_duplicates.near_duplicate_groups(documents).collect()}
+    assert sum(groups[i + 1] == i for i in range(0, 80, 2)) >= 36
+    assert all(groups[i] in (i, i - i % 2) for i in groups)
+
+
+def test_languages_are_told_apart(spark):
+    """Held-out made-up texts in three languages, each with its own syllables."""
+    rng, rows = random.Random(8), []
+    syllables = {"xa": ["tha", "ing", "ere"], "xb": ["sch", "ung", "ein"], "xc": ["eau", "oir", "que"]}
+    for i in range(300):
+        lang = rng.choice(sorted(syllables))
+        words = ["".join(rng.choices(syllables[lang], k=3)) for _ in range(40)]
+        rows.append((i, " ".join(words), lang))
+    documents = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = language.learn_languages(documents.filter("doc_id % 3 > 0"))
+    found = documents.filter("doc_id % 3 = 0").select("lang", language.identify(F.col("text"), model, spark).alias("f"))
+    assert all(r.f.lang_pred == r.lang for r in found.collect())
+    # The same predictions from a plain count of shared runs of four letters.
+    def runs_of(text):
+        return {text[i:i + 4] for i in range(len(text) - 3)}
+    seen = {lang: set().union(*(runs_of(t) for i, t, own in rows if own == lang and i % 3)) for lang in syllables}
+    for i, text, lang in rows[::3]:
+        assert max(sorted(seen), key=lambda x: len(runs_of(text) & seen[x])) == lang
