@@ -27,7 +27,10 @@ from taxonomist.operators.graph import connected_components
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS = 25
-BAND_SLOTS = 5  # texts with a similarity of 0.8 miss all bands once in 20,000 times
+BAND_SLOTS = 5
+# How much more a word run can weigh for its repeats. Texts with a similarity of 0.8 miss all bands once in
+# 20,000 times; if all runs that only one of them has are repeated and no others, once in 300 times.
+REPEATED = 0.5
 SLOTS = BANDS * BAND_SLOTS
 PARITY_WORDS = 16  # of 64 bits
 CELL = 1024  # texts of a band that are held against as many others at a time
@@ -42,7 +45,7 @@ def weighted_shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarr
     new[1:] = (row[1:] != row[:-1]) | (hashes[1:] != hashes[:-1])
     first = np.flatnonzero(new)
     repeats = np.diff(np.append(first, len(row)))
-    return row[first], hashes[first], 1 + np.log(repeats)
+    return row[first], hashes[first], 1 + REPEATED * (1 - 1 / repeats)
 
 
 def signatures(row: np.ndarray, hashes: np.ndarray, weight: np.ndarray, count: int) -> np.ndarray:
