@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taxonomist.llm import (
-    fingerprints, language, language_model, mixing, near_duplicates, packing, quality_classifier,
+    exact_copies, fingerprints, language, language_model, mixing, near_duplicates, packing, quality_classifier,
     quality_rules, sharding, token_files,
 )
 from taxonomist.llm.ordering import with_running_totals
@@ -144,3 +144,10 @@ def document_packing(spark: SparkSession, folder: str) -> DataFrame:
     """The place of every piece of every tokenised document in sequences of 1024 tokens."""
     return packing.pack_documents(table(spark, folder, "documents"),
                                   tokenizer_file("byte_bpe_50k.json"), end_id=0)
+
+
+def document_exact_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """The document that stays of every group of equal texts."""
+    documents, state = f"{folder.rstrip('/')}/documents.parquet", new_folder(spark, "exact-copies")
+    exact_copies.take_in(spark, documents, state)
+    return exact_copies.copies(spark, documents, state).withColumnRenamed("digest", "text_sha256")
