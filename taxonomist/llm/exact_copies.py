@@ -18,8 +18,12 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from taxonomist.llm.storage import stored
 
-STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# RocksDB would reserve some megabytes of disk for each partition of the state, however small it is.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 WHITE_SPACE = " \t\n\v\f\r"
 
 # Texts to compare are found by the hash of their place: so many words of 64 bits say which hashes are in
@@ -74,12 +78,17 @@ def take_in(spark: SparkSession, documents: str, folder: str, key: str = "doc_id
     def changed(rows: DataFrame, batch: int) -> None:
         rows.write.mode("overwrite").parquet(f"{folder}/groups/batch={batch}")
 
-    before = spark.conf.get(STATE_PROVIDER)
-    spark.conf.set(STATE_PROVIDER, ROCKSDB)
+    before = {name: spark.conf.get(name, None) for name in STATE_SETTINGS}
+    for name, value in STATE_SETTINGS.items():
+        spark.conf.set(name, value)
     try:
         _finish(groups.writeStream.outputMode("update").foreachBatch(changed), f"{folder}/state")
     finally:
-        spark.conf.set(STATE_PROVIDER, before)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def texts_at(documents: DataFrame, places: DataFrame, key: str, text: str) -> DataFrame:
