@@ -9,6 +9,7 @@ the one that contains most of its n-grams, after correction for false positives.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -17,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from taxonomist.llm.textarrays import blocks, mix, text_bytes
+from taxonomist.llm.textarrays import SEGMENT_BYTES, Tally, blocks, mix, text_bytes
 
 GRAM_BYTES = 4
 SLOT_BITS = 20
@@ -41,25 +42,28 @@ class LanguageFilter(NamedTuple):
     filled: np.ndarray
 
 
-def grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Row and code of every run of GRAM_BYTES bytes of the lower-cased texts.
+def grams(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Row and code of every run of GRAM_BYTES bytes of the lower-cased texts, in parts.
 
     ASCII characters that are no letters count as spaces; runs with two of them in a row
     tell nothing about a language and are left out.
     """
     data, bounds = text_bytes(pc.utf8_lower(texts))
-    data = np.where((data >= 128) | ((data >= 97) & (data <= 122)), data, 32).astype(np.uint8)
-    count = max(len(data) - GRAM_BYTES + 1, 0)
-    codes = np.zeros(count, np.uint32)
-    for shift in range(GRAM_BYTES):
-        codes = (codes << np.uint32(8)) | data[shift:shift + count]
-    rows = np.repeat(np.arange(len(texts)), np.diff(bounds))
-    gap = data == 32
-    double = np.concatenate([gap[1:] & gap[:-1], [False]])
-    use = rows[:count] == rows[len(rows) - count:]
-    for shift in range(GRAM_BYTES - 1):
-        use &= ~double[shift:shift + count]
-    return rows[:count][use], codes[use]
+    for begin in range(0, len(data), SEGMENT_BYTES):
+        part = data[begin:begin + SEGMENT_BYTES + GRAM_BYTES - 1]
+        part = np.where((part >= 128) | ((part >= 97) & (part <= 122)), part, 32).astype(np.uint8)
+        count = max(len(part) - GRAM_BYTES + 1, 0)
+        codes = np.zeros(count, np.uint32)
+        for shift in range(GRAM_BYTES):
+            codes = (codes << np.uint32(8)) | part[shift:shift + count]
+        inside = np.clip(bounds - begin, 0, len(part))
+        rows = np.repeat(np.arange(len(texts), dtype=np.int32), np.diff(inside))
+        gap = part == 32
+        double = np.append(gap[1:] & gap[:-1], False)
+        use = rows[:count] == rows[len(rows) - count:]
+        for shift in range(GRAM_BYTES - 1):
+            use &= ~double[shift:shift + count]
+        yield rows[:count][use], codes[use]
 
 
 def slots(codes: np.ndarray) -> np.ndarray:
@@ -76,20 +80,17 @@ def count_grams(labelled: DataFrame) -> DataFrame:
         for batch in batches:
             names = batch.column("lang").dictionary_encode()
             names, numbers = names.dictionary, np.asarray(names.indices, dtype=np.uint64)
-            start, out = 0, []
+            start, found = 0, Tally()
             for texts in blocks(batch.column("text")):
-                row, codes = grams(texts)
-                keys, n = np.unique((numbers[start + row] << np.uint64(32)) | codes,
-                                    return_counts=True)
-                out.append((keys, n))
+                for row, codes in grams(texts):
+                    found.add((numbers[start + row] << np.uint64(32)) | codes)
                 start += len(texts)
-            if out:
-                keys, inverse = np.unique(np.concatenate([k for k, _ in out]), return_inverse=True)
-                n = np.bincount(inverse, np.concatenate([n for _, n in out]), len(keys))
+            keys, n = found.result()
+            if len(keys):
                 yield pa.RecordBatch.from_arrays(
                     [names.take(pa.array((keys >> np.uint64(32)).astype(np.int64))),
                      pa.array((keys & np.uint64(0xFFFFFFFF)).astype(np.int64)),
-                     pa.array(n.astype(np.int64))], ["lang", "gram", "n"])
+                     pa.array(n)], ["lang", "gram", "n"])
 
     return labelled.select("text", "lang").mapInArrow(count, "lang string, gram long, n long") \
         .groupBy("lang", "gram").agg(F.sum("n").alias("n"))
@@ -135,13 +136,17 @@ def learn_languages(documents: DataFrame, text: str = "text", lang: str = "lang"
 
 
 def _predict_block(texts: pa.Array, model: LanguageFilter) -> tuple[list, np.ndarray, np.ndarray]:
-    row, codes = grams(texts)
-    at = slots(codes)
-    held = [np.bitwise_and.reduce(masks[at], axis=0) for masks in model.masks]
-    n = np.bincount(row, minlength=len(texts))
+    hits, n = np.zeros((len(texts), len(model.languages))), np.zeros(len(texts))
+    for row, codes in grams(texts):
+        at = slots(codes)
+        n += np.bincount(row, minlength=len(texts))
+        for part, masks in enumerate(model.masks):
+            held = masks[at[0]]
+            for lookup in at[1:]:
+                held &= masks[lookup]
+            for bit in range(min(MASK_LANGUAGES, len(model.languages) - part * MASK_LANGUAGES)):
+                hits[:, part * MASK_LANGUAGES + bit] += np.bincount(row[(held >> bit) & 1 > 0], minlength=len(texts))
     false = model.filled ** LOOKUPS
-    hits = np.stack([np.bincount(row, (held[i // MASK_LANGUAGES] >> (i % MASK_LANGUAGES)) & 1, len(texts))
-                     for i in range(len(model.languages))], axis=1)
     hits = np.clip((hits - n[:, None] * false) / (1 - false), 0, None)
     best = hits.argmax(axis=1)
     most, total = hits.max(axis=1), hits.sum(axis=1)

@@ -19,11 +19,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from taxonomist.llm.storage import stored
-from taxonomist.llm.textarrays import blocks, lower_ascii, text_bytes, words
+from taxonomist.llm.textarrays import Tally, blocks, lower_ascii, text_bytes, words
 
 DEPTH = 5
 SEGMENT = 1 << 20
-FREQUENT = 1 << 21  # entries of each kind that a worker holds, of some 30 bytes each
+FREQUENT = 1 << 20  # entries of each kind that a worker holds, of some 30 bytes each
 EDGE = 255  # stands before and after a text; no UTF-8 text contains it
 GRAM, WORD = 0, 1
 
@@ -93,16 +93,16 @@ def count_corpus(texts: DataFrame) -> DataFrame:
     def count(batches):
         for batch in batches:
             for learn in (True, False):
-                found = {GRAM: [], WORD: []}
+                found = {GRAM: Tally(), WORD: Tally()}
                 for part in blocks(batch.column("text").filter(pc.equal(batch.column("learn"), learn))):
                     data, bounds = text_bytes(part)
                     data = lower_ascii(data)
-                    found[WORD].append(np.unique(words(data, bounds).hash, return_counts=True))
-                    found[GRAM] += [np.unique(code, return_counts=True) for _, code in grams(data, bounds)]
-                for kind, parts in found.items():
-                    if parts:
-                        keys, place = np.unique(np.concatenate([k for k, _ in parts]), return_inverse=True)
-                        n = np.bincount(place, np.concatenate([n for _, n in parts]), len(keys)).astype(np.int64)
+                    found[WORD].add(words(data, bounds).hash)
+                    for _, code in grams(data, bounds):
+                        found[GRAM].add(code)
+                for kind, tally in found.items():
+                    keys, n = tally.result()
+                    if len(keys):
                         yield pa.RecordBatch.from_arrays(
                             [pa.array(np.full(len(keys), kind, np.int8)), pa.array(keys.view(np.int64)),
                              pa.array(n), pa.array(n * learn)], ["kind", "key", "n", "learned"])
@@ -290,6 +290,7 @@ def score(documents: DataFrame, learn: Column, key: str = "doc_id", text: str =
             ["n_bytes", "n_words", "score", "n_known", "logs", "rare_codes", "rare_words"])
 
     own = stored(texts.select("doc_id", scored(F.col("text")).alias("s")).select("doc_id", "s.*"))
+    shared.unpersist()
 
     def looked_up(column: str, entries: DataFrame) -> DataFrame:
         return own.select("doc_id", F.explode(column).alias("key")).groupBy("doc_id", "key").agg(

@@ -13,8 +13,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 1 << 20
 SEGMENT_BYTES = 1 << 20
+TALLY_WAITING = 1 << 19
 BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 1 << 64)
 
@@ -27,6 +28,31 @@ class Words(NamedTuple):
     chars: np.ndarray
 
 
+class Tally:
+    """Sums numbers by key; what it holds grows with the distinct keys, not with what is added."""
+
+    def __init__(self):
+        self.keys, self.sums, self.waiting, self.size = np.zeros(0, np.uint64), np.zeros(0, np.int64), [], 0
+
+    def add(self, keys: np.ndarray) -> None:
+        """Count each of these keys once more."""
+        self.waiting.append(np.unique(keys, return_counts=True))
+        self.size += len(self.waiting[-1][0])
+        if self.size > max(len(self.keys), TALLY_WAITING):
+            self.result()
+
+    def result(self) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct keys in order, and the sum of each."""
+        keys = np.concatenate([self.keys, *(k for k, _ in self.waiting)])
+        sums = np.concatenate([self.sums, *(n for _, n in self.waiting)])
+        order = np.argsort(keys, kind="stable")
+        keys, sums = keys[order], sums[order]
+        first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[:len(keys)])
+        self.keys, self.waiting, self.size = keys[first], [], 0
+        self.sums = np.add.reduceat(sums, first) if len(first) else sums
+        return self.keys, self.sums
+
+
 def blocks(texts: pa.Array, size: int = BLOCK_BYTES) -> Iterator[pa.Array]:
     """Consecutive slices of about `size` bytes; a longer text is a slice of its own."""
     ends = np.cumsum(np.asarray(pc.fill_null(pc.binary_length(texts), 0), dtype=np.int64))
