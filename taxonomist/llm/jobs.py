@@ -24,6 +24,8 @@ WORDS = r"[^\x20\x09-\x0D]+"
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    # Texts are long: with the usual 10,000 rows a batch, workers would hold much more than they work on.
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 

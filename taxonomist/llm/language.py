@@ -76,21 +76,25 @@ def slots(codes: np.ndarray) -> np.ndarray:
 def count_grams(labelled: DataFrame) -> DataFrame:
     """How often each n-gram occurs in each language. labelled: text, lang."""
 
+    def rows(names, tally):
+        keys, n = tally.take()
+        return pa.RecordBatch.from_arrays(
+            [pa.array(list(names), pa.string()).take(pa.array((keys >> np.uint64(32)).astype(np.int64))),
+             pa.array((keys & np.uint64(0xFFFFFFFF)).astype(np.int64)), pa.array(n)], ["lang", "gram", "n"])
+
     def count(batches):
+        names, found = {}, Tally()
         for batch in batches:
-            names = batch.column("lang").dictionary_encode()
-            names, numbers = names.dictionary, np.asarray(names.indices, dtype=np.uint64)
-            start, found = 0, Tally()
+            langs = batch.column("lang").dictionary_encode()
+            numbers = np.array([names.setdefault(x, len(names)) for x in langs.dictionary.to_pylist()], np.uint64)
+            numbers, start = numbers[np.asarray(langs.indices)], 0
             for texts in blocks(batch.column("text")):
                 for row, codes in grams(texts):
                     found.add((numbers[start + row] << np.uint64(32)) | codes)
                 start += len(texts)
-            keys, n = found.result()
-            if len(keys):
-                yield pa.RecordBatch.from_arrays(
-                    [names.take(pa.array((keys >> np.uint64(32)).astype(np.int64))),
-                     pa.array((keys & np.uint64(0xFFFFFFFF)).astype(np.int64)),
-                     pa.array(n)], ["lang", "gram", "n"])
+            if found.full():
+                yield rows(names, found)
+        yield rows(names, found)
 
     return labelled.select("text", "lang").mapInArrow(count, "lang string, gram long, n long") \
         .groupBy("lang", "gram").agg(F.sum("n").alias("n"))

@@ -90,22 +90,27 @@ def count_corpus(texts: DataFrame) -> DataFrame:
     texts: text and learn. n counts all texts, learned those to learn from.
     """
 
+    def rows(kind, learn, tally):
+        keys, n = tally.take()
+        return pa.RecordBatch.from_arrays(
+            [pa.array(np.full(len(keys), kind, np.int8)), pa.array(keys.view(np.int64)), pa.array(n),
+             pa.array(n * learn)], ["kind", "key", "n", "learned"])
+
     def count(batches):
+        found = {(kind, learn): Tally() for kind in (GRAM, WORD) for learn in (True, False)}
         for batch in batches:
             for learn in (True, False):
-                found = {GRAM: Tally(), WORD: Tally()}
                 for part in blocks(batch.column("text").filter(pc.equal(batch.column("learn"), learn))):
                     data, bounds = text_bytes(part)
                     data = lower_ascii(data)
-                    found[WORD].add(words(data, bounds).hash)
+                    found[WORD, learn].add(words(data, bounds).hash)
                     for _, code in grams(data, bounds):
-                        found[GRAM].add(code)
-                for kind, tally in found.items():
-                    keys, n = tally.result()
-                    if len(keys):
-                        yield pa.RecordBatch.from_arrays(
-                            [pa.array(np.full(len(keys), kind, np.int8)), pa.array(keys.view(np.int64)),
-                             pa.array(n), pa.array(n * learn)], ["kind", "key", "n", "learned"])
+                        found[GRAM, learn].add(code)
+            for (kind, learn), tally in found.items():
+                if tally.full():
+                    yield rows(kind, learn, tally)
+        for (kind, learn), tally in found.items():
+            yield rows(kind, learn, tally)
 
     return texts.select("text", "learn").mapInArrow(
         count, "kind byte, key long, n long, learned long").groupBy("kind", "key").agg(

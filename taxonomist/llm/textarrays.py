@@ -15,7 +15,8 @@ import pyarrow.compute as pc
 
 BLOCK_BYTES = 1 << 20
 SEGMENT_BYTES = 1 << 20
-TALLY_WAITING = 1 << 19
+TALLY_WAITING = 1 << 18
+TALLY_KEYS = 1 << 20
 BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 1 << 64)
 
@@ -29,7 +30,7 @@ class Words(NamedTuple):
 
 
 class Tally:
-    """Sums numbers by key; what it holds grows with the distinct keys, not with what is added."""
+    """Counts keys; what it holds grows with the distinct ones only."""
 
     def __init__(self):
         self.keys, self.sums, self.waiting, self.size = np.zeros(0, np.uint64), np.zeros(0, np.int64), [], 0
@@ -39,10 +40,9 @@ class Tally:
         self.waiting.append(np.unique(keys, return_counts=True))
         self.size += len(self.waiting[-1][0])
         if self.size > max(len(self.keys), TALLY_WAITING):
-            self.result()
+            self._merge()
 
-    def result(self) -> tuple[np.ndarray, np.ndarray]:
-        """The distinct keys in order, and the sum of each."""
+    def _merge(self) -> None:
         keys = np.concatenate([self.keys, *(k for k, _ in self.waiting)])
         sums = np.concatenate([self.sums, *(n for _, n in self.waiting)])
         order = np.argsort(keys, kind="stable")
@@ -50,7 +50,17 @@ class Tally:
         first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[:len(keys)])
         self.keys, self.waiting, self.size = keys[first], [], 0
         self.sums = np.add.reduceat(sums, first) if len(first) else sums
-        return self.keys, self.sums
+
+    def full(self) -> bool:
+        """Whether it is time to pass on what was counted."""
+        return len(self.keys) > TALLY_KEYS
+
+    def take(self) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct keys in order and the sum of each; the count starts anew."""
+        self._merge()
+        found = self.keys, self.sums
+        self.__init__()
+        return found
 
 
 def blocks(texts: pa.Array, size: int = BLOCK_BYTES) -> Iterator[pa.Array]:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from taxonomist.llm.textarrays import blocks, hash_spans, is_break, text_bytes
 
-REMEMBERED = 400_000
+REMEMBERED = 150_000
 PLAIN_WORD = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+")
 
 # How byte-level vocabularies write a byte: printable ones as they are, all others as the
