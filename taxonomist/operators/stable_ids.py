@@ -5,56 +5,128 @@ order, gets the first of s, s-2, s-3, ... (s = loader slug of its name) that no
 source id holds yet. Names 'a', 'a', 'a 2' give a, a-2, a-2-2; names 'a 2', 'a', 'a'
 give a-2, a, a-3.
 
-Every candidate of a slug keeps the slug's family (the slug without trailing
-numeric suffixes), so families are independent:
-
-* A family whose new records all share one slug s, and whose issued ids are exactly
-  s, s-2, ..., s-c, continues the sequence at c+1: that is a rank in load order,
-  computed in blocks of positions so that a hot family spreads over many tasks.
-* Any other family (several slugs, or issued ids off the sequence) is allocated
-  sequentially in load order by one grouped pandas step per family, which holds
-  only that family's new records and issued ids.
+Records of one slug take its candidates in load order, each the next one that is still free. So a record's
+number follows from its rank within the slug and from the candidates that the slug has to pass over:
+
+* ids issued before;
+* ids that are also the name of other records, as `a-2` is for `a 2`, if the first of those is loaded before
+  the record whose turn it would be;
+* its own name, if a shorter slug took it.
+
+The last point leads from shorter slugs to longer ones, so the slugs are settled in rounds by their number of
+numeric suffixes. A round handles only the names in question, never the records. Ranks are counted in blocks of
+positions, so that a name that a third of all records share spreads over many tasks.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BooleanType, LongType, StructType
 
-from taxonomist.functions.text import slug_family, slug_loader
+from taxonomist.functions.text import slug_loader
+from taxonomist.session import reuse
 
-# Positions per ranking block of a single-slug family.
+# Positions per block of a running sum.
 RANK_BLOCK = 65536
 
-ALLOCATED_SCHEMA = "source_id string, skill_id string"
+# The number at the end of a candidate id such as s-2, and all such numbers.
+SUFFIX = "-([2-9]|[1-9][0-9]{1,17})$"
+SUFFIXES = "((?:-(?:[2-9]|[1-9][0-9]{1,17}))*)$"
+
+ISSUED = -1  # stands for the rank that an issued id was taken at: before all records
 
 
 def _candidate(slug, k):
     return F.when(k == 1, slug).otherwise(F.concat(slug, F.lit("-"), k.cast("string")))
 
 
-def _allocate_family(new: pd.DataFrame, issued: pd.DataFrame) -> pd.DataFrame:
-    """Sequential allocation for one contested family, in load order."""
-    if new.empty:
-        return pd.DataFrame({"source_id": [], "skill_id": []})
-    taken = set(issued["skill_id"].tolist())
-    new = new.sort_values("_ord", kind="stable")
-    next_k: dict[str, int] = {}
-    out_ids = []
-    for slug in new["slug"].tolist():
-        k = next_k.get(slug, 1)
-        cand = slug if k == 1 else f"{slug}-{k}"
-        while cand in taken:
-            k += 1
-            cand = f"{slug}-{k}"
-        taken.add(cand)
-        # Ids only accumulate, so every earlier candidate of this slug stays taken.
-        next_k[slug] = k + 1
-        out_ids.append(cand)
-    return pd.DataFrame({"source_id": new["source_id"].tolist(), "skill_id": out_ids})
+def running_sum(rows: DataFrame, key: str, order: Sequence[str], value: str, name: str,
+                ties: Sequence[str] = ()) -> DataFrame:
+    """Add the sum of `value` over a row and all earlier rows of the same key.
+
+    The last column of `order` is an integer; `ties` orders rows that are equal in `order`. Each block of RANK_BLOCK
+    integers is summed by itself and then raised by what lies before it.
+    """
+    block = [*order[:-1], "_block"]
+    rows = rows.withColumn("_block", F.floor(F.col(order[-1]) / RANK_BLOCK))
+    before = Window.partitionBy(key).orderBy(*block).rowsBetween(Window.unboundedPreceding, -1)
+    blocks = rows.groupBy(key, *block).agg(F.sum(value).alias("_sum")).select(
+        key, *block, F.coalesce(F.sum("_sum").over(before), F.lit(0)).alias("_before"))
+    within = Window.partitionBy(key, *block).orderBy(*order, *ties).rowsBetween(Window.unboundedPreceding, 0)
+    return rows.join(blocks, [key, *block]).withColumn(name, F.col("_before") + F.sum(value).over(within)).drop(
+        "_block", "_before")
+
+
+def numbered(name: str) -> list[Column]:
+    """The slug that has this name among its candidates, and the candidate's number."""
+    return [F.regexp_replace(name, SUFFIX, "").alias("slug"),
+            F.nullif(F.regexp_extract(name, SUFFIX, 1), F.lit("")).cast("long").alias("number")]
+
+
+def issued_numbers(issued: DataFrame, slugs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """slug and `used`, how many candidates are issued from the first one on without a gap; slug and number of others."""
+    numbers = reuse(issued.select(F.col("skill_id").alias("slug"), F.lit(1).cast("long").alias("number")).unionByName(
+        issued.select(*numbered("skill_id")).filter("number is not null")).join(slugs, "slug", "left_semi"))
+    block = F.floor((F.col("number") - 1) / RANK_BLOCK)
+    place = F.row_number().over(Window.partitionBy("slug", "block").orderBy("number"))
+    starts = numbers.withColumn("block", block).withColumn("place", place).groupBy("slug", "block").agg(
+        F.count_if(F.col("number") == F.col("block") * RANK_BLOCK + F.col("place")).alias("run"))
+    in_order = Window.partitionBy("slug").orderBy("block")
+    whole = (F.col("run") == RANK_BLOCK) & (F.row_number().over(in_order) == F.col("block") + 1)
+    reached = F.coalesce(F.min("whole").over(in_order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(True))
+    used = starts.withColumn("whole", whole).withColumn("next", F.row_number().over(in_order) == F.col("block") + 1) \
+        .withColumn("reached", reached).filter("reached and next").groupBy("slug").agg(F.sum("run").alias("used"))
+    used = reuse(used.filter("used > 0"))
+    rest = numbers.join(used, "slug", "left").filter("number > coalesce(used, 0)").select("slug", "number")
+    return used, rest
+
+
+@F.arrow_udf(ArrayType(StructType().add("number", LongType()).add("turn", LongType()).add("passed", BooleanType())))
+def pass_over(used: pa.Array, rivals: pa.Array) -> pa.Array:
+    """Whose turn each contested candidate of a slug is, and whether the slug has to pass it over.
+
+    rivals: number and rank of the contested candidates in order; rank says how many of the slug's records come
+    before the first record with that name.
+    """
+    out = []
+    for gone, own in zip(used.to_pylist(), rivals.to_pylist()):
+        found = []
+        for rival in own:
+            turn = rival["number"] - gone
+            passed = turn > rival["rank"]
+            gone += passed
+            found.append({"number": rival["number"], "turn": turn, "passed": passed})
+        out.append(found)
+    return pa.array(out, pa.list_(pa.struct([("number", pa.int64()), ("turn", pa.int64()), ("passed", pa.bool_())])))
+
+
+def passed_turns(rivals: DataFrame, used: DataFrame) -> DataFrame:
+    """slug and turn for each candidate that a slug passes over: from this rank on, records move on by one number.
+
+    rivals: slug, number and rank of all contested candidates.
+    """
+    waiting = reuse(rivals.groupBy("slug", "number").agg(F.min("rank").alias("rank")).withColumn(
+        "depth", F.length(F.regexp_replace(F.regexp_extract("slug", SUFFIXES, 1), "[^-]", ""))))
+    rounds = waiting.agg(F.max("depth")).first()[0]
+    taken, settled = None, []
+    for depth in range(0 if rounds is None else rounds + 2):
+        own = waiting.filter(F.col("depth") == depth).select("slug", "number", "rank")
+        if taken is not None:
+            own = own.unionByName(taken.select("slug", F.lit(1).cast("long").alias("number"),
+                                               F.lit(ISSUED).cast("long").alias("rank")))
+        found = reuse(own.groupBy("slug").agg(F.array_sort(F.collect_list(F.struct("number", "rank"))).alias("rivals"))
+                      .join(used, "slug", "left").select("slug", F.inline(pass_over(
+                          F.coalesce("used", F.lit(0)).cast("long"), F.col("rivals")))))
+        taken = found.filter("not passed").select(_candidate(F.col("slug"), F.col("number")).alias("slug"))
+        settled.append(found.filter("passed").select("slug", "turn"))
+    out = waiting.select("slug", F.col("number").alias("turn")).limit(0)
+    for turns in settled:
+        out = out.unionByName(turns)
+    return out
 
 
 def allocate_ids(new: DataFrame, issued: DataFrame | None, order: Sequence[str]) -> DataFrame:
@@ -66,60 +138,29 @@ def allocate_ids(new: DataFrame, issued: DataFrame | None, order: Sequence[str])
     Returns source_id, skill_id.
     """
     order = list(order)
-    recs = (new.select("source_id", *order, slug_loader("name").alias("slug"))
-            .withColumn("family", slug_family("slug")))
-    fam_new = recs.groupBy("family").agg(F.min("slug").alias("slug0"),
-                                         F.max("slug").alias("slug1"))
-    one_slug = F.col("slug0") == F.col("slug1")
-    if issued is None:
-        iss = None
-        fam = fam_new.select("family", one_slug.alias("simple"), F.lit(0).alias("offset"))
-    else:
-        suffix = F.expr("substr(skill_id, length(slug0) + 2)")
-        k = (F.when(F.col("skill_id") == F.col("slug0"), F.lit(1).cast("long"))
-             .when(F.col("skill_id").startswith(F.concat(F.col("slug0"), F.lit("-")))
-                   & suffix.rlike("^[1-9][0-9]{0,17}$") & (suffix.cast("long") >= 2),
-                   suffix.cast("long")))
-        iss = (issued.select("skill_id", slug_family("skill_id").alias("family"))
-               .join(fam_new.select("family", "slug0"), "family"))
-        fam_iss = iss.groupBy("family").agg(F.count(F.lit(1)).alias("c"),
-                                            F.max(k).alias("kmax"),
-                                            F.count_if(k.isNull()).alias("bad"))
-        fam = (fam_new.join(fam_iss, "family", "left")
-               .select("family",
-                       (one_slug & (F.col("c").isNull()
-                                    | ((F.col("bad") == 0) & (F.col("kmax") == F.col("c")))))
-                       .alias("simple"),
-                       F.coalesce(F.col("c"), F.lit(0)).alias("offset")))
-
-    # Single-slug families: rank in load order, block by block.
-    flagged = recs.join(fam.select("family", "simple", "offset"), "family")
-    simple = flagged.filter("simple").drop("simple")
-    block = order[:-1] + ["_block"]
-    simple = simple.withColumn("_block", F.floor(F.col(order[-1]) / RANK_BLOCK))
-    counts = simple.groupBy("family", *block).agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy("family").orderBy(*block).rowsBetween(
-        Window.unboundedPreceding, -1)
-    counts = counts.withColumn("_before", F.coalesce(F.sum("_n").over(before), F.lit(0)))
-    within = Window.partitionBy("family", *block).orderBy(*order)
-    ranked = (simple.join(counts.select("family", *block, "_before"), ["family", *block])
-              .withColumn("_k", F.col("offset") + F.col("_before") + F.row_number().over(within)))
-    simple_ids = ranked.select("source_id", _candidate(F.col("slug"), F.col("_k")).alias("skill_id"))
-
-    # Contested families: sequential allocation per family.
-    # Load order as fixed-width text, so pandas sorts it without knowing the columns.
-    load_order = F.concat_ws("/", *[F.lpad(F.col(o).cast("string"), 20, "0") for o in order])
-    contested = flagged.filter(~F.col("simple")).select(
-        "family", "source_id", "slug", load_order.alias("_ord"))
-    if iss is None:
-        contested_issued = new.sparkSession.createDataFrame([], "family string, skill_id string")
-    else:
-        contested_issued = iss.join(fam.filter(~F.col("simple")).select("family"),
-                                    "family").select("family", "skill_id")
-    contested_ids = (contested.groupBy("family")
-                     .cogroup(contested_issued.groupBy("family"))
-                     .applyInPandas(_allocate_family, ALLOCATED_SCHEMA))
-    return simple_ids.unionByName(contested_ids)
+    records = new.select("source_id", *order, slug_loader("name").alias("slug"))
+    slugs = records.select("slug").distinct()
+    # Other names that are candidates of a slug, each at the place of its first record.
+    names = records.filter(F.col("slug").rlike(SUFFIX)).groupBy("slug").agg(F.min(F.struct(*order)).alias("first")).select(
+        *numbered("slug"), "first.*").join(slugs, "slug", "left_semi")
+    ranked = reuse(running_sum(
+        records.select("*", F.lit(None).cast("long").alias("number"), F.lit(1).alias("counts")).unionByName(
+            names.select(F.lit(None).cast("string").alias("source_id"), "*", F.lit(0).alias("counts"))),
+        "slug", order, "counts", "rank").select("source_id", "slug", "number", "rank"))
+    rivals = ranked.filter("number is not null").select("slug", "number", "rank")
+    used = ranked.select("slug", F.col("rank").alias("used")).limit(0)
+    if issued is not None:
+        used, rest = issued_numbers(issued, slugs)
+        rivals = rivals.unionByName(rest.withColumn("rank", F.lit(ISSUED).cast("long"))).join(used, "slug", "left").filter(
+            "number > coalesce(used, 0)").drop("used")
+    turns = passed_turns(rivals, used)
+    moved = running_sum(
+        ranked.filter("number is null").select("source_id", "slug", "rank", F.lit(0).alias("counts")).unionByName(
+            turns.select(F.lit(None).cast("string").alias("source_id"), "slug", F.col("turn").alias("rank"),
+                         F.lit(1).alias("counts"))), "slug", ["rank"], "counts", "moved", [F.desc("counts")])
+    number = F.col("rank") + F.col("moved") + F.coalesce("used", F.lit(0))
+    return moved.filter("counts = 0").join(used, "slug", "left").select(
+        "source_id", _candidate(F.col("slug"), number).alias("skill_id"))
 
 
 def history_ids(kept_all: DataFrame) -> DataFrame:

@@ -73,6 +73,13 @@ def snapshot_of(records: DataFrame, manifests: DataFrame, version: str | None =
     return history_with_ids(records, manifests).filter(F.col("version") == F.lit(chosen))
 
 
+def unkeyed_snapshot(records: DataFrame, manifests: DataFrame) -> DataFrame:
+    """Kept records of the newest version without skill ids, for what doesn't need them."""
+    order = release_order(manifests)
+    kept = versioned_kept(records, manifests)
+    return kept.filter(F.col("version") == F.lit(order[-1].version)) if order else kept.limit(0)
+
+
 LEDGER_COLUMNS = ["import_batch_id", "version_label", "file_path", "skill_count",
                   "attribution_count", "is_current", "previous_batch_id", "imported_at"]
 

@@ -12,7 +12,7 @@ from taxonomist.functions.text import fold
 from taxonomist.operators.quality import Rule, quality_report
 from taxonomist.plans import merge as mg
 from taxonomist.plans.taxonomy import Taxonomy
-from taxonomist.schemas import MART_COLUMNS
+from taxonomist.schemas import INPUT_TABLES, MART_COLUMNS
 from taxonomist.sources.catalog import unique_records
 from taxonomist.sources.tables import Inputs
 
@@ -80,23 +80,46 @@ def _latest_build(spark: SparkSession, root: str) -> Row | None:
         return None
 
 
+# Columns of the raw inputs that may be null.
+OPTIONAL = {"description", "group_name", "source_uri", "updated_by"}
+
+# Keys of the raw inputs.
+INPUT_KEYS = {
+    "curated_skills": ["skill_id"],
+    "curated_capabilities": ["capability_id"],
+    "curated_redirects": ["from_skill_id"],
+    "curated_synonyms": ["skill_id", "synonym"],
+    "curated_implies": ["from_skill_id", "to_skill_id"],
+    "curated_capability_skills": ["capability_id", "skill_id"],
+    "curated_sources": ["entity_kind", "entity_id", "source"],
+    "tenant_visibility": ["tenant_id", "entity_kind", "entity_id"],
+}
+
+# Ids and enums of the raw inputs that are compared in their folded form.
+FOLDED = {
+    "curated_skills": ["skill_id", "skill_type", "lifecycle_state"],
+    "curated_capabilities": ["capability_id", "lifecycle_state"],
+    "curated_redirects": ["from_skill_id", "to_skill_id", "reason"],
+    "curated_synonyms": ["skill_id", "synonym", "source"],
+    "curated_implies": ["from_skill_id", "to_skill_id", "source", "lifecycle_state"],
+    "curated_capability_skills": ["capability_id", "skill_id", "source"],
+    "curated_sources": ["entity_id", "source"],
+    "tenant_visibility": ["tenant_id", "entity_id", "visibility_state"],
+}
+
+
 def input_rules() -> list[Rule]:
-    """Declared rules over the raw curated and catalog inputs (ids and enums folded)."""
-    return [
-        Rule("catalog_records", "not_null", ["id"]),
-        Rule("catalog_records", "not_null", ["name"]),
-        Rule("curated_skills", "not_null", ["skill_id"]),
-        Rule("curated_skills", "not_null", ["name"]),
-        Rule("curated_skills", "not_null", ["skill_type"]),
-        Rule("curated_skills", "not_null", ["lifecycle_state"]),
-        Rule("catalog_records", "unique", ["version", "id"], label="id"),
-        Rule("curated_skills", "unique", ["skill_id"]),
-        Rule("curated_capabilities", "unique", ["capability_id"]),
-        Rule("curated_synonyms", "unique_combination", ["skill_id", "synonym"]),
-        Rule("curated_capability_skills", "unique_combination", ["capability_id", "skill_id"]),
-        Rule("tenant_visibility", "unique_combination", ["tenant_id", "entity_kind", "entity_id"]),
+    """Declared rules over the raw curated and catalog inputs."""
+    rules = [Rule("catalog_records", "not_null", ["id"]), Rule("catalog_records", "not_null", ["name"]),
+             Rule("catalog_records", "unique", ["version", "id"], label="id")]
+    for table, key in INPUT_KEYS.items():
+        rules += [Rule(table, "not_null", [c]) for c in INPUT_TABLES[table].names if c not in OPTIONAL]
+        rules.append(Rule(table, "unique" if len(key) == 1 else "unique_combination", key))
+    return rules + [
         Rule("curated_skills", "accepted_values", ["skill_type"], SKILL_TYPES),
         Rule("curated_skills", "accepted_values", ["lifecycle_state"], LIFECYCLE_STATES),
+        Rule("curated_capabilities", "accepted_values", ["lifecycle_state"], LIFECYCLE_STATES),
+        Rule("curated_implies", "accepted_values", ["lifecycle_state"], EDGE_STATES),
         Rule("curated_redirects", "accepted_values", ["reason"], REDIRECT_REASONS),
         Rule("tenant_visibility", "accepted_values", ["visibility_state"], VISIBILITY_STATES),
         Rule("curated_capability_skills", "range", ["weight"]),
@@ -107,42 +130,16 @@ def input_rules() -> list[Rule]:
 
 
 def input_tables(inputs: Inputs) -> dict[str, DataFrame]:
-    """Raw inputs as the input rules see them: catalog copies once (the key rule
-    counts ids repeated at different positions), curated ids and enums folded."""
-    cat = unique_records(inputs.catalog_records)
-    sk = inputs.curated_skills
-    return {
-        "catalog_records": cat,
-        "curated_skills": sk.select(fold("skill_id").alias("skill_id"), "name",
-                                    fold("skill_type").alias("skill_type"),
-                                    fold("lifecycle_state").alias("lifecycle_state")),
-        "curated_capabilities": inputs.curated_capabilities.select(
-            fold("capability_id").alias("capability_id")),
-        "curated_synonyms": inputs.curated_synonyms.select(
-            fold("skill_id").alias("skill_id"), fold("synonym").alias("synonym")),
-        "curated_capability_skills": inputs.curated_capability_skills.select(
-            fold("capability_id").alias("capability_id"), fold("skill_id").alias("skill_id"),
-            "weight"),
-        "tenant_visibility": inputs.tenant_visibility.select(
-            fold("tenant_id").alias("tenant_id"), "entity_kind",
-            fold("entity_id").alias("entity_id"),
-            fold("visibility_state").alias("visibility_state")),
-        "curated_redirects": inputs.curated_redirects.select(
-            fold("from_skill_id").alias("from_skill_id"), fold("to_skill_id").alias("to_skill_id"),
-            fold("reason").alias("reason")),
-        "curated_implies": inputs.curated_implies.select(
-            fold("from_skill_id").alias("from_skill_id"), fold("to_skill_id").alias("to_skill_id"),
-            "strength"),
-    }
+    """Raw inputs as the input rules see them: ids and enums folded, and catalog copies once, so that a repeated
+    catalog id is one at several positions of a version."""
+    tables = {name: inputs.table(name).withColumns({c: fold(c) for c in columns}) for name, columns in FOLDED.items()}
+    return tables | {"catalog_records": unique_records(inputs.catalog_records).select(
+        "version", "id", "name", "record_pos")}
 
 
 def input_quality_report(inputs: Inputs) -> DataFrame:
     """One failure count per declared rule over the raw inputs."""
-    tables = input_tables(inputs)
-    # A repeated catalog id means the same id at several positions of one version.
-    tables["catalog_records"] = tables["catalog_records"].select("version", "id", "name",
-                                                                 "record_pos")
-    return quality_report(tables, input_rules())
+    return quality_report(input_tables(inputs), input_rules())
 
 
 def mart_rules() -> list[Rule]:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from taxonomist.plans import merge as mg
 from taxonomist.plans import staging as st
-from taxonomist.plans.catalog_state import snapshot_of
+from taxonomist.plans.catalog_state import snapshot_of, unkeyed_snapshot
 from taxonomist.schemas import MART_COLUMNS
 from taxonomist.sources.tables import Inputs
 
@@ -37,6 +37,13 @@ class Taxonomy:
             return self._snapshot
         return snapshot_of(self.inputs.catalog_records, self.inputs.catalog_manifests)
 
+    @cached_property
+    def unkeyed_snapshot(self) -> DataFrame:
+        """The snapshot for tables without skills: issuing skill ids would be wasted on them."""
+        if self._snapshot is not None:
+            return self._snapshot
+        return unkeyed_snapshot(self.inputs.catalog_records, self.inputs.catalog_manifests)
+
     # -- curated -----------------------------------------------------------
     @cached_property
     def curated_skills(self):
@@ -93,7 +100,7 @@ class Taxonomy:
 
     @cached_property
     def catalog_capabilities(self):
-        return st.catalog_capabilities(self.snapshot)
+        return st.catalog_capabilities(self.unkeyed_snapshot)
 
     @cached_property
     def catalog_capability_skills(self):
@@ -101,7 +108,7 @@ class Taxonomy:
 
     @cached_property
     def catalog_capability_sources(self):
-        return st.catalog_capability_sources(self.snapshot)
+        return st.catalog_capability_sources(self.unkeyed_snapshot)
 
     # -- ontology ----------------------------------------------------------
     @cached_property

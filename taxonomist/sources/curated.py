@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from taxonomist import schemas
 from taxonomist.plans import staging as st
@@ -33,8 +33,8 @@ ONE_KIND_FILES = {
 
 
 def read_curated_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
-    """Read a headed curated CSV with its declared types; an empty cell is null and a
-    malformed row fails the read.
+    """Read a headed curated CSV with its declared types; an empty cell, quoted or not, is null and a
+    malformed row fails the read. Quoted cells can hold commas, line breaks and doubled quotes.
 
     A file of ONE_KIND_FILES is returned in the columns of its combined table, so that the files of both
     kinds can be united. Source files of capabilities have no source_uri; it is null.
@@ -46,8 +46,11 @@ def read_curated_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
         if f.name != "entity_kind" and (table, f.name) != ("capability_sources", "source_uri")])
     rows = (spark.read.schema(in_file)
             .option("header", True).option("mode", "FAILFAST")
-            .option("timestampFormat", "yyyy-MM-dd HH:mm:ss")
+            .option("quote", '"').option("escape", '"').option("multiLine", True)
+            .option("emptyValue", "")
             .csv(path))
+    rows = rows.select(*(F.nullif(F.col(f.name), F.lit("")).alias(f.name) if f.dataType == StringType() else f.name
+                         for f in in_file))
     if kind is None:
         return rows
     rows = rows.withColumnRenamed(f"{kind}_id", "entity_id").withColumn("entity_kind", F.lit(kind))

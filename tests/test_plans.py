@@ -21,12 +21,10 @@ def test_no_cartesian_product(spark, small_dir, name):
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
 
 
-def test_python_only_in_contested_id_allocation(spark, small_dir):
-    for name in ["snapshot_diff", "merge_capabilities", "ontology_synonyms", "quality_report"]:
+def test_no_records_pass_through_python(spark, small_dir):
+    for name in ["snapshot_diff", "merge_capabilities", "ontology_synonyms", "quality_report", "assign_stable_ids"]:
         plan = plan_text(getattr(queries, name)(spark, small_dir))
-        assert "Python" not in plan and "ArrowEval" not in plan, name
-    plan = plan_text(queries.assign_stable_ids(spark, small_dir))
-    assert "FlatMapCoGroupsInPandas" in plan
+        assert "Python" not in plan and "ArrowEval" not in plan and "InPandas" not in plan, name
 
 
 def test_scan_prunes_columns_and_pushes_filters(spark, small_dir):

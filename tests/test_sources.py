@@ -45,6 +45,18 @@ def test_curated_csv_types(spark):
     assert str(rows[0].weight) == "0.50" and rows[1].skill_id is None and rows[1].weight is None
 
 
+def test_curated_csv_cells_arrive_unchanged(spark, tmp_path):
+    cells = ['say "hi", ok', "two\nlines", "a\\, \"b\"", " edge ", "é\r\n漢", "", None]
+    with open(tmp_path / "skills.csv", "w", newline="", encoding="utf-8") as f:
+        f.write("skill_id,name,description,skill_type,lifecycle_state,created_at,updated_at\n")
+        for i, cell in enumerate(cells):
+            quoted = "" if cell is None else '"' + cell.replace('"', '""') + '"'
+            f.write(f"s{i},n,{quoted},hard,published,2025-01-01 00:00:00.123456,\n")
+    rows = read_curated_csv(spark, str(tmp_path / "skills.csv"), "skills").orderBy("skill_id").collect()
+    assert [r.description for r in rows] == [c or None for c in cells]
+    assert rows[0].created_at.microsecond == 123456 and rows[0].updated_at is None
+
+
 @pytest.mark.parametrize("table, header, row, expected", [
     ("skill_sources", "skill_id,source,source_id,source_uri,imported_at", "a,manual,X1,,2024-01-01 00:00:00",
      ("skill", "a", "manual", "X1", None, dt.datetime(2024, 1, 1))),

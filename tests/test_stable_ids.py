@@ -3,6 +3,7 @@
 import random
 import re
 
+from taxonomist.operators import stable_ids
 from taxonomist.operators.stable_ids import allocate_ids, upsert_id_map
 
 
@@ -57,6 +58,19 @@ def test_hot_single_slug_family_spans_blocks(spark):
     assert got == sequential(rows, ["python", "python-2"])
 
 
+def test_names_that_are_candidates_of_others(spark, monkeypatch):
+    """Long runs of numbered names and issued ids, in blocks of a few positions."""
+    monkeypatch.setattr(stable_ids, "RANK_BLOCK", 4)
+    rng = random.Random(5)
+    names = ["a"] * 12 + [f"a {i}" for i in range(2, 15)] + [f"a {i} {j}" for i in (2, 3) for j in (2, 3, 2)] + ["a 2 3 4", "a 02"]
+    ids = ["a", *(f"a-{i}" for i in range(2, 30)), "a-2-2", "a-2-3", "a-3-2", "b-2", "a-2-3-4", "a-40"]
+    for _ in range(5):
+        rows = [(f"s{i}", rng.choice(names), 1, p) for i, p in enumerate(rng.sample(range(400), 120))]
+        issued = ids[:rng.randrange(14)] + rng.sample(ids, 6)
+        assert allocate(spark, rows, issued) == sequential(rows, issued)
+        assert allocate(spark, rows, None) == sequential(rows, [])
+
+
 def test_upsert_keeps_first_and_refreshes_last(spark):
     import datetime as dt
     t0, t1 = dt.datetime(2024, 1, 1), dt.datetime(2025, 1, 1)
