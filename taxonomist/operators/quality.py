@@ -83,7 +83,8 @@ class Rule:
 ROW_KINDS = {"not_null", "accepted_values", "range", "no_self_loop"}
 
 
-def _row_condition(rule: Rule):
+def row_condition(rule: Rule):
+    """Whether a row breaks a rule of ROW_KINDS."""
     c = [F.col(x) for x in rule.columns]
     if rule.kind == "not_null":
         return c[0].isNull()
@@ -109,7 +110,7 @@ def quality_report(tables: dict[str, DataFrame], rules: Sequence[Rule]) -> DataF
         if r.kind in ROW_KINDS:
             by_table.setdefault(r.table, []).append(r)
     for table, rs in by_table.items():
-        counts = tables[table].agg(*[F.count_if(_row_condition(r)).alias(f"r{i}")
+        counts = tables[table].agg(*[F.count_if(row_condition(r)).alias(f"r{i}")
                                      for i, r in enumerate(rs)])
         stack = F.inline(F.array(*[F.struct(F.lit(r.table).alias("table_name"),
                                             F.lit(r.kind).alias("rule"),

@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from taxonomist.functions.text import fold
-from taxonomist.operators.quality import Rule, quality_report
+from taxonomist.operators.quality import Rule, quality_report, row_condition
 from taxonomist.plans import merge as mg
+from taxonomist.plans.store import publish_marts
 from taxonomist.plans.taxonomy import Taxonomy
 from taxonomist.schemas import INPUT_TABLES, MART_COLUMNS
 from taxonomist.sources.catalog import unique_records
@@ -22,8 +23,6 @@ EDGE_STATES = ["published", "deprecated", "suppressed"]
 REDIRECT_REASONS = ["duplicate", "renamed", "merged", "standardised"]
 VISIBILITY_STATES = ["enabled", "hidden"]
 
-BUILDS_SCHEMA = "number long, folder string"
-
 
 def materialize(df: DataFrame, path: str) -> DataFrame:
     """Write `df` to `path` and read it back: a durable lineage cut that survives
@@ -32,54 +31,6 @@ def materialize(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def write_marts(marts: dict[str, DataFrame], out_root: str) -> dict[str, str]:
-    """Replace each published table under out_root/<table>; returns the paths."""
-    paths = {}
-    for name, df in marts.items():
-        path = f"{out_root.rstrip('/')}/{name}"
-        df.select(*MART_COLUMNS[name]).write.mode("overwrite").parquet(path)
-        paths[name] = path
-    return paths
-
-
-def read_marts(spark: SparkSession, out_root: str) -> dict[str, DataFrame]:
-    return {name: spark.read.parquet(f"{out_root.rstrip('/')}/{name}") for name in MART_COLUMNS}
-
-
-def publish_marts(marts: dict[str, DataFrame], root: str) -> dict[str, DataFrame]:
-    """Make these tables the published ones under `root`, all at once.
-
-    They are written to a folder of their own beside earlier builds. Readers see them when the last step
-    records the build; if a write fails before, the earlier build stays current.
-    """
-    spark = next(iter(marts.values())).sparkSession
-    root = root.rstrip("/")
-    latest = _latest_build(spark, root)
-    folder = f"build-{uuid.uuid4().hex}"
-    write_marts(marts, f"{root}/{folder}")
-    spark.createDataFrame([((latest.number if latest else 0) + 1, folder)], BUILDS_SCHEMA).coalesce(1).write.mode(
-        "append").parquet(f"{root}/_builds")
-    return published_marts(spark, root)
-
-
-def published_marts(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    """The tables of the latest build that `publish_marts` completed under `root`."""
-    root = root.rstrip("/")
-    latest = _latest_build(spark, root)
-    if latest is None:
-        raise FileNotFoundError(f"nothing is published under {root}")
-    return read_marts(spark, f"{root}/{latest.folder}")
-
-
-def _latest_build(spark: SparkSession, root: str) -> Row | None:
-    try:
-        return spark.read.schema(BUILDS_SCHEMA).parquet(f"{root}/_builds").orderBy(F.desc("number")).first()
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return None
-
-
 # Columns of the raw inputs that may be null.
 OPTIONAL = {"description", "group_name", "source_uri", "updated_by"}
 
@@ -184,7 +135,6 @@ def mart_rules() -> list[Rule]:
           Rule("tenant_capability_visibility", "accepted_values", ["visibility_state"],
                VISIBILITY_STATES)]
     fks = [("dim_skill_synonyms", "skill_id", "dim_skills", "skill_id"),
-           ("dim_skill_redirects", "from_skill_id", "dim_skills", "skill_id"),
            ("dim_skill_redirects", "to_skill_id", "dim_skills", "skill_id"),
            ("bridge_skill_implies", "from_skill_id", "dim_skills", "skill_id"),
            ("bridge_skill_implies", "to_skill_id", "dim_skills", "skill_id"),
@@ -224,23 +174,97 @@ def enforce_gate(report: DataFrame) -> None:
                                           for r in failed))
 
 
+def staged_taxonomy(inputs: Inputs, work: str, snapshot: DataFrame | None = None) -> Taxonomy:
+    """The taxonomy with what several tables share, the catalog snapshot and the merged skills, written under `work`."""
+    snap = materialize(Taxonomy(inputs, snapshot).snapshot, f"{work}/catalog_snapshot")
+    tax = Taxonomy(inputs, snap)
+    tax.__dict__["skills"] = materialize(tax.skills, f"{work}/merged_skills")
+    return tax
+
+
 def build_taxonomy(inputs: Inputs, out_root: str, snapshot: DataFrame | None = None,
                    with_report: bool = True) -> dict[str, DataFrame]:
-    """Build and publish the ten tables; then the input quality report.
+    """Build the ten tables and publish them under out_root, where they replace earlier ones; then the input quality
+    report, in a folder of its own for each build."""
+    out_root = out_root.rstrip("/")
+    run = uuid.uuid4().hex
+    tax = staged_taxonomy(inputs, f"{out_root}/_staging/{run}", snapshot)
+    marts = publish_marts(tax.marts(), out_root)
+    if with_report:
+        input_quality_report(inputs).write.parquet(f"{out_root}/_quality_report/{run}")
+    return marts
+
+
+# Of rows that share a key, the first one by these columns is published; a minus stands for descending order.
+PREFERRED_ROWS = {
+    "dim_skill_redirects": ["to_skill_id"],
+    "bridge_skill_implies": ["-strength"],
+    "dim_skill_sources": ["imported_at"],
+    "dim_capability_sources": ["imported_at"],
+    "tenant_skill_visibility": ["-updated_at", "-visibility_state"],
+    "tenant_capability_visibility": ["-updated_at", "-visibility_state"],
+}
+
 
-    The catalog snapshot is written once under out_root/_staging so that the ten
-    table writes do not recompute the catalog history.
+def judge_marts(marts: dict[str, DataFrame], work: str) -> dict[str, DataFrame]:
+    """The tables with `outcome`, the first rule that a row breaks or null.
+
+    The order is not_null, accepted_values, range, no_self_loop, unique, preferred_synonym, relationship. Each kind
+    sees only rows that broke no rule before, so what is left satisfies all rules together.
     """
-    tax = Taxonomy(inputs, snapshot)
-    snap = materialize(tax.snapshot, f"{out_root.rstrip('/')}/_staging/catalog_snapshot")
-    tax = Taxonomy(inputs, snap)
-    merged_skills = materialize(tax.skills, f"{out_root.rstrip('/')}/_staging/merged_skills")
-    tax.__dict__["skills"] = merged_skills
-    write_marts(tax.marts(), out_root)
-    if with_report:
-        input_quality_report(inputs).write.mode("overwrite").parquet(
-            f"{out_root.rstrip('/')}/_quality_report")
-    return read_marts(inputs.spark, out_root)
+    rules = mart_rules()
+
+    def of(table: str, *kinds: str) -> list[Rule]:
+        return [r for kind in kinds for r in rules if (r.table, r.kind) == (table, kind)]
+
+    judged = {}
+    for table, df in marts.items():
+        broken = F.coalesce(*(F.when(row_condition(r), r.kind) for r in of(
+            table, "not_null", "accepted_values", "range", "no_self_loop")))
+        df = df.select(*MART_COLUMNS[table], broken.alias("outcome"))
+        for rule in of(table, "unique", "unique_combination"):
+            order = [F.desc(c[1:]) if c.startswith("-") else F.asc_nulls_last(c)
+                     for c in PREFERRED_ROWS.get(table, []) + MART_COLUMNS[table]]
+            place = F.row_number().over(Window.partitionBy(F.col("outcome").isNull(), *rule.columns).orderBy(*order))
+            df = df.withColumn("place", place).withColumn("outcome", F.when(
+                F.col("outcome").isNull() & (F.col("place") > 1), "unique").otherwise(F.col("outcome"))).drop("place")
+        judged[table] = materialize(df, f"{work}/{table}")
+
+    def left(table: str) -> DataFrame:
+        return judged[table].filter("outcome is null").drop("outcome")
+
+    def rejected(table: str, column: str, keys: DataFrame, outcome: str, also=F.lit(True)) -> DataFrame:
+        known = keys.select(F.col(keys.columns[0]).alias(column), F.lit(True).alias("known")).distinct()
+        return judged[table].join(known, column, "left").withColumn("outcome", F.when(
+            F.col("outcome").isNull() & F.col("known").isNull() & also, outcome).otherwise(F.col("outcome"))).select(
+            *MART_COLUMNS[table], "outcome")
+
+    judged["dim_skills"] = materialize(rejected(
+        "dim_skills", "skill_id", left("dim_skill_synonyms").filter("is_preferred").select("skill_id"),
+        "preferred_synonym", F.col("lifecycle_state").isin("published", "deprecated")), f"{work}/served_skills")
+    for rule in (r for r in rules if r.kind == "relationship"):
+        parent, key = rule.parent
+        judged[rule.table] = rejected(rule.table, rule.columns[0], left(parent).select(key), "relationship")
+    return judged
+
+
+def release_valid_rows(inputs: Inputs, root: str) -> DataFrame:
+    """Publish the rows that keep every rule under `root`, and quarantine the others with the rule they break.
+
+    Returns table_name, outcome ('published' or the rule) and row_count. Quarantined rows lie under
+    root/_quarantine, in a folder for each release.
+    """
+    root, run = root.rstrip("/"), uuid.uuid4().hex
+    work = f"{root}/_staging/{run}"
+    judged = judge_marts(staged_taxonomy(inputs, work).marts(), f"{work}/judged")
+    counts = []
+    for table, df in judged.items():
+        judged[table] = df = materialize(df, f"{work}/outcomes/{table}")
+        df.filter("outcome is not null").write.parquet(f"{root}/_quarantine/{run}/{table}")
+        counts.append(df.groupBy(F.lit(table).alias("table_name"), F.coalesce("outcome", F.lit("published")).alias(
+            "outcome")).agg(F.count(F.lit(1)).alias("row_count")))
+    publish_marts({table: df.filter("outcome is null") for table, df in judged.items()}, root)
+    return reduce(DataFrame.unionByName, counts)
 
 
 def refresh_taxonomy(inputs: Inputs, old_marts: dict[str, DataFrame], old_snapshot: DataFrame,

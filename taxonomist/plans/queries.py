@@ -26,6 +26,7 @@ from taxonomist.plans import publish as pb
 from taxonomist.plans.catalog_state import (
     LEDGER_COLUMNS, history_ledger, history_with_ids, release_order, versioned_kept,
 )
+from taxonomist.plans.store import publish_marts
 from taxonomist.plans.taxonomy import Taxonomy
 from taxonomist.session import ensure_checkpoint_dir
 from taxonomist.sources import catalog as cat
@@ -533,8 +534,16 @@ def curated_load(spark, base_dir):
     return load_curated(spark, work_root(spark, "curated"), tables)
 
 
-def taxonomy_build(spark, base_dir):
-    marts = pb.build_taxonomy(_inputs(spark, base_dir), work_root(spark, "taxonomy"))
+def published_root(spark: SparkSession) -> str:
+    """Where the build jobs publish if they are not told another place; each build replaces the one before."""
+    base = ensure_checkpoint_dir(spark)
+    if not base:
+        raise RuntimeError("name a place to publish to, or set spark.checkpoint.dir to a shared folder")
+    return f"{base.rstrip('/')}/taxonomist/published"
+
+
+def taxonomy_build(spark, base_dir, published: str | None = None):
+    marts = pb.build_taxonomy(_inputs(spark, base_dir), published or published_root(spark))
     return marts["dim_skills"]
 
 
@@ -551,7 +560,13 @@ def enforce_taxonomy_quality(spark, base_dir):
     return report
 
 
+def validated_release(spark, base_dir, published: str | None = None):
+    """Publish only rows that keep every declared rule, and count what each rule held back."""
+    return pb.release_valid_rows(_inputs(spark, base_dir), published or f"{published_root(spark)}-valid")
+
+
 def incremental_taxonomy_refresh(spark, base_dir):
+    """Publish the taxonomy without the newest catalog version, then bring the published tables up to date."""
     i = _inputs(spark, base_dir)
     order = release_order(i.catalog_manifests)
     root = work_root(spark, "taxonomy-refresh")
@@ -560,8 +575,5 @@ def incremental_taxonomy_refresh(spark, base_dir):
     new_snap = hist.filter(F.col("version") == F.lit(order[-1].version))
     old_snap = (hist.filter(F.col("version") == F.lit(order[-2].version)) if len(order) > 1
                 else new_snap.limit(0))
-    old = pb.build_taxonomy(i, f"{root}/before", snapshot=old_snap, with_report=False)
-    refreshed = pb.refresh_taxonomy(i, old, old_snap, new_snap)
-    pb.write_marts(refreshed, f"{root}/after")
-    return pb.read_marts(spark, f"{root}/after")["dim_skills"]
-
+    old = pb.build_taxonomy(i, root, snapshot=old_snap, with_report=False)
+    return publish_marts(pb.refresh_taxonomy(i, old, old_snap, new_snap), root)["dim_skills"]

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from taxonomist.plans import publish as pb
 from taxonomist.plans.catalog_state import history_with_ids, release_order
+from taxonomist.plans.store import latest_build, publish_marts, published_marts
 from taxonomist.schemas import MART_COLUMNS
 from taxonomist.sources.tables import Inputs
 
@@ -23,7 +24,7 @@ def test_refresh_equals_full_rebuild(spark, small_dir):
     old_snap = hist.filter(F.col("version") == order[-2].version)
     new_snap = hist.filter(F.col("version") == order[-1].version)
     old = pb.build_taxonomy(i, f"{root}/old", snapshot=old_snap, with_report=False)
-    refreshed = pb.refresh_taxonomy(i, old, old_snap, new_snap)
+    refreshed = publish_marts(pb.refresh_taxonomy(i, old, old_snap, new_snap), f"{root}/old")
     full = pb.build_taxonomy(i, f"{root}/full", snapshot=new_snap, with_report=False)
     for name in MART_COLUMNS:
         assert rows_of(refreshed[name].select(*MART_COLUMNS[name])) == rows_of(full[name]), name
@@ -51,13 +52,47 @@ def test_a_complete_build_replaces_the_published_one(spark, tmp_path):
 
     root = str(tmp_path)
     with pytest.raises(FileNotFoundError):
-        pb.published_marts(spark, root)
+        published_marts(spark, root)
     for value in ("first", "second"):
-        pb.publish_marts(tables(value), root)
-        assert {df.first()[0] for df in pb.published_marts(spark, root).values()} == {value}
+        publish_marts(tables(value), root)
+        assert {df.first()[0] for df in published_marts(spark, root).values()} == {value}
     stopped = tables("third")
     last = [*stopped][-1]
     stopped[last] = stopped[last].filter(F.raise_error(F.lit("stopped")).isNull())
     with pytest.raises(Exception, match="stopped"):
-        pb.publish_marts(stopped, root)
-    assert {df.first()[0] for df in pb.published_marts(spark, root).values()} == {"second"}
+        publish_marts(stopped, root)
+    assert {df.first()[0] for df in published_marts(spark, root).values()} == {"second"}
+
+
+def test_only_changed_buckets_are_written(spark, tmp_path):
+    def tables(names):
+        return {table: spark.createDataFrame([(n,) for n in names], "k string").select(*(F.col("k").alias(c) for c in columns))
+                for table, columns in MART_COLUMNS.items()}
+
+    def files():
+        return {t: {b["bucket"]: b["folder"] for b in build["buckets"]} for t, build in latest_build(spark, str(tmp_path)).items()}
+
+    names = [f"n{i}" for i in range(200)]
+    publish_marts(tables(names), str(tmp_path), 16)
+    before = files()
+    earlier = published_marts(spark, str(tmp_path))["dim_skills"]
+    publish_marts(tables(names[1:]) | {"dim_skills": tables(names)["dim_skills"]}, str(tmp_path), 16)
+    after = files()
+    assert after["dim_skills"] == before["dim_skills"] and len(before["dim_skills"]) == 16
+    for table in after.keys() - {"dim_skills"}:
+        assert sum(after[table][b] != before[table][b] for b in before[table]) == 1
+        assert published_marts(spark, str(tmp_path))[table].count() == 199
+    publish_marts(tables([]), str(tmp_path), 16)
+    assert published_marts(spark, str(tmp_path))["dim_skills"].count() == 0 and earlier.count() == 200
+
+
+def test_a_release_holds_only_valid_rows(spark, odd_dir, tmp_path):
+    i = Inputs(spark, odd_dir)
+    counts = {(r.table_name, r.outcome): r.row_count for r in pb.release_valid_rows(i, str(tmp_path)).collect()}
+    marts = published_marts(spark, str(tmp_path))
+    assert pb.quality_gate(marts).filter("not passed").count() == 0
+    full = pb.build_taxonomy(i, str(tmp_path / "all"), with_report=False)
+    assert len({outcome for _, outcome in counts}) > 5
+    for table, df in full.items():
+        assert sum(n for (t, _), n in counts.items() if t == table) == df.count()
+        assert marts[table].count() == counts.get((table, "published"), 0)
