@@ -13,6 +13,10 @@ from pyspark.sql import functions as F
 from taxonomist.session import reuse
 
 
+# Paths of up to 2 ** DOUBLINGS edges serve as steps of a closure.
+DOUBLINGS = 3
+
+
 def cut_lineage(df: DataFrame, step: int = 0) -> DataFrame:
     """Materialise one iteration's state with a reliable checkpoint, computed once."""
     return reuse(df)
@@ -58,39 +62,39 @@ def weighted_closure(edges: DataFrame) -> DataFrame:
     edges: src, dst, w with w in [0, 1] (decimal). depth is the fewest edges; best is
     the largest product of weights along any path, which is attained on a simple path
     because weights never exceed 1; repeated edges count once, with the largest weight, and
-    products are rounded to 18 places after each step. Semi-naive iteration: only the pairs that
-    improved in the last round are extended by one edge, the extensions are reduced
-    per pair before they meet the state, and only improving pairs are written back.
+    products are rounded to 18 places after each step.
+
+    First, paths of up to 2 ** DOUBLINGS edges are made by joining paths with themselves. Then the pairs that
+    improved in the last round are extended by all these paths at once, so a graph with paths of 50 edges takes
+    some ten rounds. Extensions are reduced per pair before they meet the state.
     """
-    edges = cut_lineage(edges.filter(F.col("src") != F.col("dst"))
-                        .groupBy("src", "dst").agg(F.max("w").alias("w")))
-    state = cut_lineage(edges.select("src", "dst", F.col("w").cast("decimal(38,18)").alias("best"),
-                                     F.lit(1).alias("depth")))
-    delta = state
-    step_edges = edges.select(F.col("src").alias("dst"), F.col("dst").alias("nxt"), "w")
-    step = 0
+    state = cut_lineage(edges.filter(F.col("src") != F.col("dst")).groupBy("src", "dst").agg(
+        F.max("w").cast("decimal(38,18)").alias("best"), F.lit(1).alias("depth")))
+
+    def extended(pairs: DataFrame, steps: DataFrame) -> DataFrame:
+        """Pairs of the state that get better, or new ones, when `pairs` are followed by `steps`."""
+        after = steps.select(F.col("src").alias("dst"), F.col("dst").alias("to"), F.col("best").alias("more"),
+                             F.col("depth").alias("further"))
+        found = pairs.join(after, "dst").filter("src != to").groupBy("src", F.col("to").alias("dst")).agg(
+            F.max((F.col("best") * F.col("more")).cast("decimal(38,18)")).alias("best"),
+            F.min(F.col("depth") + F.col("further")).alias("depth"))
+        old = state.select("src", "dst", F.col("best").alias("b"), F.col("depth").alias("d"))
+        return cut_lineage(found.join(old, ["src", "dst"], "left").filter(
+            "b is null or best > b or depth < d").select(
+            "src", "dst", F.greatest("best", "b").alias("best"), F.least("depth", "d").alias("depth")))
+
+    steps, improved, rounds = state, state, 0
     while True:
-        step += 1
-        cand = (delta.join(step_edges, "dst")
-                .filter(F.col("src") != F.col("nxt"))
-                .groupBy("src", F.col("nxt").alias("dst"))
-                .agg(F.max((F.col("best") * F.col("w")).cast("decimal(38,18)")).alias("best"),
-                     F.min(F.col("depth") + 1).alias("depth")))
-        old = state.select("src", "dst", F.col("best").alias("ob"), F.col("depth").alias("od"))
-        improved = cut_lineage(
-            cand.join(old, ["src", "dst"], "left")
-            .filter(F.col("ob").isNull() | (F.col("best") > F.col("ob"))
-                    | (F.col("depth") < F.col("od")))
-            .select("src", "dst",
-                    F.when(F.col("ob").isNull(), F.col("best"))
-                    .otherwise(F.greatest("best", "ob")).alias("best"),
-                    F.when(F.col("od").isNull(), F.col("depth"))
-                    .otherwise(F.least("depth", "od")).alias("depth")), step)
+        improved = extended(improved if rounds >= DOUBLINGS else state, steps)
         if improved.isEmpty():
             return state
         state = cut_lineage(state.join(improved.select("src", "dst"), ["src", "dst"], "left_anti")
-                            .unionByName(improved), step)
-        delta = improved
+                            .unionByName(improved))
+        rounds += 1
+        if rounds <= DOUBLINGS:
+            steps = state
+        if rounds == DOUBLINGS:
+            improved = state
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

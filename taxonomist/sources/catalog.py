@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from datetime import timezone
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, StringType, StructField, StructType
 
@@ -153,7 +153,7 @@ def flatten_catalog(records: DataFrame, import_batch_id: Column | str, now: Colu
         F.lit(None).cast("string").alias("skill_id"), "name", "type_id", "type_name",
         "info_url", "description", "description_source", "category_id", "category_name",
         "subcategory_id", "subcategory_name", "is_software", "is_language",
-        record_payload().alias("payload"), now.cast("timestamp").alias("imported_at"),
+        (F.col("payload") if "payload" in records.columns else record_payload()).alias("payload"), now.cast("timestamp").alias("imported_at"),
         "record_pos",
     )
 
@@ -207,39 +207,48 @@ EXPORT_RECORD_SCHEMA = StructType([
     StructField("category", schemas.INT_ID_NAME), StructField("subcategory", schemas.INT_ID_NAME),
     StructField("isSoftware", BooleanType()), StructField("isLanguage", BooleanType()),
 ])
+# Records are read as text first, so that their other fields stay in the payload.
 EXPORT_FILE_SCHEMA = StructType([
     StructField("attributions", schemas.CATALOG_MANIFESTS["attributions"].dataType),
-    StructField("data", ArrayType(EXPORT_RECORD_SCHEMA)),
+    StructField("data", ArrayType(StringType())),
 ])
 MANIFEST_FILE_SCHEMA = "version string, filename string, source string, notes string"
 
 
-def read_manifest_file(spark: SparkSession, manifest_path: str):
-    """The manifest JSON object of one export: version and filename (required)."""
-    rows = spark.read.schema(MANIFEST_FILE_SCHEMA).option("multiLine", True).json(
-        manifest_path).collect()
-    if len(rows) != 1 or not rows[0].version or not rows[0].filename:
-        raise ValueError(f"{manifest_path} is not a manifest with version and filename")
-    return rows[0]
+def read_manifest_files(spark: SparkSession, pattern: str) -> list[Row]:
+    """The manifests of exports: JSON objects with version and filename (required). One for each export."""
+    rows = spark.read.schema(MANIFEST_FILE_SCHEMA).option("multiLine", True).json(pattern).orderBy("version").collect()
+    if not rows or not all(r.version and r.filename for r in rows):
+        raise ValueError(f"{pattern} is not a manifest with version and filename")
+    return rows
 
 
 def read_export_files(spark: SparkSession, manifest_path: str, received_at,
                       partitions: int | None = None) -> tuple[DataFrame, DataFrame]:
+    """`read_export` of the export that a manifest file names."""
+    entries = read_manifest_files(spark, manifest_path)
+    if len(entries) > 1:
+        raise ValueError(f"{manifest_path} has several manifests")
+    return read_export(spark, manifest_path.rsplit("/", 1)[0], entries[0], received_at, partitions)
+
+
+def read_export(spark: SparkSession, folder: str, entry: Row, received_at,
+                partitions: int | None = None) -> tuple[DataFrame, DataFrame]:
     """Read an export as (records, manifest row) in the shape of the raw input tables.
 
     The manifest names the version and the export file beside it; every element of
     the export's data[] array becomes one record with its 1-based file position. A
     JSON document is read whole by one task, so the records are spread over
-    `partitions` tasks (default: the shuffle partition count) right after.
+    `partitions` tasks (default: the shuffle partition count) right after. `payload` is the
+    whole record, unknown fields included. A missing or malformed file fails the read.
     """
-    entry = read_manifest_file(spark, manifest_path)
-    folder = manifest_path.rsplit("/", 1)[0]
     export = (spark.read.schema(EXPORT_FILE_SCHEMA).option("multiLine", True)
-              .json(f"{folder}/{entry.filename}"))
+              .option("mode", "FAILFAST").json(f"{folder}/{entry.filename}"))
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     at = F.lit(received_at).cast("timestamp")
-    records = (export.select(F.posexplode("data").alias("pos", "r"))
+    records = (export.select(F.posexplode("data").alias("pos", "payload"))
                .repartition(n)
+               .withColumn("r", F.from_json("payload", EXPORT_RECORD_SCHEMA))
                .select(F.lit(entry.version).alias("version"), F.lit(entry.filename).alias("file_name"),
                        (F.col("pos") + 1).cast("long").alias("record_pos"),
                        F.col("r.id").alias("id"), F.col("r.name").alias("name"),
@@ -249,7 +258,7 @@ def read_export_files(spark: SparkSession, manifest_path: str, received_at,
                        F.col("r.category").alias("category"),
                        F.col("r.subcategory").alias("subcategory"),
                        F.col("r.isSoftware").alias("is_software"),
-                       F.col("r.isLanguage").alias("is_language"), at.alias("received_at")))
+                       F.col("r.isLanguage").alias("is_language"), at.alias("received_at"), "payload"))
     manifest = export.select(
         F.lit(entry.version).alias("version"), F.lit(entry.filename).alias("file_name"),
         F.lit(entry.source).alias("source"), F.lit(entry.notes).alias("notes"),

@@ -32,6 +32,16 @@ ONE_KIND_FILES = {
 }
 
 
+def curated_file_schema(table: str) -> StructType:
+    """The columns of a curated file with their declared types."""
+    kind, combined = ONE_KIND_FILES.get(table, (None, table))
+    if kind is None:
+        return CSV_SCHEMAS[combined]
+    return StructType([
+        StructField(f"{kind}_id" if f.name == "entity_id" else f.name, f.dataType) for f in CSV_SCHEMAS[combined]
+        if f.name != "entity_kind" and (table, f.name) != ("capability_sources", "source_uri")])
+
+
 def read_curated_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
     """Read a headed curated CSV with its declared types; an empty cell, quoted or not, is null and a
     malformed row fails the read. Quoted cells can hold commas, line breaks and doubled quotes.
@@ -41,9 +51,7 @@ def read_curated_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
     """
     kind, combined = ONE_KIND_FILES.get(table, (None, table))
     columns = CSV_SCHEMAS[combined]
-    in_file = columns if kind is None else StructType([
-        StructField(f"{kind}_id" if f.name == "entity_id" else f.name, f.dataType) for f in columns
-        if f.name != "entity_kind" and (table, f.name) != ("capability_sources", "source_uri")])
+    in_file = curated_file_schema(table)
     rows = (spark.read.schema(in_file)
             .option("header", True).option("mode", "FAILFAST")
             .option("quote", '"').option("escape", '"').option("multiLine", True)
