@@ -14,7 +14,7 @@ from taxonomist.session import reuse
 
 
 # Paths of up to 2 ** DOUBLINGS edges serve as steps of a closure.
-DOUBLINGS = 3
+DOUBLINGS = 2
 
 
 def cut_lineage(df: DataFrame, step: int = 0) -> DataFrame:
@@ -65,18 +65,18 @@ def weighted_closure(edges: DataFrame) -> DataFrame:
     products are rounded to 18 places after each step.
 
     First, paths of up to 2 ** DOUBLINGS edges are made by joining paths with themselves. Then the pairs that
-    improved in the last round are extended by all these paths at once, so a graph with paths of 50 edges takes
-    some ten rounds. Extensions are reduced per pair before they meet the state.
+    improved in the last round are extended by all these paths at once. Longer steps would save rounds, but in dense
+    graphs they join many more pairs. Extensions are reduced per pair before they meet the state.
     """
     state = cut_lineage(edges.filter(F.col("src") != F.col("dst")).groupBy("src", "dst").agg(
-        F.max("w").cast("decimal(38,18)").alias("best"), F.lit(1).alias("depth")))
+        F.max("w").cast("decimal(19,18)").alias("best"), F.lit(1).alias("depth")))
 
     def extended(pairs: DataFrame, steps: DataFrame) -> DataFrame:
         """Pairs of the state that get better, or new ones, when `pairs` are followed by `steps`."""
         after = steps.select(F.col("src").alias("dst"), F.col("dst").alias("to"), F.col("best").alias("more"),
                              F.col("depth").alias("further"))
         found = pairs.join(after, "dst").filter("src != to").groupBy("src", F.col("to").alias("dst")).agg(
-            F.max((F.col("best") * F.col("more")).cast("decimal(38,18)")).alias("best"),
+            F.max((F.col("best") * F.col("more")).cast("decimal(19,18)")).alias("best"),
             F.min(F.col("depth") + F.col("further")).alias("depth"))
         old = state.select("src", "dst", F.col("best").alias("b"), F.col("depth").alias("d"))
         return cut_lineage(found.join(old, ["src", "dst"], "left").filter(
