@@ -23,6 +23,7 @@ from taxonomist.plans import catalog_import as ci
 from taxonomist.plans import curation as cu
 from taxonomist.plans import lookups as lk
 from taxonomist.plans import publish as pb
+from taxonomist.plans import releases as rl
 from taxonomist.plans.catalog_state import (
     LEDGER_COLUMNS, history_ledger, history_with_ids, release_order, versioned_kept,
 )
@@ -254,6 +255,27 @@ def effective_capability_visibility(spark, base_dir):
                                               t.visibility)
 
 
+def overruled_source_values(spark, base_dir):
+    """Where sources disagree about a skill, the values that the merge hides."""
+    t = _tax(spark, base_dir)
+    return rl.overruled_values(t.skills, [t.curated_skills, t.catalog_skills, t.ontology_skills])
+
+
+def capability_coverage(spark, base_dir):
+    t = _tax(spark, base_dir)
+    return rl.capability_coverage(t.capabilities, t.capability_skills, t.skills)
+
+
+def taxonomy_release_changes(spark, base_dir):
+    """What the newest catalog version adds, removes and changes in the published tables."""
+    i = _inputs(spark, base_dir)
+    history = history_with_ids(i.catalog_records, i.catalog_manifests)
+    versions = [v.version for v in release_order(i.catalog_manifests)]
+    old, new = (Taxonomy(i, history.filter(F.col("version") == F.lit(v)) if v else history.limit(0)).marts()
+                for v in ([None, None, *versions][-2:]))
+    return rl.release_changes(old, new)
+
+
 # -- catalog history -----------------------------------------------------------
 
 def _inputs(spark, base_dir) -> Inputs:
