@@ -13,6 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from taxonomist.functions.jsonfields import parse_document, string_items
 from taxonomist.functions.text import slug_loader, slug_sql
 from taxonomist.operators import ledger as ld
 from taxonomist.operators import quality as qc
@@ -22,8 +23,10 @@ from taxonomist.operators.stable_ids import upsert_id_map as upsert_map
 from taxonomist.plans import catalog_import as ci
 from taxonomist.plans import curation as cu
 from taxonomist.plans import lookups as lk
+from taxonomist.plans import profiles as pf
 from taxonomist.plans import publish as pb
 from taxonomist.plans import releases as rl
+from taxonomist.plans import retirement as rt
 from taxonomist.plans.catalog_state import (
     LEDGER_COLUMNS, history_ledger, history_with_ids, release_order, versioned_kept,
 )
@@ -261,6 +264,24 @@ def overruled_source_values(spark, base_dir):
     return rl.overruled_values(t.skills, [t.curated_skills, t.catalog_skills, t.ontology_skills])
 
 
+def capability_scoring(spark, base_dir):
+    """Capabilities covered by profiles of free-text skills; skill documents and what they imply stand in for profiles."""
+    t = _tax(spark, base_dir)
+    docs = t.inputs.ontology_skill_docs.filter("name is not null").withColumn("doc", parse_document("payload"))
+    mentions = docs.select(F.col("name").alias("profile_id"),
+                           F.explode(string_items("doc", "impliesKnowingSkills")).alias("mention"))
+    skills = pf.profile_skills(mentions, t.synonyms, rt.retired_skills(t.redirects, t.skills), t.implies_pruned)
+    return pf.capability_scores(skills, t.capability_skills, t.capabilities)
+
+
+def mention_correction(spark, base_dir):
+    """Known synonyms meant by misspelt mentions; names that lost their second character stand in for those."""
+    t = _tax(spark, base_dir)
+    slipped = F.expr("if(length(name) < 3, name, concat(substr(name, 1, 1), substr(name, 3)))")
+    names = t.inputs.ontology_skill_docs.filter("name is not null")
+    return pf.corrected_mentions(names.select(slipped.alias("mention")), t.synonyms)
+
+
 def capability_coverage(spark, base_dir):
     t = _tax(spark, base_dir)
     return rl.capability_coverage(t.capabilities, t.capability_skills, t.skills)
@@ -587,6 +608,19 @@ def validated_release(spark, base_dir, published: str | None = None):
     return pb.release_valid_rows(_inputs(spark, base_dir), published or f"{published_root(spark)}-valid")
 
 
+def redirect_migration(spark, base_dir):
+    """Write links, synonyms, implications and overrides with new skills for retired ones; return what moved."""
+    root = work_root(spark, "redirect-migration")
+    t = pb.staged_taxonomy(_inputs(spark, base_dir), f"{root}/_staging")
+    merged = {"capability_skills": t.capability_skills, "synonyms": t.synonyms, "implies": t.implies,
+              "visibility": t.visibility}
+    tables = {name: pb.materialize(df, f"{root}/_staging/{name}") for name, df in merged.items()}
+    retired = pb.materialize(rt.retired_skills(t.redirects, t.skills), f"{root}/_staging/retired")
+    for name, df in rt.migrated_tables(tables, retired).items():
+        df.write.parquet(f"{root}/{name}")
+    return rt.moved_references(tables, retired)
+
+
 def incremental_taxonomy_refresh(spark, base_dir):
     """Publish the taxonomy without the newest catalog version, then bring the published tables up to date."""
     i = _inputs(spark, base_dir)
