@@ -9,6 +9,7 @@ storage every executor can reach.
 from __future__ import annotations
 
 import uuid
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +28,8 @@ from taxonomist.plans import profiles as pf
 from taxonomist.plans import publish as pb
 from taxonomist.plans import releases as rl
 from taxonomist.plans import retirement as rt
+from taxonomist.plans import skill_history as sh
+from taxonomist.plans import staging as st
 from taxonomist.plans.catalog_state import (
     LEDGER_COLUMNS, history_ledger, history_with_ids, release_order, versioned_kept,
 )
@@ -282,6 +285,16 @@ def mention_correction(spark, base_dir):
     return pf.corrected_mentions(names.select(slipped.alias("mention")), t.synonyms)
 
 
+def redirect_proposals(spark, base_dir):
+    """Redirects to propose for duplicate skills and for ids that the catalog dropped."""
+    i = _inputs(spark, base_dir)
+    history = history_with_ids(i.catalog_records, i.catalog_manifests)
+    newest = release_order(i.catalog_manifests)[-1:]
+    t = Taxonomy(i, history.filter(F.col("version") == newest[0].version) if newest else history.limit(0))
+    issued = history.groupBy("skill_id").agg(F.max_by("name", "version_rank").alias("name"))
+    return rt.proposed_redirects(t.skills, issued, t.redirects)
+
+
 def capability_coverage(spark, base_dir):
     t = _tax(spark, base_dir)
     return rl.capability_coverage(t.capabilities, t.capability_skills, t.skills)
@@ -510,9 +523,20 @@ def _replayed(spark, base_dir, name: str, **kwargs) -> ci.Warehouse:
     return wh
 
 
-def catalog_version_import(spark, base_dir):
-    wh = _replayed(spark, base_dir, "catalog-import")
-    return wh.rows().select(*cat.RAW_ROW_COLUMNS)
+def catalog_version_import(spark, base_dir, version: str | None = None, loaded_at: datetime | None = None,
+                           staged: bool = False, warehouse: str | None = None):
+    """Import one catalog version as a new batch into the folder `warehouse` and return the batch's rows.
+
+    loaded_at: by default now, in UTC. A staged batch isn't made the current one. Without a version, every version is
+    imported in release order into a fresh folder, each loaded at its release, and the rows of all are returned.
+    """
+    if version is None:
+        return _replayed(spark, base_dir, "catalog-import").rows().select(*cat.RAW_ROW_COLUMNS)
+    i = _inputs(spark, base_dir)
+    wh = ci.Warehouse(spark, warehouse or work_root(spark, "catalog-import"))
+    batch = ci.import_version(wh, i.catalog_records, i.catalog_manifests, version,
+                              loaded_at or datetime.now(timezone.utc), staged=staged)
+    return wh.rows().filter(F.col("import_batch_id") == batch).select(*cat.RAW_ROW_COLUMNS)
 
 
 def catalog_history_replay(spark, base_dir):
@@ -522,7 +546,7 @@ def catalog_history_replay(spark, base_dir):
 def catalog_import_restart(spark, base_dir, stop_at: tuple[str, int] = ("id_map", 3)):
     """Replay stopped after step `stop_at` = (step, n-th batch), then resumed."""
     i = _inputs(spark, base_dir)
-    wh = ci.Warehouse(spark, work_root(spark, "catalog-restart"))
+    root = work_root(spark, "catalog-restart")
     step, nth = stop_at
     batches: list[str] = []
 
@@ -533,9 +557,10 @@ def catalog_import_restart(spark, base_dir, stop_at: tuple[str, int] = ("id_map"
             raise ci.ImportStopped(f"stopped after {s} of {batch}")
 
     try:
-        ci.replay_history(wh, i.catalog_records, i.catalog_manifests, on_step=stop)
+        ci.replay_history(ci.Warehouse(spark, root), i.catalog_records, i.catalog_manifests, on_step=stop)
     except ci.ImportStopped:
         pass
+    wh = ci.Warehouse(spark, root)
     ci.replay_history(wh, i.catalog_records, i.catalog_manifests)
     return wh.ledger().select(*LEDGER_COLUMNS)
 
@@ -621,6 +646,34 @@ def redirect_migration(spark, base_dir):
     return rt.moved_references(tables, retired)
 
 
+def skill_history(spark, base_dir, stored: str | None = None):
+    """Bring the stored history of skills up to date, release by release, and return it."""
+    i = _inputs(spark, base_dir)
+    stored = stored or work_root(spark, "skill-history")
+    history = history_with_ids(i.catalog_records, i.catalog_manifests)
+    for v in release_order(i.catalog_manifests):
+        sh.add_release(spark, stored, Taxonomy(i, history.filter(F.col("version") == v.version)).skills, v.released_at)
+    return sh.read_history(spark, stored)
+
+
+def source_onboarding(spark, base_dir, source: str = "esco"):
+    """Publish the taxonomy with a further source, and return which of its skills were known, by what source.
+
+    The records of the oldest catalog version stand in for the new source.
+    """
+    i = _inputs(spark, base_dir)
+    root = work_root(spark, "source-onboarding")
+    records = versioned_kept(i.catalog_records, i.catalog_manifests).filter("version_rank = 1").select(
+        "name", F.col("id").alias("source_id"), F.col("info_url").alias("source_uri"), "imported_at")
+    new = st.further_source(records, source)
+    before = pb.staged_taxonomy(i, f"{root}/_staging")
+    marts = publish_marts(Taxonomy(i, before.snapshot, [new]).marts(), root)
+    known = before.skills.select("skill_id", F.col("source").alias("known_source"))
+    published = marts["dim_skills"].select("skill_id", F.col("name").alias("published_name"))
+    return new.skills.select("skill_id", "name").join(known, "skill_id", "left").join(published, "skill_id").select(
+        "skill_id", "name", "known_source", "published_name")
+
+
 def incremental_taxonomy_refresh(spark, base_dir):
     """Publish the taxonomy without the newest catalog version, then bring the published tables up to date."""
     i = _inputs(spark, base_dir)

@@ -12,6 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from taxonomist.functions.text import fold
 from taxonomist.operators.survivors import asc_nulls_last, rank_of, survivors
 from taxonomist.plans import merge as mg
 from taxonomist.plans.lookups import redirect_resolution
@@ -106,3 +107,22 @@ def migrated_tables(tables: dict[str, DataFrame], retired: DataFrame) -> dict[st
         "visibility": one_row_where_moved(of_skills, ["tenant_id", "entity_id"], latest).unionByName(
             visibility.filter("not entity_kind <=> 'skill'")),
     }
+
+
+def proposed_redirects(skills: DataFrame, issued: DataFrame, redirects: DataFrame) -> DataFrame:
+    """Redirects for skills that share a published skill's name, and for ids that `skills` no longer has.
+
+    skills: the merged skills. issued: skill_id and name of every catalog skill that there ever was. Names are equal
+    regardless of case and of spaces at the ends. The smallest published id of a name is the target. Ids that
+    `redirects` already redirects are neither sources nor targets, so no proposal starts or extends a chain.
+    """
+    live = skills.select("skill_id", "name", "lifecycle_state", F.lit(False).alias("dropped"))
+    dropped = issued.select("skill_id", "name", F.lit(None).cast("string").alias("lifecycle_state"),
+                            F.lit(True).alias("dropped")).join(skills.select("skill_id"), "skill_id", "left_anti")
+    done = redirects.select(F.col("from_skill_id").alias("skill_id")).distinct()
+    candidates = (live.unionByName(dropped).withColumn("folded", fold("name"))
+                  .filter("skill_id is not null and folded != ''").join(done, "skill_id", "left_anti"))
+    targets = candidates.filter("lifecycle_state = 'published'").groupBy("folded").agg(
+        F.min("skill_id").alias("to_skill_id"))
+    return candidates.join(targets, "folded").filter("skill_id != to_skill_id").select(
+        F.col("skill_id").alias("from_skill_id"), "to_skill_id", "dropped")

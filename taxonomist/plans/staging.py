@@ -9,6 +9,7 @@ staged row carries its source name: 'manual', 'lightcast' or 'mind'.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -324,3 +325,35 @@ def ontology_capability_sources(skill_docs: DataFrame, concept_docs: DataFrame)
         slug_sql("source_id").alias("capability_id"), F.lit(ONTOLOGY_SOURCE).alias("source"),
         "source_id", "imported_at")
     return survivors(cands, ["capability_id"], [F.col("source_id"), *asc_nulls_last("imported_at")])
+
+
+# ---------------------------------------------------------------------------
+# Further sources
+# ---------------------------------------------------------------------------
+
+@dataclass
+class FurtherSource:
+    """Staged tables of a source beside the three built-in ones; in merges it ranks after them."""
+    skills: DataFrame
+    synonyms: DataFrame
+    skill_sources: DataFrame
+
+
+def further_source(records: DataFrame, source: str) -> FurtherSource:
+    """Stage name, source_id, source_uri and imported_at of a new source as hard, published skills.
+
+    There is one skill per slug of the name, with the smallest name; its folded name is the preferred synonym.
+    Records without a name are left out.
+    """
+    named = records.filter("name is not null").select(
+        slug_sql("name").alias("skill_id"), "name", "source_id", "source_uri", "imported_at")
+    rows = survivors(named, ["skill_id"], [
+        F.col("name"), *asc_nulls_last("imported_at"), *asc_nulls_last("source_id"), *asc_nulls_last("source_uri")])
+    label = F.lit(source).alias("source")
+    return FurtherSource(
+        skills=rows.select(
+            "skill_id", "name", F.lit(None).cast("string").alias("description"), F.lit("hard").alias("skill_type"),
+            F.lit("published").alias("lifecycle_state"), F.col("imported_at").alias("created_at"),
+            F.col("imported_at").alias("updated_at"), label),
+        synonyms=rows.select("skill_id", fold("name").alias("synonym"), F.lit(True).alias("is_preferred"), label),
+        skill_sources=rows.select("skill_id", label, "source_id", "source_uri", "imported_at"))

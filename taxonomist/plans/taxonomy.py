@@ -7,6 +7,7 @@ shared plan fragments, so one write job plans them once.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -24,12 +25,14 @@ class Taxonomy:
 
     `snapshot` is the current catalog snapshot (kept records with skill_id,
     source_id and imported_at); by default the newest version after replaying the
-    whole catalog history.
+    whole catalog history. `further` sources rank after the three built-in ones.
     """
 
-    def __init__(self, inputs: Inputs, snapshot: DataFrame | None = None):
+    def __init__(self, inputs: Inputs, snapshot: DataFrame | None = None,
+                 further: Sequence[st.FurtherSource] = ()):
         self.inputs = inputs
         self._snapshot = snapshot
+        self.further = further
 
     @cached_property
     def snapshot(self) -> DataFrame:
@@ -145,17 +148,19 @@ class Taxonomy:
     # -- merged ------------------------------------------------------------
     @cached_property
     def skills(self):
-        return mg.merge_skills([self.curated_skills, self.catalog_skills, self.ontology_skills])
+        return mg.merge_skills([self.curated_skills, self.catalog_skills, self.ontology_skills,
+                                *(f.skills for f in self.further)])
 
     @cached_property
     def synonyms(self):
         return mg.merge_synonyms([self.curated_synonyms, self.catalog_synonyms,
-                                  self.ontology_synonyms])
+                                  self.ontology_synonyms, *(f.synonyms for f in self.further)])
 
     @cached_property
     def skill_sources(self):
         return mg.merge_skill_sources([self.curated_skill_sources, self.catalog_skill_sources,
-                                       self.ontology_skill_sources])
+                                       self.ontology_skill_sources,
+                                       *(f.skill_sources for f in self.further)])
 
     @cached_property
     def capabilities(self):
