@@ -59,3 +59,18 @@ def mix_sources(rows: DataFrame, weights: DataFrame, max_epochs: int = 3, key: s
     taken = (F.col("before") - F.col("first") + F.col("size") / 2) < left
     return mixed.select("row.*", "source_size", "target", F.coalesce(
         epochs + taken.cast("long"), F.lit(0)).alias("copies"))
+
+
+def repeated(documents: DataFrame, mixed: DataFrame, key: str = "doc_id", seed: int = 0) -> DataFrame:
+    """Every document as often as the mix repeats it. mixed: what `mix_sources` returned for the same key and seed.
+
+    The rows that a source repeats once more than its others come first in the seeded order. So the last of them tells
+    them all, and one row per source is joined with the documents, which are not shuffled.
+    """
+    place = F.struct(F.xxhash64(F.lit(seed), F.col(key)).alias("drawn"), F.col(key).alias("key"))
+    limits = stored(mixed.groupBy(F.col("source").alias("of")).agg(
+        F.min("copies").alias("fewest"), F.max(F.struct("copies", place.alias("place"))).alias("last")))
+    copies = F.when(F.col("place") <= F.col("last.place"), F.col("last.copies")).otherwise(F.col("fewest"))
+    rows = documents.select(F.struct("*").alias("document"), place.alias("place"))
+    return rows.join(limits, F.col("document.source").eqNullSafe(F.col("of"))).select(
+        "document", F.explode(F.array_repeat(F.lit(0), copies.cast("int")))).select("document.*")
