@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from taxonomist.llm import language, mixing, near_duplicates, packing, quality_rules
 from taxonomist.llm.jobs import WORDS, table, tokenizer_file
+from taxonomist.llm.membership import without
 from taxonomist.llm.storage import new_folder, stored
 
 # Below this part of known n-grams, a text is in none of the corpus's languages.
@@ -42,8 +43,7 @@ def keep_known_languages(spark: SparkSession, documents: DataFrame, folder: str)
 def keep_one_of_each_group(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
     """The document with the smallest id of each group of near duplicates."""
     groups = near_duplicates.near_duplicate_groups(documents)
-    first = stored(groups.filter("doc_id = class_id").select("doc_id"))
-    return documents.join(first, "doc_id", "left_semi")
+    return without(documents, stored(groups.filter("doc_id != class_id").select("doc_id")))
 
 
 def mix_to_weights(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
@@ -51,10 +51,7 @@ def mix_to_weights(spark: SparkSession, documents: DataFrame, folder: str) -> Da
     rows = stored(documents.select("doc_id", "source", F.coalesce(
         F.regexp_count("text", F.lit(WORDS)), F.lit(0)).cast("long").alias("size")))
     weights = rows.groupBy("source").agg(F.pow(F.sum("size") + 1, F.lit(SIZE_POWER)).alias("weight"))
-    copies = stored(mixing.mix_sources(rows, weights, MAX_EPOCHS).filter("copies > 0").select(
-        "doc_id", F.sequence(F.lit(1), F.col("copies").cast("int")).alias("copies")))
-    return documents.select("doc_id", F.struct("*").alias("document")).join(copies, "doc_id").select(
-        "document", F.explode("copies").alias("copy")).select("document.*")
+    return mixing.repeated(documents, mixing.mix_sources(rows, weights, MAX_EPOCHS))
 
 
 def pack_sequences(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
