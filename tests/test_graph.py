@@ -4,6 +4,7 @@ import itertools
 import random
 from decimal import Decimal
 
+from taxonomist.operators import graph
 from taxonomist.operators.graph import connected_components, resolve_chains, weighted_closure
 
 
@@ -46,6 +47,21 @@ def test_closure_depth_and_strongest_path(spark):
         assert abs(got[k][1] - want[k][1]) < Decimal("1e-12")
 
 
+def test_closure_does_not_write_its_pairs_again_and_again(spark, monkeypatch):
+    written, store = [], graph.cut_lineage
+
+    def counted(df, step=0):
+        df = store(df, step)
+        written.append(df.count())
+        return df
+
+    monkeypatch.setattr(graph, "cut_lineage", counted)
+    chain = spark.createDataFrame([(i, i + 1, Decimal("1.00")) for i in range(40)], "src long, dst long, w decimal(3,2)")
+    pairs = weighted_closure(chain).collect()
+    assert {(r.src, r.dst): r.depth for r in pairs} == {(a, b): b - a for b in range(41) for a in range(b)}
+    assert sum(written) < 2 * len(pairs)
+
+
 def test_redirect_chains_and_cycles(spark):
     df = spark.createDataFrame([("a", "b"), ("b", "c"), ("x", "y"), ("y", "z"), ("z", "y"),
                                 ("p", "p2")], "src string, dst string")
