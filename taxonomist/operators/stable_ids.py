@@ -138,7 +138,7 @@ def allocate_ids(new: DataFrame, issued: DataFrame | None, order: Sequence[str])
     Returns source_id, skill_id.
     """
     order = list(order)
-    records = new.select("source_id", *order, slug_loader("name").alias("slug"))
+    records = reuse(new.select("source_id", *order, slug_loader("name").alias("slug")))
     slugs = records.select("slug").distinct()
     # Other names that are candidates of a slug, each at the place of its first record.
     names = records.filter(F.col("slug").rlike(SUFFIX)).groupBy("slug").agg(F.min(F.struct(*order)).alias("first")).select(

@@ -83,3 +83,16 @@ def test_upsert_keeps_first_and_refreshes_last(spark):
     assert (got["s1"].first_name, got["s1"].last_name, got["s1"].last_seen_at) == ("A", "A renamed", t1)
     assert (got["s2"].last_seen_at, got["s2"].last_name) == (t0, "B")
     assert (got["s3"].skill_id, got["s3"].first_seen_at, got["s3"].first_name) == ("c", t1, "C")
+
+
+def test_new_records_are_read_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(row):
+        read.add(1)
+        return row
+
+    rows = [(f"i{i}", f"name {i % 7}", i) for i in range(50)]
+    new = spark.createDataFrame(spark.sparkContext.parallelize(rows, 2).map(counted), "source_id string, name string, p long")
+    assert allocate_ids(new, None, ["p"]).select("skill_id").distinct().count() == len(rows)
+    assert read.value == len(rows)
