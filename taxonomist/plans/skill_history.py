@@ -32,13 +32,12 @@ def stored_releases(spark: SparkSession, root: str) -> list:
     return sorted(found, key=lambda r: r.released_at)
 
 
-def compared(periods: DataFrame, skills: DataFrame) -> DataFrame:
-    """Open periods (`o`) beside the skills of a new release (`s`), with `same` true where nothing changed."""
-    both = periods.withColumn("there", F.lit(True)).alias("o").join(
-        skills.select("skill_id", *HISTORY_FIELDS, F.lit(True).alias("there")).alias("s"),
-        F.col("o.skill_id").eqNullSafe(F.col("s.skill_id")), "full_outer")
-    equal = reduce(Column.__and__, (F.col(f"o.{c}").eqNullSafe(F.col(f"s.{c}")) for c in HISTORY_FIELDS))
-    return both.withColumn("same", F.col("o.there").isNotNull() & F.col("s.there").isNotNull() & equal)
+def continued(periods: DataFrame, skills: DataFrame, at: Column) -> DataFrame:
+    """The periods that are open once a release has these skills: those where nothing changed, else new ones from `at`."""
+    same = reduce(Column.__and__, (F.col(f"o.{c}").eqNullSafe(F.col(f"s.{c}")) for c in ["skill_id", *HISTORY_FIELDS]))
+    return skills.alias("s").join(periods.alias("o"), F.col("o.skill_id").eqNullSafe(F.col("s.skill_id")), "left").select(
+        "s.skill_id", F.when(same, F.col("o.valid_from")).otherwise(at).alias("valid_from"),
+        F.lit(None).cast("timestamp").alias("valid_to"), *(f"s.{c}" for c in HISTORY_FIELDS))
 
 
 def add_release(spark: SparkSession, root: str, skills: DataFrame, released_at: datetime) -> None:
@@ -54,14 +53,12 @@ def add_release(spark: SparkSession, root: str, skills: DataFrame, released_at:
         raise ValueError(f"the history already goes to {releases[-1].released_at}")
     before = (spark.read.schema(HISTORY_SCHEMA).parquet(f"{releases[-1].folder}/open") if releases
               else spark.createDataFrame([], HISTORY_SCHEMA))
-    folder, at, never = f"{root}/{uuid.uuid4().hex}", F.lit(released_at), F.lit(None).cast("timestamp")
-    rows = compared(before, skills)
-    ended = rows.filter("not same and o.there").select(
-        "o.skill_id", "o.valid_from", at.alias("valid_to"), *(f"o.{c}" for c in HISTORY_FIELDS))
-    ended.write.parquet(f"{folder}/closed")
-    rows.filter("s.there").select(
-        "s.skill_id", F.when(F.col("same"), F.col("o.valid_from")).otherwise(at).alias("valid_from"),
-        never.alias("valid_to"), *(f"s.{c}" for c in HISTORY_FIELDS)).write.parquet(f"{folder}/open")
+    folder, at = f"{root}/{uuid.uuid4().hex}", F.lit(released_at)
+    continued(before, skills, at).write.parquet(f"{folder}/open")
+    # A period that goes on keeps its start, so the ended ones follow from what was written; skills are worked out once.
+    still = spark.read.schema(HISTORY_SCHEMA).parquet(f"{folder}/open").filter(F.col("valid_from") < at).alias("s")
+    before.alias("o").join(still, F.col("o.skill_id").eqNullSafe(F.col("s.skill_id")), "left_anti").select(
+        "skill_id", "valid_from", at.alias("valid_to"), *HISTORY_FIELDS).write.parquet(f"{folder}/closed")
     spark.createDataFrame([(released_at, folder)], RELEASES_SCHEMA).coalesce(1).write.mode("append").parquet(
         f"{root}/_releases")
 

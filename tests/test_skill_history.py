@@ -90,3 +90,19 @@ def test_import_of_one_version(spark, small_dir, tmp_path):
     ids = {r.source_id: r.skill_id for r in first.collect()}
     shared = [r for r in second.collect() if r.source_id in ids]
     assert shared and all(r.skill_id == ids[r.source_id] for r in shared)
+
+
+def test_a_release_works_out_its_skills_once(spark, tmp_path):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(row):
+        read.add(1)
+        return row
+
+    rows = [(f"s{i}", "n", None, "hard", "published") for i in range(20)]
+    skills = spark.createDataFrame(spark.sparkContext.parallelize(rows, 2).map(counted),
+                                   "skill_id string, name string, description string, skill_type string, lifecycle_state string")
+    for month in (1, 2):
+        add_release(spark, str(tmp_path), skills, datetime(2025, month, 1))
+    assert read.value == 2 * len(rows)
+    assert read_history(spark, str(tmp_path)).count() == len(rows)
