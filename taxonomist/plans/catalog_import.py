@@ -148,14 +148,11 @@ def import_version(wh: Warehouse, records: DataFrame, manifests: DataFrame, vers
             previous = e.import_batch_id
 
     id_map = wh.id_map()
-    kept = kept_records(rows_v)
+    kept = kept_records(rows_v, ["id"]).select(F.col("id").alias("source_id"), "name", "record_pos")
     mapped = id_map.select("source_id", "skill_id")
-    new = (kept.join(mapped, kept["id"] == mapped["source_id"], "left_anti")
-           .select(F.col("id").alias("source_id"), "name", "record_pos"))
-    issued = allocate_ids(new, id_map.select("skill_id"), ["record_pos"])
-    ids = mapped.join(kept.select(F.col("id").alias("source_id")), "source_id",
-                      "left_semi").unionByName(issued)
-    flat = flatten_catalog(kept, bid, at).drop("skill_id").join(ids, "source_id")
+    issued = allocate_ids(kept.join(mapped, "source_id", "left_anti"), id_map.select("skill_id"), ["record_pos"])
+    ids = mapped.join(kept.select("source_id"), "source_id", "left_semi").unionByName(issued)
+    flat = flatten_catalog(kept_records(rows_v, ["id"]), bid, at).drop("skill_id").join(ids, "source_id")
     flat.select(*[c for c in CATALOG_RAW_ROW.fieldNames() if c != "import_batch_id"],
                 "record_pos").write.mode("overwrite").parquet(wh.path("catalog_rows", bid))
     on_step("rows", bid)

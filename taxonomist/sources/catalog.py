@@ -11,6 +11,7 @@ rules below decide which records an import keeps:
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import timezone
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
@@ -61,14 +62,15 @@ def unique_records(records: DataFrame) -> DataFrame:
     return records.dropDuplicates(["version", "record_pos"])
 
 
-def kept_records(records: DataFrame) -> DataFrame:
+def kept_records(records: DataFrame, key: Sequence[str] = ("version", "id")) -> DataFrame:
     """The records an import keeps: non-null id and name, lowest position per id.
 
-    One shuffle on (version, id); copies of the kept record collapse because they
-    share its position.
+    One shuffle on `key`; copies of the kept record collapse because they
+    share its position. For records of one version, the key `id` is enough, and spares a
+    later join by id the next shuffle.
     """
     valid = records.filter(F.col("id").isNotNull() & F.col("name").isNotNull())
-    first = Window.partitionBy("version", "id").orderBy(F.col("record_pos").asc())
+    first = Window.partitionBy(*key).orderBy(F.col("record_pos").asc())
     return (valid.withColumn("_n", F.row_number().over(first))
             .filter(F.col("_n") == 1).drop("_n"))
 
