@@ -29,6 +29,7 @@ from taxonomist.operators.ledger import current_snapshot
 from taxonomist.operators.stable_ids import ID_MAP_COLUMNS, allocate_ids, upsert_id_map
 from taxonomist.plans.catalog_state import release_order
 from taxonomist.schemas import CATALOG_RAW_ROW
+from taxonomist.session import reuse
 from taxonomist.sources.catalog import (
     batch_id_text, extract_attributions, fingerprint_records, flatten_catalog, kept_records,
     quarantined_records, require_manifest,
@@ -148,7 +149,8 @@ def import_version(wh: Warehouse, records: DataFrame, manifests: DataFrame, vers
             previous = e.import_batch_id
 
     id_map = wh.id_map()
-    kept = kept_records(rows_v, ["id"]).select(F.col("id").alias("source_id"), "name", "record_pos")
+    kept = reuse(kept_records(rows_v.select("id", "name", "record_pos"), ["id"])
+                 .select(F.col("id").alias("source_id"), "name", "record_pos"))
     mapped = id_map.select("source_id", "skill_id")
     issued = allocate_ids(kept.join(mapped, "source_id", "left_anti"), id_map.select("skill_id"), ["record_pos"])
     ids = mapped.join(kept.select("source_id"), "source_id", "left_semi").unionByName(issued)
