@@ -175,7 +175,7 @@ def import_version(wh: Warehouse, records: DataFrame, manifests: DataFrame, vers
 
     skill_count = written.count()
     attribution_count = len(entry.attributions or [])
-    sha = file_sha256 or fingerprint_records(kept_unique(rows_v)).first().sha256
+    sha = file_sha256 or fingerprint_records(rows_v).first().sha256
     wh.append_event({"event": "register", "import_batch_id": bid, "version_label": version,
                      "file_path": entry.file_name, "file_sha256": sha, "imported_at": now,
                      "skill_count": skill_count, "attribution_count": attribution_count,
@@ -188,11 +188,6 @@ def import_version(wh: Warehouse, records: DataFrame, manifests: DataFrame, vers
     return bid
 
 
-def kept_unique(rows: DataFrame) -> DataFrame:
-    """All delivered records of a file, re-deliveries once (what the file held)."""
-    return rows.dropDuplicates(["version", "record_pos"])
-
-
 def promote(wh: Warehouse, import_batch_id: str) -> None:
     """Make one registered batch the only current one (a ledger event)."""
     registered = {e.import_batch_id for e in wh.ledger_events() if e.event == "register"}

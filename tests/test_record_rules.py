@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from taxonomist.schemas import INPUT_TABLES
-from taxonomist.sources.catalog import kept_records
+from taxonomist.sources.catalog import fingerprint_records, kept_records
 
 
 @pytest.fixture
@@ -24,3 +24,8 @@ def test_kept_records_of_a_version_are_shuffled_once_for_their_ids(spark, record
     found = kept_records(records, ["id"]).join(ids, "id")
     assert shuffles(found) == 2  # the records, and the ids
     assert sorted((r.record_pos, r.skill_id) for r in found.collect()) == [(1, "x"), (2, "y")]
+
+
+def test_copies_leave_the_fingerprint_as_it_is(records):
+    once = records.dropDuplicates(["record_pos"])
+    assert fingerprint_records(records).first() == fingerprint_records(once).first()
