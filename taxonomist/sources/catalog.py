@@ -19,10 +19,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, StringType, StructField, StructType
 
 from taxonomist import schemas
+from taxonomist.session import reuse
 
 CATALOG_SOURCE = "lightcast"
 BATCH_PREFIX = "lightcast_"
 
+# So many ids are sent to every task rather than shuffling whole records to them.
+FEW_IDS = 200_000
+
 
 def batch_id(version: Column | str, at: Column | str) -> Column:
     """Import batch id: 'lightcast_' + version + '_' + time as yyyyMMddHHmmss (UTC)."""
@@ -76,16 +80,21 @@ def kept_records(records: DataFrame, key: Sequence[str] = ("version", "id")) ->
 
 
 def quarantined_records(records: DataFrame) -> DataFrame:
-    """The rejected records with a reason: null_id, null_name or repeated_id."""
-    rows = unique_records(records)
-    invalid = rows.filter(F.col("id").isNull() | F.col("name").isNull()).withColumn(
+    """The rejected records with a reason: null_id, null_name or repeated_id.
+
+    Repeated ids are found from ids and positions alone. If they are few, as they should be, the records are
+    filtered where they are read and only rejected ones are shuffled.
+    """
+    invalid = records.filter(F.col("id").isNull() | F.col("name").isNull()).withColumn(
         "reason", F.when(F.col("id").isNull(), F.lit("null_id")).otherwise(F.lit("null_name")))
-    valid = rows.filter(F.col("id").isNotNull() & F.col("name").isNotNull())
-    first = Window.partitionBy("version", "id").orderBy(F.col("record_pos").asc())
-    repeated = (valid.withColumn("_n", F.row_number().over(first))
-                .filter(F.col("_n") > 1).drop("_n")
-                .withColumn("reason", F.lit("repeated_id")))
-    return invalid.unionByName(repeated)
+    valid = records.filter(F.col("id").isNotNull() & F.col("name").isNotNull())
+    repeated = reuse(valid.groupBy("version", "id").agg(
+        F.min("record_pos").alias("_first"), F.max("record_pos").alias("_last")).filter("_first < _last").drop("_last"))
+    if repeated.count() <= FEW_IDS:
+        repeated = F.broadcast(repeated)
+    later = (valid.join(repeated, ["version", "id"]).filter("record_pos > _first")
+             .select(*records.columns, F.lit("repeated_id").alias("reason")))
+    return unique_records(invalid.unionByName(later))
 
 
 def record_fields(records: DataFrame) -> DataFrame:

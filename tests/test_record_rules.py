@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from taxonomist.schemas import INPUT_TABLES
-from taxonomist.sources.catalog import fingerprint_records, kept_records
+from taxonomist.sources.catalog import fingerprint_records, kept_records, quarantined_records
 
 
 @pytest.fixture
@@ -19,6 +19,13 @@ def shuffles(df) -> int:
     return df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
 
 
+def test_only_rejected_records_are_shuffled(records):
+    rejected = quarantined_records(records)
+    assert sorted((r.record_pos, r.reason) for r in rejected.collect()) == [
+        (3, "repeated_id"), (4, "null_id"), (5, "null_name")]
+    assert shuffles(quarantined_records(records)) == 1
+
+
 def test_kept_records_of_a_version_are_shuffled_once_for_their_ids(spark, records):
     ids = spark.createDataFrame([("a", "x"), ("b", "y")], "id string, skill_id string").hint("merge")
     found = kept_records(records, ["id"]).join(ids, "id")
