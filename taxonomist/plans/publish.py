@@ -14,6 +14,7 @@ from taxonomist.plans import merge as mg
 from taxonomist.plans.store import publish_marts
 from taxonomist.plans.taxonomy import Taxonomy
 from taxonomist.schemas import INPUT_TABLES, MART_COLUMNS
+from taxonomist.session import reuse
 from taxonomist.sources.catalog import unique_records
 from taxonomist.sources.tables import Inputs
 
@@ -277,13 +278,13 @@ def refresh_taxonomy(inputs: Inputs, old_marts: dict[str, DataFrame], old_snapsh
     """
     new = Taxonomy(inputs, new_snapshot)
     old = Taxonomy(inputs, old_snapshot)
-    skill_keys = (old.catalog_skills.select("skill_id")
-                  .unionByName(new.catalog_skills.select("skill_id")).distinct())
-    cap_keys = (old.catalog_capabilities.select("capability_id")
-                .unionByName(new.catalog_capabilities.select("capability_id")).distinct())
-    link_keys = (old.catalog_capability_skills.select("capability_id", "skill_id")
-                 .unionByName(new.catalog_capability_skills.select("capability_id", "skill_id"))
-                 .distinct())
+    skill_keys = reuse(old.catalog_skills.select("skill_id")
+                       .unionByName(new.catalog_skills.select("skill_id")).distinct())
+    cap_keys = reuse(old.catalog_capabilities.select("capability_id")
+                     .unionByName(new.catalog_capabilities.select("capability_id")).distinct())
+    link_keys = reuse(old.catalog_capability_skills.select("capability_id", "skill_id")
+                      .unionByName(new.catalog_capability_skills.select("capability_id", "skill_id"))
+                      .distinct())
 
     def only(df, keys, cols):
         return df.join(keys, cols, "left_semi")

@@ -679,8 +679,9 @@ def incremental_taxonomy_refresh(spark, base_dir):
     i = _inputs(spark, base_dir)
     order = release_order(i.catalog_manifests)
     root = work_root(spark, "taxonomy-refresh")
-    hist = pb.materialize(history_with_ids(i.catalog_records, i.catalog_manifests),
-                          f"{root}/_staging/history")
+    compared = history_with_ids(i.catalog_records, i.catalog_manifests).filter(
+        F.col("version").isin([v.version for v in order[-2:]]))
+    hist = pb.materialize(compared, f"{root}/_staging/history")
     new_snap = hist.filter(F.col("version") == F.lit(order[-1].version))
     old_snap = (hist.filter(F.col("version") == F.lit(order[-2].version)) if len(order) > 1
                 else new_snap.limit(0))

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from taxonomist.plans import publish as pb
+from taxonomist.plans import queries
 from taxonomist.plans.catalog_state import history_with_ids, release_order
 from taxonomist.plans.store import latest_build, publish_marts, published_marts
 from taxonomist.schemas import MART_COLUMNS
@@ -96,3 +97,10 @@ def test_a_release_holds_only_valid_rows(spark, odd_dir, tmp_path):
     for table, df in full.items():
         assert sum(n for (t, _), n in counts.items() if t == table) == df.count()
         assert marts[table].count() == counts.get((table, "published"), 0)
+
+
+def test_refresh_stores_only_the_versions_that_it_compares(spark, small_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(queries, "work_root", lambda spark, name: str(tmp_path))
+    queries.incremental_taxonomy_refresh(spark, small_dir)
+    stored = spark.read.parquet(f"{tmp_path}/_staging/history")
+    assert stored.select("version").distinct().count() == 2
