@@ -191,6 +191,15 @@ def fingerprint_files(spark: SparkSession, paths: list[str]) -> DataFrame:
             .select("path", F.sha2("content", 256).alias("sha256")))
 
 
+def joint_fingerprint() -> Column:
+    """Aggregate of `fingerprint_files` for the parts of one export: the SHA-256 of their digests in order of path.
+
+    An export in one file keeps the digest of that file.
+    """
+    digests = F.transform(F.array_sort(F.collect_list(F.struct("path", "sha256"))), lambda part: part["sha256"])
+    return F.when(F.count(F.lit(1)) == 1, F.max("sha256")).otherwise(F.sha2(F.concat_ws("", digests), 256))
+
+
 def fingerprint_records(records: DataFrame, block_rows: int = 65536) -> DataFrame:
     """SHA-256 content fingerprint of an export held as rows, in file order.
 
@@ -251,18 +260,27 @@ def read_export(spark: SparkSession, folder: str, entry: Row, received_at,
     The manifest names the version and the export file beside it; every element of
     the export's data[] array becomes one record with its 1-based file position. A
     JSON document is read whole by one task, so the records are spread over
-    `partitions` tasks (default: the shuffle partition count) right after. `payload` is the
-    whole record, unknown fields included. A missing or malformed file fails the read.
+    `partitions` tasks (default: the shuffle partition count) right after. A large export can be a folder of
+    such documents, which are read in parallel; positions then run on from one to the next, by file name. `payload`
+    is the whole record, unknown fields included. A missing or malformed file fails the read.
     """
-    export = (spark.read.schema(EXPORT_FILE_SCHEMA).option("multiLine", True)
-              .option("mode", "FAILFAST").json(f"{folder}/{entry.filename}"))
+    # As a JSON source, the file would be opened anew for the text of each record.
+    document = F.from_json(F.ltrim("value", F.lit("\ufeff")), EXPORT_FILE_SCHEMA, {"mode": "FAILFAST"})
+    export = (spark.read.text(f"{folder}/{entry.filename}", wholetext=True)
+              .select(document.alias("document"), F.col("_metadata.file_path").alias("part"))
+              .select("document.*", "part"))
+    # One row for each document.
+    parts = reuse(export.select("part", "attributions", F.coalesce(F.size("data"), F.lit(0)).cast("long").alias("size")))
+    earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = parts.select("part", F.coalesce(F.sum("size").over(earlier), F.lit(0)).alias("start"))
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     at = F.lit(received_at).cast("timestamp")
-    records = (export.select(F.posexplode("data").alias("pos", "payload"))
+    records = (export.join(F.broadcast(starts), "part")
+               .select("start", F.posexplode("data").alias("pos", "payload"))
                .repartition(n)
                .withColumn("r", F.from_json("payload", EXPORT_RECORD_SCHEMA))
                .select(F.lit(entry.version).alias("version"), F.lit(entry.filename).alias("file_name"),
-                       (F.col("pos") + 1).cast("long").alias("record_pos"),
+                       (F.col("start") + F.col("pos") + 1).alias("record_pos"),
                        F.col("r.id").alias("id"), F.col("r.name").alias("name"),
                        F.col("r.type").alias("type"), F.col("r.infoUrl").alias("info_url"),
                        F.col("r.description").alias("description"),
@@ -271,7 +289,8 @@ def read_export(spark: SparkSession, folder: str, entry: Row, received_at,
                        F.col("r.subcategory").alias("subcategory"),
                        F.col("r.isSoftware").alias("is_software"),
                        F.col("r.isLanguage").alias("is_language"), at.alias("received_at"), "payload"))
-    manifest = export.select(
+    manifest = parts.agg(F.min_by("attributions", F.when(F.col("attributions").isNotNull(), F.col("part"))).alias(
+        "attributions")).select(
         F.lit(entry.version).alias("version"), F.lit(entry.filename).alias("file_name"),
         F.lit(entry.source).alias("source"), F.lit(entry.notes).alias("notes"),
         at.alias("released_at"), F.col("attributions"))

@@ -11,7 +11,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from taxonomist.sources.catalog import fingerprint_files, read_export, read_manifest_files
+from taxonomist.sources.catalog import fingerprint_files, joint_fingerprint, read_export, read_manifest_files
 from taxonomist.sources.curated import CSV_SCHEMAS, ONE_KIND_FILES, curated_file_schema, read_curated_csv
 from taxonomist.sources.ontology import read_documents, read_import_ref
 
@@ -87,8 +87,8 @@ def load_delivery(spark: SparkSession, folder: str, out_root: str, received_at)
     digests = fingerprint_files(spark, [f"{folder}/{name}" for name in names])
     name_in_path = F.element_at(F.filter(F.array(*(F.lit(n) for n in names)), lambda n: F.contains(
         F.url_decode("path"), F.concat(F.lit("/"), n))), 1)
-    write(entries.join(F.broadcast(digests.select(name_in_path.alias("file_name"), "sha256")), "file_name"),
-          "catalog_manifests")
+    digests = digests.groupBy(name_in_path.alias("file_name")).agg(joint_fingerprint().alias("sha256"))
+    write(entries.join(F.broadcast(digests), "file_name"), "catalog_manifests")
     report = [json_fields(records, F.col("file_name"))]
 
     import_ref = read_import_ref(spark, f"{folder}/{ONTOLOGY_MANIFEST}")

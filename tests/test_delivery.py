@@ -46,6 +46,22 @@ def test_a_delivery_is_loaded_whole(spark, folder):
     assert {r.synonym for r in synonyms} == {' Two\nlines, "quoted" ', None}
 
 
+def test_an_export_in_several_documents_is_one_export(spark, folder):
+    (folder / "export 1.json").rename(folder / "whole")
+    (folder / "export 1.json").mkdir()
+    parts = [{"attributions": [{"name": "Desk", "text": "t"}], "data": []}, {"data": [{"id": "S1"}, {"id": "S2"}]},
+             {"data": [{"id": "S3"}]}]
+    for i, part in enumerate(parts):
+        (folder / "export 1.json" / f"part-{i}.json").write_text(json.dumps(part))
+    load_delivery(spark, str(folder), f"{folder}/raw", AT)
+    records = spark.read.parquet(f"{folder}/raw/catalog_records")
+    assert {(r.record_pos, r.id) for r in records.collect()} == {(1, "S1"), (2, "S2"), (3, "S3")}
+    manifest, = spark.read.parquet(f"{folder}/raw/catalog_manifests").collect()
+    digests = "".join(hashlib.sha256(json.dumps(part).encode()).hexdigest() for part in parts)
+    assert manifest.sha256 == hashlib.sha256(digests.encode()).hexdigest()
+    assert [(a.name, a.text) for a in manifest.attributions] == [("Desk", "t")]
+
+
 @pytest.mark.parametrize("name", ["export 1.json", "skills.csv"])
 def test_a_missing_file_fails_the_load(spark, folder, name):
     (folder / name).rename(folder / "elsewhere")
