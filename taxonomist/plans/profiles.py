@@ -6,6 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from taxonomist.functions.text import fold
+from taxonomist.session import reuse
+
+# A mention with more skills than this is worked out once for all profiles that have it.
+WIDE_MENTION = 20
 
 
 def profile_skills(mentions: DataFrame, synonyms: DataFrame, retired: DataFrame, edges: DataFrame) -> DataFrame:
@@ -26,22 +30,67 @@ def profile_skills(mentions: DataFrame, synonyms: DataFrame, retired: DataFrame,
             .groupBy("profile_id", "skill_id").agg(F.max("confidence").alias("confidence")))
 
 
+def usable_links(links: DataFrame, capabilities: DataFrame) -> DataFrame:
+    """Links of published capabilities with a weight in (0, 1]."""
+    published = capabilities.filter("lifecycle_state = 'published'").select("capability_id").distinct()
+    return links.filter("weight > 0 and weight <= 1").join(published, "capability_id", "left_semi").select(
+        "capability_id", "skill_id", "weight")
+
+
+def covered_links(skills: DataFrame, usable: DataFrame, profile: str = "profile_id") -> DataFrame:
+    """For each profile and capability, the sum of weight times confidence and the sum of `matched`."""
+    return skills.join(usable, "skill_id").groupBy(profile, "capability_id").agg(
+        F.sum(F.col("weight") * F.col("confidence")).alias("covered"), F.sum("matched").alias("matched_skills"))
+
+
+def as_scores(covered: DataFrame, usable: DataFrame) -> DataFrame:
+    """Covered weights as shares of all weights of a capability."""
+    totals = usable.groupBy("capability_id").agg(F.sum("weight").alias("total"))
+    return covered.join(totals, "capability_id").select(
+        "profile_id", "capability_id", (F.col("covered").cast("double") / F.col("total").cast("double")).alias("score"),
+        "matched_skills")
+
+
 def capability_scores(skills: DataFrame, links: DataFrame, capabilities: DataFrame) -> DataFrame:
     """For each profile, the published capabilities that it covers at least in part.
 
     skills: profile_id, skill_id, confidence. score is the mean confidence over all links of a capability, by their
     weights; a skill that the profile lacks counts 0. Links with a weight outside (0, 1] don't count.
     """
-    published = capabilities.filter("lifecycle_state = 'published'").select("capability_id").distinct()
-    usable = links.filter("weight > 0 and weight <= 1").join(published, "capability_id", "left_semi")
-    totals = usable.groupBy("capability_id").agg(F.sum("weight").alias("total"))
-    found = (skills.filter("confidence > 0").join(usable.select("capability_id", "skill_id", "weight"), "skill_id")
-             .groupBy("profile_id", "capability_id")
-             .agg(F.sum(F.col("weight") * F.col("confidence")).alias("covered"),
-                  F.count(F.lit(1)).alias("matched_skills")))
-    return found.join(totals, "capability_id").select(
-        "profile_id", "capability_id", (F.col("covered").cast("double") / F.col("total").cast("double")).alias("score"),
-        "matched_skills")
+    usable = usable_links(links, capabilities)
+    matched = skills.filter("confidence > 0").withColumn("matched", F.lit(1))
+    return as_scores(covered_links(matched, usable), usable)
+
+
+def mention_scores(mentions: DataFrame, synonyms: DataFrame, retired: DataFrame, edges: DataFrame, links: DataFrame,
+                   capabilities: DataFrame, wide: int = WIDE_MENTION) -> DataFrame:
+    """The `capability_scores` of the `profile_skills` of all profiles, without a row for each profile and skill.
+
+    Many profiles may share a mention that many skills have as a synonym. Profiles with the same mentions of more than
+    `wide` skills share what these cover; each profile adds what its other mentions raise. profile_id is never null.
+    """
+    said = mentions.select("profile_id", fold("mention").alias("text")).filter("text is not null").distinct()
+    texts = said.select(F.col("text").alias("profile_id"), F.col("text").alias("mention")).distinct()
+    skills = reuse(profile_skills(texts, synonyms, retired, edges).filter("confidence > 0")
+                   .withColumnRenamed("profile_id", "text"))
+    usable = reuse(usable_links(links, capabilities))
+    sizes = skills.groupBy("text").agg((F.count(F.lit(1)) > wide).alias("wide"))
+    known = reuse(said.join(sizes, "text"))
+
+    sets = known.filter("wide").groupBy("profile_id").agg(F.sort_array(F.collect_set("text")).alias("shared"))
+    common = (sets.select("shared").distinct().select("shared", F.explode("shared").alias("text")).join(skills, "text")
+              .groupBy("shared", "skill_id").agg(F.max("confidence").alias("confidence")))
+    by_set = covered_links(common.withColumn("matched", F.lit(1)), usable, "shared")
+
+    own = (known.filter("not wide").join(skills, "text").groupBy("profile_id", "skill_id")
+           .agg(F.max("confidence").alias("own")).join(sets, "profile_id", "left")
+           .join(common, ["shared", "skill_id"], "left"))
+    raised = own.filter("confidence is null or own > confidence").select(
+        "profile_id", "skill_id", (F.col("own") - F.coalesce("confidence", F.lit(0))).alias("confidence"),
+        F.col("confidence").isNull().cast("int").alias("matched"))
+    covered = sets.join(by_set, "shared").drop("shared").unionByName(covered_links(raised, usable))
+    return as_scores(covered.groupBy("profile_id", "capability_id").agg(
+        F.sum("covered").alias("covered"), F.sum("matched_skills").alias("matched_skills")), usable)
 
 
 def one_slip_apart(a: str, b: str) -> str:

@@ -273,8 +273,8 @@ def capability_scoring(spark, base_dir):
     docs = t.inputs.ontology_skill_docs.filter("name is not null").withColumn("doc", parse_document("payload"))
     mentions = docs.select(F.col("name").alias("profile_id"),
                            F.explode(string_items("doc", "impliesKnowingSkills")).alias("mention"))
-    skills = pf.profile_skills(mentions, t.synonyms, rt.retired_skills(t.redirects, t.skills), t.implies_pruned)
-    return pf.capability_scores(skills, t.capability_skills, t.capabilities)
+    return pf.mention_scores(mentions, t.synonyms, rt.retired_skills(t.redirects, t.skills), t.implies_pruned,
+                             t.capability_skills, t.capabilities)
 
 
 def mention_correction(spark, base_dir):

@@ -6,7 +6,8 @@ from decimal import Decimal
 
 import pytest
 
-from taxonomist.plans.profiles import capability_scores, corrected_mentions, profile_skills
+from taxonomist.plans import profiles
+from taxonomist.plans.profiles import capability_scores, corrected_mentions, mention_scores, profile_skills
 
 
 def test_scores_equal_a_plain_computation(spark):
@@ -55,6 +56,51 @@ def test_scores_equal_a_plain_computation(spark):
         assert got[key] == (pytest.approx(score), matched)
 
 
+def test_shared_mentions_give_the_same_scores(spark):
+    rng = random.Random(11)
+    skills = [f"s{i}" for i in range(30)]
+    synonyms = spark.createDataFrame([("", s) for s in skills[:20]] + [("wide", s) for s in skills[12:26]]
+                                     + [(f"name {i}", s) for i, s in enumerate(skills)], "synonym string, skill_id string")
+    mentions = spark.createDataFrame(
+        [(f"p{i}", m) for i in range(30) for m in rng.sample(["", " ", "WIDE", None, *(f"name {j}" for j in range(33))], 9)],
+        "profile_id string, mention string")
+    retired = spark.createDataFrame([("s3", "s4"), ("s29", "s0")], "old_skill_id string, new_skill_id string")
+    edges = spark.createDataFrame(
+        [(rng.choice(skills), rng.choice(skills), Decimal(rng.choice(["0.00", "0.30", "0.90"])), "published")
+         for _ in range(60)], "from_skill_id string, to_skill_id string, strength decimal(3,2), lifecycle_state string")
+    links = spark.createDataFrame([(f"c{c}", s, Decimal(rng.choice(["0.25", "1.00"]))) for c in range(8)
+                                   for s in rng.sample(skills, 5)], "capability_id string, skill_id string, weight decimal(3,2)")
+    states = spark.createDataFrame([(f"c{c}", "published") for c in range(8)], "capability_id string, lifecycle_state string")
+
+    def rows(scores):
+        return sorted(tuple(r) for r in scores.select("profile_id", "capability_id", "score", "matched_skills").collect())
+
+    expected = rows(capability_scores(profile_skills(mentions, synonyms, retired, edges), links, states))
+    assert len(expected) > 100
+    for wide in (0, 10, 1000):
+        assert rows(mention_scores(mentions, synonyms, retired, edges, links, states, wide)) == expected
+
+
+def test_a_shared_mention_is_not_joined_for_each_profile(spark, monkeypatch):
+    """200 profiles with a mention of 200 skills: 40,000 pairs, which must not all be made."""
+    joined, original = [], profiles.covered_links
+
+    def counted(skills, *args):
+        joined.append(skills.count())
+        return original(skills, *args)
+
+    monkeypatch.setattr(profiles, "covered_links", counted)
+    none = spark.createDataFrame([], "old_skill_id string, new_skill_id string")
+    edges = spark.createDataFrame([], "from_skill_id string, to_skill_id string, strength decimal(3,2), lifecycle_state string")
+    scores = mention_scores(
+        spark.range(200).selectExpr("string(id) profile_id", "'' mention"),
+        spark.range(200).selectExpr("'' synonym", "string(id) skill_id"), none, edges,
+        spark.range(200).selectExpr("'c' capability_id", "string(id) skill_id", "cast(1 as decimal(3,2)) weight"),
+        spark.range(1).selectExpr("'c' capability_id", "'published' lifecycle_state")).collect()
+    assert len(scores) == 200 and {(r.score, r.matched_skills) for r in scores} == {(1.0, 200)}
+    assert sum(joined) == 200
+
+
 def slips(a: str, b: str) -> int:
     """0 if equal, 1 if one slip apart, else 2."""
     if a == b:
