@@ -6,11 +6,14 @@ and the folder of the tables; all but the last return documents with the columns
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taxonomist.llm import language, mixing, near_duplicates, packing, quality_rules
-from taxonomist.llm.jobs import WORDS, table, tokenizer_file
+from taxonomist.llm.jobs import WORDS, table, tokenizer_file, use_small_batches
 from taxonomist.llm.membership import without
 from taxonomist.llm.storage import new_folder, stored
 
@@ -22,13 +25,28 @@ LEAST_KNOWN = 0.4
 SIZE_POWER = 0.7
 MAX_EPOCHS = 3
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+
+def in_small_batches(stage: Stage) -> Stage:
+    """The stage with the session set for long texts, wherever its documents were read."""
+
+    @wraps(stage)
+    def prepared(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
+        use_small_batches(spark)
+        return stage(spark, documents, folder)
+
+    return prepared
+
 
+@in_small_batches
 def keep_by_quality(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
     """Documents that the quality rules keep."""
     judged = quality_rules.apply_quality_rules(quality_rules.measured(documents))
     return judged.filter("kept").select("document.*")
 
 
+@in_small_batches
 def keep_known_languages(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
     """Documents in one of the corpus's languages; a missing language is filled in."""
     model = language.learn_languages(documents)
@@ -40,12 +58,14 @@ def keep_known_languages(spark: SparkSession, documents: DataFrame, folder: str)
         F.col("document").withField("lang", lang).alias("document")).select("document.*")
 
 
+@in_small_batches
 def keep_one_of_each_group(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
     """The document with the smallest id of each group of near duplicates."""
     groups = near_duplicates.near_duplicate_groups(documents)
     return without(documents, stored(groups.filter("doc_id != class_id").select("doc_id")))
 
 
+@in_small_batches
 def mix_to_weights(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
     """Documents as often as the mix repeats them."""
     rows = stored(documents.select("doc_id", "source", F.coalesce(
@@ -54,6 +74,7 @@ def mix_to_weights(spark: SparkSession, documents: DataFrame, folder: str) -> Da
     return mixing.repeated(documents, mixing.mix_sources(rows, weights, MAX_EPOCHS))
 
 
+@in_small_batches
 def pack_sequences(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
     """The place of every piece of every document in sequences of 1024 tokens."""
     return packing.pack_documents(documents, tokenizer_file("byte_bpe_50k.json"), end_id=0)

@@ -21,11 +21,21 @@ from taxonomist.llm.tokens import token_ids
 
 SHARDS = 16
 WORDS = r"[^\x20\x09-\x0D]+"
+BATCH_ROWS = 1000
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Let the session read rows, and pass them to Python workers, BATCH_ROWS at a time.
+
+    Texts are long: with Spark's usual 4,096 and 10,000 rows, executors and their workers would hold much more
+    than they work on.
+    """
+    spark.conf.set("spark.sql.parquet.columnarReaderBatchSize", str(BATCH_ROWS))
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(BATCH_ROWS))
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    # Texts are long: with the usual 10,000 rows a batch, workers would hold much more than they work on.
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+    use_small_batches(spark)
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
